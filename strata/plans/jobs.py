@@ -8,13 +8,22 @@ folder and return what they stored, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from datetime import datetime
 
-from strata.operators import gold, reports, silver
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata.functions.rules import keeps_row, reject_reasons
+from strata.operators import gold, profiling, quality, reports, silver, sketches
+from strata.plans import pipeline
+from strata.schemas import BRONZE_COLUMNS, REPORT
 from strata.session import job_root
-from strata.sources.feed import bronze_rows, read_feed
+from strata.sources.feed import bronze_rows, read_feed, read_table
 from strata.sources.tables import TableStore
 
+log = logging.getLogger(__name__)
+
 
 def feed_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed read as unvalidated bronze."""
@@ -125,3 +134,175 @@ def missing_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected feed rows with the reject rules each one broke."""
     return silver.rejected_rows(feed_bronze(spark, data_dir))
+
+
+# -- loads and refreshes ------------------------------------------------------
+
+
+def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated bronze load of the feed; returns the load report.
+
+    When a check fails the load writes nothing and :class:`pipeline.LoadRejected`
+    carries the report; this job returns that report so it can be inspected.
+    """
+    store = _store(spark, "load_bronze", data_dir)
+    try:
+        return pipeline.load_bronze(feed_bronze(spark, data_dir), store)
+    except pipeline.LoadRejected as rejected:
+        log.warning("%s", rejected)
+        return spark.createDataFrame(rejected.report, REPORT)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all four layers from the feed; the tables written and their row counts.
+
+    A failed bronze check stops the run before any write; the job then reports
+    no tables written (and logs which checks failed).
+    """
+    store = _store(spark, "full_refresh", data_dir)
+    try:
+        return pipeline.full_refresh(feed_bronze(spark, data_dir), store)
+    except pipeline.LoadRejected as rejected:
+        log.warning("full refresh stopped before writing: %s", rejected)
+        return pipeline.written_tables(spark)
+
+
+def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the layers from unvalidated bronze and return the figures of that run."""
+    store = _store(spark, "run_metrics", data_dir)
+    pipeline.write_layers(feed_bronze(spark, data_dir), store)
+    return store.scan("run_metrics", pipeline.RUN_METRICS)
+
+
+def _as_of(value: datetime | Column | None, default: Column) -> Column:
+    if value is None:
+        return default
+    if isinstance(value, Column):
+        return value
+    return F.lit(value).cast("timestamp")
+
+
+def validate_contract(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Every contract rule on bronze (the feed), silver (the stored snapshot) and gold.
+
+    Gold layers are built from the snapshot by the gold build rules. ``as_of``
+    defaults to the latest load time in the feed.
+    """
+    feed = read_feed(spark, data_dir)
+    snapshot = read_table(spark, data_dir, "silver_snapshot")
+    when = _as_of(as_of, feed.select(F.max("loaded_at")).scalar())
+    layers = {
+        "bronze_sales": feed.select(*BRONZE_COLUMNS, "loaded_at"),
+        "silver_sales": snapshot,
+        "gold_daily_summary": gold.build_daily_summary(snapshot),
+        "gold_top_products": gold.build_top_products(snapshot),
+    }
+    return pipeline.validate_contract(layers, when)
+
+
+# -- checks between layers ----------------------------------------------------
+
+
+def check_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    bronze = feed_bronze(spark, data_dir)
+    silver_rows = silver.build_silver(bronze)
+    tables = {
+        "bronze_sales": bronze,
+        "gold_daily_summary": gold.build_daily_summary(silver_rows),
+        "gold_top_products": gold.build_top_products(silver_rows),
+    }
+    bounds = {"bronze_sales": 500, "gold_daily_summary": 80, "gold_top_products": 5}
+    return quality.check_volume(tables, bounds)
+
+
+def check_rolling_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_rolling_bound(feed_daily_summary(spark, data_dir))
+
+
+def check_rank_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_rank_integrity(feed_top_products(spark, data_dir))
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reconcile_counts(
+        feed_bronze(spark, data_dir), keeps_row(), F.size(reject_reasons()) > 0
+    )
+
+
+def reconcile_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    silver_rows = feed_silver(spark, data_dir)
+    return quality.reconcile_sums(silver_rows, gold.build_top_products(silver_rows))
+
+
+# -- feed profiling -----------------------------------------------------------
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_keys(read_feed(spark, data_dir))
+
+
+def region_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.region_violations(read_feed(spark, data_dir))
+
+
+def quality_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.quality_by_batch(read_feed(spark, data_dir))
+
+
+def revenue_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.revenue_mismatches(read_table(spark, data_dir, "silver_snapshot"))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.late_arrivals(bronze_rows(read_feed(spark, data_dir), keep_lineage=True))
+
+
+def batch_row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.batch_row_reconcile(
+        read_feed(spark, data_dir), read_table(spark, data_dir, "load_batches")
+    )
+
+
+def rejects_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.rejects_by_batch(
+        bronze_rows(read_feed(spark, data_dir), keep_lineage=True),
+        read_table(spark, data_dir, "load_batches"),
+    )
+
+
+def feed_freshness(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, limit_minutes: int = 60
+) -> DataFrame:
+    """Staleness per feed; ``as_of`` defaults to the last recorded load activity."""
+    batches = read_table(spark, data_dir, "load_batches")
+    latest = batches.select(F.max(F.coalesce("finished_at", "started_at"))).scalar()
+    return profiling.feed_freshness(batches, _as_of(as_of, latest), limit_minutes)
+
+
+def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.snapshot_drift(
+        read_table(spark, data_dir, "silver_snapshot"), feed_silver(spark, data_dir)
+    )
+
+
+def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.product_name_variants(read_feed(spark, data_dir))
+
+
+# -- sketches -----------------------------------------------------------------
+
+
+def approx_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_sales(read_feed(spark, data_dir))
+
+
+def approx_daily_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_daily_distinct_products(feed_silver(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_price_quantiles(feed_silver(spark, data_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_products(feed_silver(spark, data_dir))

@@ -24,6 +24,23 @@ CASES = {
     "revenue_share": (jobs.product_revenue_share, oracle.PRODUCT_REVENUE_SHARE),
     "missing_dates": (jobs.missing_sale_dates, oracle.MISSING_SALE_DATES),
     "split_rejects": (jobs.split_rejects, oracle.SPLIT_REJECTS),
+    "load_bronze": (jobs.load_bronze, oracle.LOAD_BRONZE),
+    "validate_contract": (jobs.validate_contract, oracle.VALIDATE_CONTRACT),
+    "run_metrics": (jobs.run_metrics, oracle.RUN_METRICS),
+    "check_volume": (jobs.check_volume, oracle.CHECK_VOLUME),
+    "check_rolling_bound": (jobs.check_rolling_bound, oracle.CHECK_ROLLING_BOUND),
+    "check_rank_integrity": (jobs.check_rank_integrity, oracle.CHECK_RANK_INTEGRITY),
+    "reconcile_counts": (jobs.reconcile_counts, oracle.RECONCILE_COUNTS),
+    "reconcile_sums": (jobs.reconcile_sums, oracle.RECONCILE_SUMS),
+    "duplicate_keys": (jobs.duplicate_keys, oracle.DUPLICATE_KEYS),
+    "region_violations": (jobs.region_violations, oracle.REGION_VIOLATIONS),
+    "quality_by_batch": (jobs.quality_by_batch, oracle.QUALITY_BY_BATCH),
+    "revenue_mismatches": (jobs.revenue_mismatches, oracle.REVENUE_MISMATCHES),
+    "late_arrivals": (jobs.late_arrivals, oracle.LATE_ARRIVALS),
+    "batch_row_reconcile": (jobs.batch_row_reconcile, oracle.BATCH_ROW_RECONCILE),
+    "rejects_by_batch": (jobs.rejects_by_batch, oracle.REJECTS_BY_BATCH),
+    "feed_freshness": (jobs.feed_freshness, oracle.FEED_FRESHNESS),
+    "snapshot_drift": (jobs.snapshot_drift, oracle.SNAPSHOT_DRIFT),
 }
 
 
