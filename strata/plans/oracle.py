@@ -460,3 +460,33 @@ SELECT sale_id,
             WHEN sale_id NOT IN (SELECT sale_id FROM new) THEN 'removed'
             ELSE 'changed' END AS change
 FROM touched"""
+
+# Final results of the streams equal these batch statements over the whole feed.
+STREAM_BRONZE_INGEST = "WITH " + BRONZE_LINEAGE_ROWS + "\nSELECT * FROM bronze"
+
+STREAM_REJECTS = "WITH " + BRONZE_LINEAGE_ROWS + """,
+flagged AS (
+  SELECT *, NOT coalesce(quantity > 0, false) AS bad_quantity,
+            NOT coalesce(unit_price > 0, false) AS bad_price
+  FROM bronze
+)
+SELECT sale_id, sale_date, product, region, quantity, unit_price, batch_id,
+       CASE WHEN bad_quantity AND bad_price THEN ['quantity > 0', 'unit_price > 0']
+            WHEN bad_quantity THEN ['quantity > 0']
+            ELSE ['unit_price > 0'] END AS reasons
+FROM flagged WHERE bad_quantity OR bad_price"""
+
+STREAM_DAILY_REVENUE = "WITH " + SILVER_ROWS + """
+SELECT sale_date, CAST(SUM(revenue) AS DECIMAL(18,2)) AS daily_revenue, count(*) AS sales
+FROM silver WHERE sale_date IS NOT NULL GROUP BY sale_date"""
+
+STREAM_PRODUCT_TOTALS = "WITH " + TOP_ROWS + "\nSELECT product, total_revenue, total_units FROM top"
+
+STREAM_QUALITY_COUNTS = """
+WITH counts AS (
+""" + _report("bronze_sales", "sale_records", _row_rules(
+    list(_BRONZE_COLS), {"sale_id": "1", "quantity": "1", "unit_price": "0.01"},
+    True, True, ["unit_price"], False)) + """
+)
+SELECT check_name, column_name, violations, (SELECT count(*) FROM sale_records) AS rows
+FROM counts"""
