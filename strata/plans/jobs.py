@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.rules import keeps_row, reject_reasons
-from strata.operators import gold, profiling, quality, reports, silver, sketches
+from strata.operators import gold, profiling, quality, reports, silver, sketches, timeseries
 from strata.plans import pipeline
+from strata.plans.incremental import BatchRefresh
 from strata.schemas import BRONZE_COLUMNS, REPORT
 from strata.session import job_root
 from strata.sources.feed import bronze_rows, read_feed, read_table
+from strata.sources.export import export_json, read_json_records
 from strata.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -306,3 +308,32 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitter_products(feed_silver(spark, data_dir))
+
+
+# -- incremental refresh, export and time series -------------------------------
+
+
+def refresh_by_batch(spark: SparkSession, data_dir: str, max_batches: int | None = None) -> DataFrame:
+    """Apply load batches one at a time (resuming after a stop); the final daily summary."""
+    refresh = BatchRefresh(
+        spark,
+        read_feed(spark, data_dir),
+        read_table(spark, data_dir, "load_batches"),
+        job_root(spark, "refresh_by_batch", data_dir),
+    )
+    return refresh.run(max_batches)
+
+
+def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily summary as JSON lines and return the records read back."""
+    folder = f"{job_root(spark, 'export_json_records', data_dir)}/daily_summary_json"
+    export_json(feed_daily_summary(spark, data_dir), folder)
+    return read_json_records(spark, folder, "sale_date", "date")
+
+
+def anomalous_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.anomalous_days(feed_silver(spark, data_dir))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.revenue_forecast(feed_silver(spark, data_dir))
