@@ -87,8 +87,8 @@ class BatchRefresh:
 
     # one step -------------------------------------------------------------------
 
-    def apply(self, step: int, batch_id: int) -> None:
-        """Apply ``batch_id`` as step ``step`` (1-based); safe to redo."""
+    def write_batch_silver(self, batch_id: int) -> DataFrame:
+        """(Re)write the silver partition of one batch; returns it, read back."""
         rows = silver.build_silver(bronze_rows(self.feed.where(F.col("batch_id") == batch_id)))
         (
             rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -97,7 +97,11 @@ class BatchRefresh:
             .partitionBy("batch_id")
             .parquet(self.store.path("silver_sales"))
         )
-        added = self.store.scan("silver_sales", SILVER_BY_BATCH).where(F.col("batch_id") == batch_id)
+        return self.store.scan("silver_sales", SILVER_BY_BATCH).where(F.col("batch_id") == batch_id)
+
+    def apply(self, step: int, batch_id: int) -> None:
+        """Apply ``batch_id`` as step ``step`` (1-based); safe to redo."""
+        added = self.write_batch_silver(batch_id)
 
         daily = self._totals("daily", step - 1).unionByName(
             added.where(F.col("sale_date").isNotNull())
