@@ -23,13 +23,23 @@ def _rule_holds(rule: str) -> Column:
 
 
 def keeps_row() -> Column:
-    """True for rows silver keeps: every reject rule holds."""
-    kept = F.lit(True)
+    """True for rows silver keeps: every reject rule holds.
+
+    A null value makes this null, which a filter or ``count_if`` treats as not
+    kept. The plain comparisons (no ``coalesce``) let Spark push them into the
+    Parquet scan. Use :func:`is_rejected` for the complement.
+    """
+    kept = None
     for rule in REJECT_RULES:
-        kept = kept & _rule_holds(rule)
+        kept = F.expr(rule) if kept is None else kept & F.expr(rule)
     return kept
 
 
+def is_rejected() -> Column:
+    """True for rows that break at least one reject rule (a null breaks its rule)."""
+    return ~F.coalesce(keeps_row(), F.lit(False))
+
+
 def reject_reasons() -> Column:
     """The list of broken reject rules, in rule order; empty for kept rows."""
     return F.array_compact(

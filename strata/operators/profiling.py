@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.money import as_money, revenue, share
-from strata.functions.rules import bad_region, below, empty_text, keeps_row, sub_cent
+from strata.functions.rules import bad_region, below, empty_text, is_rejected, keeps_row, sub_cent
 from strata.schemas import BRONZE_COLUMNS, SILVER
 
 DAY_MICROS = 86_400_000_000
@@ -160,7 +160,7 @@ def rejects_by_batch(bronze_with_lineage: DataFrame, batches: DataFrame) -> Data
     """Per batch: rows, rows the silver reject rules drop, and the reject rate."""
     per_batch = bronze_with_lineage.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(~keeps_row()).alias("rejected"),
+        F.count_if(is_rejected()).alias("rejected"),
     )
     feeds = batches.select("batch_id", "feed")
     return per_batch.join(feeds, "batch_id", "left").select(

@@ -9,6 +9,7 @@ rejected rows are available as a side output with the rules each one broke.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions.money import revenue
 from strata.functions.rules import keeps_row, reject_reasons
 from strata.schemas import BRONZE_COLUMNS, SILVER
+from strata.sources.feed import bronze_rows
 
 
 def filter_valid_sales(bronze: DataFrame) -> DataFrame:
@@ -48,6 +50,23 @@ def build_silver(bronze: DataFrame) -> DataFrame:
     return project_columns(derive_revenue(kept), [f.name for f in SILVER.fields])
 
 
+#: Smallest raw price that rounds to a positive number of cents.
+HALF_CENT = Decimal("0.005")
+
+
+def silver_from_feed(feed: DataFrame) -> DataFrame:
+    """Silver rows straight from raw feed rows.
+
+    The reject rules apply to the cent-rounded price, an expression Parquet
+    cannot evaluate. A raw price rounds to a positive number of cents exactly
+    when it is at least half a cent, so that comparison (and ``quantity > 0``)
+    is applied to the raw columns first, where it is pushed into the scan and
+    skips row groups. The exact rules still run afterwards.
+    """
+    raw = feed.where((F.col("quantity") > 0) & (F.col("unit_price") >= F.lit(HALF_CENT)))
+    return build_silver(bronze_rows(raw))
+
+
 def rejected_rows(bronze: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Rows that break at least one reject rule, with ``reasons`` in rule order.
 

@@ -92,46 +92,68 @@ def anomalous_days(
 
 
 def revenue_forecast(
-    silver: DataFrame, horizon: int = 28, level_weeks: int = 8, trend_weeks: int = 26
+    silver: DataFrame, horizon: int = 28, level_weeks: int = 8, season_days: int = 3
 ) -> DataFrame:
     """Daily revenue forecast for the ``horizon`` days after the last summary date.
 
-    forecast(d) = level(weekday of d) * exp(trend * (d - centre)), where the level
-    is the median revenue of that weekday over the last ``level_weeks`` weeks,
-    centred on ``centre``, and the trend is the least-squares slope of log daily
-    revenue over the last ``trend_weeks`` weeks (clipped to +/-1% a day).
+    forecast(d) = level(weekday of d) * season(d). The level is the median
+    revenue of that weekday over the last ``level_weeks`` weeks. The seasonal
+    factor compares the same time of the previous year (52 weeks earlier, so
+    weekdays line up): the median revenue of the days within ``season_days`` of
+    d - 364, over the median revenue of the level window 364 days earlier. It
+    carries peaks and holiday dips forward; with less than a year of history it
+    is 1. Both medians ignore the rare days swamped by absurd prices.
     """
-    daily = daily_revenue(silver).where(F.col("daily_revenue") > 0)
+    daily = daily_revenue(silver).where(F.col("daily_revenue") > 0).select(
+        "sale_date", F.col("daily_revenue").cast("double").alias("revenue")
+    )
     last = daily.select(F.max("sale_date")).scalar()
-    t = F.unix_date("sale_date").cast("double")
+    window_days = level_weeks * 7
 
-    level_start = F.date_sub(last, level_weeks * 7 - 1)
     levels = (
-        daily.where(F.col("sale_date") >= level_start)
+        daily.where(F.col("sale_date") > F.date_sub(last, window_days))
         .groupBy(F.dayofweek("sale_date").alias("weekday"))
-        .agg(F.median(F.col("daily_revenue").cast("double")).alias("level"))
+        .agg(F.median("revenue").alias("level"))
     )
-    centre = F.unix_date(last).cast("double") - (level_weeks * 7 - 1) / 2.0
-    slope = (
-        daily.where(F.col("sale_date") >= F.date_sub(last, trend_weeks * 7 - 1))
-        .select(F.regr_slope(F.log(F.col("daily_revenue").cast("double")), t))
+    year_ago_level = (
+        daily.where(
+            (F.col("sale_date") > F.date_sub(last, window_days + 364))
+            & (F.col("sale_date") <= F.date_sub(last, 364))
+        )
+        .select(F.median("revenue"))
         .scalar()
     )
-    trend = F.greatest(F.least(F.coalesce(slope, F.lit(0.0)), F.lit(0.01)), F.lit(-0.01))
-
+    # Each past day stands for the future days 364 +/- season_days after it.
+    shifted = daily.select(
+        F.explode(
+            F.sequence(
+                F.date_add("sale_date", 364 - season_days), F.date_add("sale_date", 364 + season_days)
+            )
+        ).alias("sale_date"),
+        "revenue",
+    )
     horizon_days = daily.agg(F.max("sale_date").alias("last")).select(
         F.posexplode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias(
             "step", "sale_date"
         )
     )
-    future = horizon_days.withColumn("weekday", F.dayofweek("sale_date"))
-    joined = future.join(levels, "weekday", "left")
-    days_ahead = F.unix_date("sale_date").cast("double") - centre
-    forecast = F.col("level") * F.exp(trend * days_ahead)
+    seasons = (
+        shifted.join(horizon_days.select("sale_date"), "sale_date")
+        .groupBy("sale_date")
+        .agg(F.median("revenue").alias("season_level"))
+    )
+    factor = F.coalesce(F.col("season_level") / year_ago_level, F.lit(1.0))
+    factor = F.greatest(F.least(factor, F.lit(4.0)), F.lit(0.25))
+    joined = (
+        horizon_days.withColumn("weekday", F.dayofweek("sale_date"))
+        .join(levels, "weekday", "left")
+        .join(seasons, "sale_date", "left")
+        .withColumn("season_factor", factor)
+    )
     return joined.select(
         "sale_date",
         (F.col("step") + 1).cast("int").alias("horizon_day"),
-        as_money(forecast).alias("forecast_revenue"),
+        as_money(F.col("level") * F.col("season_factor")).alias("forecast_revenue"),
         as_money(F.col("level")).alias("weekday_level"),
-        trend.alias("trend_per_day"),
+        "season_factor",
     )

@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from strata.functions.money import as_money
 from strata.operators import gold, silver
 from strata.schemas import GOLD_DAILY, GOLD_TOP, MONEY, SILVER
-from strata.sources.feed import bronze_rows
 from strata.sources.tables import TableStore
 
 PROGRESS = T.StructType(
@@ -89,7 +88,7 @@ class BatchRefresh:
 
     def write_batch_silver(self, batch_id: int) -> DataFrame:
         """(Re)write the silver partition of one batch; returns it, read back."""
-        rows = silver.build_silver(bronze_rows(self.feed.where(F.col("batch_id") == batch_id)))
+        rows = silver.silver_from_feed(self.feed.where(F.col("batch_id") == batch_id))
         (
             rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")

@@ -34,7 +34,7 @@ def feed_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows built from the feed, in one lazy plan."""
-    return silver.build_silver(feed_bronze(spark, data_dir))
+    return silver.silver_from_feed(read_feed(spark, data_dir))
 
 
 def feed_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def start_rejects(
 
 def daily_revenue_rollup(feed: DataFrame) -> DataFrame:
     """Running revenue and sales per sale date over silver rows of the stream."""
-    rows = silver.build_silver(bronze_rows(feed))
+    rows = silver.silver_from_feed(feed)
     return (
         rows.where(F.col("sale_date").isNotNull())
         .groupBy("sale_date")
@@ -92,7 +92,7 @@ def daily_revenue_rollup(feed: DataFrame) -> DataFrame:
 
 def product_totals_rollup(feed: DataFrame) -> DataFrame:
     """Running revenue and units per product over silver rows of the stream."""
-    rows = silver.build_silver(bronze_rows(feed))
+    rows = silver.silver_from_feed(feed)
     return (
         rows.where(F.col("product").isNotNull())
         .groupBy("product")
