@@ -38,10 +38,12 @@ def feed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold daily summary built from the feed, in one lazy plan."""
     return gold.build_daily_summary(feed_silver(spark, data_dir))
 
 
 def feed_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold product leaderboard built from the feed, in one lazy plan."""
     return gold.build_top_products(feed_silver(spark, data_dir))
 
 
@@ -98,38 +100,47 @@ def bronze_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def top_k_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Leaderboard rows with rank <= k (ties included), in rank then product order."""
     return reports.top_k(feed_top_products(spark, data_dir), k)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units, sales and distinct products per calendar month of sale."""
     return reports.monthly_revenue(feed_silver(spark, data_dir))
 
 
 def region_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and units per sale date and region, regions as stored."""
     return reports.region_daily_revenue(feed_silver(spark, data_dir))
 
 
 def cumulative_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with the running total up to each date."""
     return reports.cumulative_daily_revenue(feed_silver(spark, data_dir))
 
 
 def calendar_rolling_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with a seven-calendar-day mean beside the row-based mean."""
     return reports.calendar_rolling_mean(feed_silver(spark, data_dir))
 
 
 def product_daily_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and day, revenue with the mean over the product's last seven dated rows."""
     return reports.product_daily_rolling(feed_silver(spark, data_dir))
 
 
 def region_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product leaderboard within each region."""
     return reports.region_product_rank(feed_silver(spark, data_dir))
 
 
 def product_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's share of all leaderboard revenue, beside its rank."""
     return reports.product_revenue_share(feed_top_products(spark, data_dir))
 
 
 def missing_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dates inside the covered range with no summary row, and the date before each gap."""
     return reports.missing_sale_dates(feed_daily_summary(spark, data_dir))
 
 
@@ -206,6 +217,7 @@ def validate_contract(spark: SparkSession, data_dir: str, as_of: datetime | None
 
 
 def check_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of bronze, daily summary and leaderboard against lower bounds (500, 80, 5)."""
     bronze = feed_bronze(spark, data_dir)
     silver_rows = silver.build_silver(bronze)
     tables = {
@@ -218,20 +230,24 @@ def check_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_rolling_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No rolling mean exceeds the largest daily revenue (within 0.01)."""
     return quality.check_rolling_bound(feed_daily_summary(spark, data_dir))
 
 
 def check_rank_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboard ranks start at 1 and leave no gaps (ties allowed)."""
     return quality.check_rank_integrity(feed_top_products(spark, data_dir))
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze row is either a silver row or a reject."""
     return quality.reconcile_counts(
         feed_bronze(spark, data_dir), keeps_row(), F.size(reject_reasons()) > 0
     )
 
 
 def reconcile_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboard revenue adds up to silver revenue within 1.00."""
     silver_rows = feed_silver(spark, data_dir)
     return quality.reconcile_sums(silver_rows, gold.build_top_products(silver_rows))
 
@@ -240,32 +256,39 @@ def reconcile_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale ids found in two or more feed rows, with row, version and batch counts."""
     return profiling.duplicate_keys(read_feed(spark, data_dir))
 
 
 def region_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region values outside the vocabulary, as stored, with their row counts."""
     return profiling.region_violations(read_feed(spark, data_dir))
 
 
 def quality_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rule violations on raw feed values per load batch."""
     return profiling.quality_by_batch(read_feed(spark, data_dir))
 
 
 def revenue_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot silver rows whose stored revenue differs from quantity x price by over 0.01."""
     return profiling.revenue_mismatches(read_table(spark, data_dir, "silver_snapshot"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows and silver revenue per lateness bucket (load time minus sale date)."""
     return profiling.late_arrivals(bronze_rows(read_feed(spark, data_dir), keep_lineage=True))
 
 
 def batch_row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared row count per load batch against the feed rows carrying its id."""
     return profiling.batch_row_reconcile(
         read_feed(spark, data_dir), read_table(spark, data_dir, "load_batches")
     )
 
 
 def rejects_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load batch: rows, rejected rows and the reject rate, with the feed name."""
     return profiling.rejects_by_batch(
         bronze_rows(read_feed(spark, data_dir), keep_lineage=True),
         read_table(spark, data_dir, "load_batches"),
@@ -282,12 +305,14 @@ def feed_freshness(
 
 
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale ids whose silver rows differ between the stored snapshot and silver rebuilt now."""
     return profiling.snapshot_drift(
         read_table(spark, data_dir, "silver_snapshot"), feed_silver(spark, data_dir)
     )
 
 
 def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names that differ only in case, white space or Unicode form."""
     return profiling.product_name_variants(read_feed(spark, data_dir))
 
 
@@ -295,18 +320,22 @@ def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, estimated distinct sale ids (HyperLogLog) and repeated-row share."""
     return sketches.approx_distinct_sales(read_feed(spark, data_dir))
 
 
 def approx_daily_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale date: silver rows and estimated distinct products (Theta sketch)."""
     return sketches.approx_daily_distinct_products(feed_silver(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: approximate p50, p90 and p99 unit price over silver rows."""
     return sketches.approx_price_quantiles(feed_silver(spark, data_dir))
 
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding more than 1% of silver rows, with their counts and shares."""
     return sketches.heavy_hitter_products(feed_silver(spark, data_dir))
 
 
@@ -332,8 +361,10 @@ def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalous_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale dates whose revenue departs sharply from the same weekday in nearby weeks."""
     return timeseries.anomalous_days(feed_silver(spark, data_dir))
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue forecast for the 28 days after the last summary date."""
     return timeseries.revenue_forecast(feed_silver(spark, data_dir))
