@@ -71,11 +71,51 @@ def dense_rank_by_revenue(partition: Sequence[str] = ()) -> Column:
     return F.dense_rank().over(window).cast("int")
 
 
-def rank_products(totals: DataFrame, partition: Sequence[str] = ()) -> DataFrame:
-    """Append ``rank`` to per-product totals."""
+def rank_products(
+    totals: DataFrame, partition: Sequence[str] = (), distributed: bool = False
+) -> DataFrame:
+    """Append ``rank`` to per-product totals.
+
+    The plain window sorts all products of a partition in one task, which is
+    right for any realistic catalogue. ``distributed=True`` ranks without that
+    single task, for catalogues too large for one (only without ``partition``).
+    """
+    if distributed and not partition:
+        return distributed_dense_rank(totals, "total_revenue")
     return totals.withColumn("rank", dense_rank_by_revenue(partition))
 
 
+def distributed_dense_rank(frame: DataFrame, value: str, slices: int | None = None) -> DataFrame:
+    """Append ``rank``: the dense rank of ``value``, highest first, nulls last.
+
+    The distinct values are range-partitioned in descending order, ranked inside
+    each slice, and shifted by the number of distinct values in earlier slices
+    (a table of one row per slice). Ranks then join back to the rows by value,
+    with null matching null. No step needs all values in one task.
+    """
+    spark = frame.sparkSession
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordering = F.col(value).desc_nulls_last()
+    values = (
+        frame.select(value)
+        .distinct()
+        .repartitionByRange(slices, ordering)
+        .withColumn("slice", F.spark_partition_id())
+    )
+    local = values.withColumn(
+        "local_rank", F.row_number().over(Window.partitionBy("slice").orderBy(ordering))
+    )
+    sizes = local.groupBy("slice").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("slice", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    ranks = local.join(offsets, "slice").select(
+        F.col(value).alias("_ranked_value"),
+        (F.col("offset") + F.col("local_rank")).cast("int").alias("rank"),
+    )
+    joined = frame.join(ranks, frame[value].eqNullSafe(ranks["_ranked_value"]))
+    return joined.drop("_ranked_value")
+
+
 def build_top_products(silver: DataFrame) -> DataFrame:
     """The gold leaderboard: ``(product, total_revenue, total_units, rank)``, every product."""
     return rank_products(product_totals(silver)).select(

@@ -67,6 +67,35 @@ def silver_from_feed(feed: DataFrame) -> DataFrame:
     return build_silver(bronze_rows(raw))
 
 
+def latest_versions(
+    feed: DataFrame, key: str = "sale_id", order: Sequence[str] = ("loaded_at", "batch_id")
+) -> DataFrame:
+    """One row per key: the version delivered last (largest ``order`` values).
+
+    ``max_by`` is a regular aggregate, so versions are reduced map-side and a key
+    with many deliveries never gathers them in one task. Rows that tie on
+    ``order`` within a key are copies of each other in the sales feed.
+    """
+    others = [c for c in feed.columns if c != key]
+    newest = feed.groupBy(key).agg(
+        F.max_by(F.struct(*others), F.struct(*order)).alias("newest")
+    )
+    return newest.select(key, *[F.col(f"newest.{c}").alias(c) for c in others])
+
+
+def latest_silver(feed: DataFrame) -> DataFrame:
+    """Silver rows built from the newest version of each sale, with its lineage.
+
+    The feed re-sends some sales with a changed quantity, price or date; counting
+    only the newest version keeps gold from counting such a sale twice. The
+    newest version is chosen first and the reject rules apply to it, so an
+    invalid correction removes the sale rather than reviving an older version.
+    """
+    typed = bronze_rows(latest_versions(feed), keep_lineage=True)
+    kept = derive_revenue(filter_valid_sales(typed))
+    return kept.select(*[f.name for f in SILVER.fields], "batch_id", "loaded_at")
+
+
 def rejected_rows(bronze: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Rows that break at least one reject rule, with ``reasons`` in rule order.
 

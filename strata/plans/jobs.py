@@ -368,3 +368,8 @@ def anomalous_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue forecast for the 28 days after the last summary date."""
     return timeseries.revenue_forecast(feed_silver(spark, data_dir))
+
+
+def latest_sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows of the newest delivered version of each sale, with batch and load time."""
+    return silver.latest_silver(read_feed(spark, data_dir))

@@ -490,3 +490,18 @@ WITH counts AS (
 )
 SELECT check_name, column_name, violations, (SELECT count(*) FROM sale_records) AS rows
 FROM counts"""
+
+# Newest delivered version of each sale (latest load, then latest batch), then the silver rules.
+LATEST_SALE_VERSIONS = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at DESC, batch_id DESC) AS n
+  FROM sale_records
+),
+bronze AS (
+  SELECT sale_id, sale_date, product, region, quantity,
+         CAST(ROUND(unit_price, 2) AS DECIMAL(10,2)) AS unit_price, batch_id, loaded_at
+  FROM ranked WHERE n = 1
+)
+SELECT sale_id, sale_date, product, region, quantity, unit_price,
+       CAST(quantity * unit_price AS DECIMAL(18,2)) AS revenue, batch_id, loaded_at
+FROM bronze WHERE quantity > 0 AND unit_price > 0"""

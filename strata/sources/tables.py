@@ -34,9 +34,13 @@ class TableStore:
         """Full scan of a stored table; fails if it does not exist."""
         return self.spark.read.schema(self.schema(table, schema)).parquet(self.path(table))
 
-    def exists(self, table: str) -> bool:
+    def exists(self, table: str, schema: T.StructType | None = None) -> bool:
+        """Whether the table's folder exists (an empty folder is an empty table)."""
+        reader = self.spark.read
+        if schema is not None or table in TABLES:
+            reader = reader.schema(self.schema(table, schema))
         try:
-            self.spark.read.parquet(self.path(table)).schema
+            reader.parquet(self.path(table))
         except AnalysisException as error:
             if _is_missing_path(error):
                 return False
@@ -45,7 +49,7 @@ class TableStore:
 
     def scan_or_empty(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """A table not built yet reads as no rows; any other error is raised."""
-        if self.exists(table):
+        if self.exists(table, schema):
             return self.scan(table, schema)
         return self.spark.createDataFrame([], self.schema(table, schema))
 

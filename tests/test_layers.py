@@ -178,3 +178,18 @@ def test_bronze_preview_has_lowest_ids_and_total(edges):
 def test_top_k_keeps_ties(edges):
     board = gold.build_top_products(silver.build_silver(edges))
     assert [r.product for r in reports.top_k(board, 1).collect()] == ["A", "B"]
+
+
+def test_distributed_rank_equals_the_window_rank(spark, medium_dir):
+    from strata.plans import jobs
+
+    totals = gold.product_totals(jobs.feed_silver(spark, medium_dir))
+    ties = totals.limit(50).withColumn("total_revenue", F.lit(D("1.00")))
+    nulls = totals.limit(3).withColumn("total_revenue", F.lit(None).cast("decimal(18,2)"))
+    sample = totals.union(ties).union(nulls)
+    by_window = gold.rank_products(sample)
+    distributed = gold.distributed_dense_rank(sample, "total_revenue", slices=7)
+    key = ["product", "total_revenue", "total_units", "rank"]
+    assert sorted(map(tuple, by_window.select(key).collect()), key=repr) == sorted(
+        map(tuple, distributed.select(key).collect()), key=repr
+    )

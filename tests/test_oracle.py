@@ -41,6 +41,7 @@ CASES = {
     "rejects_by_batch": (jobs.rejects_by_batch, oracle.REJECTS_BY_BATCH),
     "feed_freshness": (jobs.feed_freshness, oracle.FEED_FRESHNESS),
     "snapshot_drift": (jobs.snapshot_drift, oracle.SNAPSHOT_DRIFT),
+    "latest_sale_versions": (jobs.latest_sale_versions, oracle.LATEST_SALE_VERSIONS),
 }
 
 
