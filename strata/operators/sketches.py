@@ -9,6 +9,8 @@ a large share of all sales costs no more than a small one.
   names than its nominal entries (4,096), about 1.6% relative error beyond
 * price quantiles: Spark's ``percentile_approx`` (a Greenwald-Khanna summary)
   with accuracy 10,000, i.e. rank error at most 0.01% of a product's rows
+* load latency quantiles: KLL sketches per load batch, merged per feed, so only
+  one sketch per batch and month meets the batch manifest, never the sales rows
 * heavy hitters: per-product counts with map-side combining, which are exact and
   ship one row per product per task
 """
@@ -80,3 +82,34 @@ def heavy_hitter_products(silver: DataFrame, threshold: float = 0.01) -> DataFra
         "approx_share", share(F.col("approx_rows"), F.sum("approx_rows").over(everything))
     )
     return with_share.where(F.col("approx_share") > threshold)
+
+
+HOUR_MICROS = 3_600_000_000
+
+
+def load_latency_percentiles(
+    bronze_with_lineage: DataFrame, batches: DataFrame, quantiles=(0.5, 0.95)
+) -> DataFrame:
+    """Per feed and month of sale: rows and quantiles of hours from sale day to load.
+
+    Latency is ``loaded_at`` minus the sale date at 00:00 UTC. Each (batch, month)
+    gets a KLL sketch; sketches join the manifest for the feed name and merge per
+    (feed, month). Batches missing from the manifest have a null feed.
+    """
+    hours = (
+        F.unix_micros("loaded_at") - F.unix_date("sale_date").cast("long") * 86_400_000_000
+    ).cast("double") / HOUR_MICROS
+    per_batch = (
+        bronze_with_lineage.where(F.col("sale_date").isNotNull())
+        .groupBy("batch_id", F.trunc("sale_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.kll_sketch_agg_double(hours).alias("sketch"))
+    )
+    with_feed = per_batch.join(batches.select("batch_id", "feed"), "batch_id", "left")
+    merged = with_feed.groupBy("feed", "month").agg(
+        F.sum("rows").alias("rows"), F.kll_merge_agg_double("sketch").alias("sketch")
+    )
+    points = F.kll_sketch_get_quantile_double("sketch", F.array(*[F.lit(q) for q in quantiles]))
+    names = [f"p{int(round(q * 100))}_hours" for q in quantiles]
+    return merged.select(
+        "feed", "month", "rows", *[points[i].alias(name) for i, name in enumerate(names)]
+    )

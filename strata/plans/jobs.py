@@ -373,3 +373,11 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of the newest delivered version of each sale, with batch and load time."""
     return silver.latest_silver(read_feed(spark, data_dir))
+
+
+def load_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and month of sale: median and 95th percentile hours from sale day to load."""
+    return sketches.load_latency_percentiles(
+        bronze_rows(read_feed(spark, data_dir), keep_lineage=True),
+        read_table(spark, data_dir, "load_batches"),
+    )

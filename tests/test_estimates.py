@@ -86,3 +86,32 @@ def test_name_variants_match_brute_force(spark, data_root):
         if key and len(distinct) >= 2:
             expected[key] = (distinct, len(distinct), len(group))
     assert got == expected
+
+
+def test_load_latency_quantiles_near_exact_ranks(spark, medium_dir):
+    from strata.sources.feed import bronze_rows, read_table
+
+    feed = jobs.read_feed(spark, medium_dir)
+    batches = read_table(spark, medium_dir, "load_batches")
+    got = {(r.feed, r.month): r for r in sketches.load_latency_percentiles(
+        bronze_rows(feed, keep_lineage=True), batches).collect()}
+    frame = feed.join(batches.select("batch_id", "feed"), "batch_id", "left").where(
+        "sale_date is not null"
+    ).select(
+        "feed",
+        F.trunc("sale_date", "month").alias("month"),
+        ((F.unix_micros("loaded_at") - F.unix_date("sale_date").cast("long") * 86_400_000_000)
+         / 3_600_000_000).alias("hours"),
+    ).toPandas()
+    assert len(got) == frame.groupby(["feed", "month"], dropna=False).ngroups
+    for (feed_name, month), group in frame.groupby(["feed", "month"], dropna=False):
+        row = got[(feed_name, month)]
+        values = sorted(group["hours"])
+        n = len(values)
+        assert row.rows == n
+        for q, estimate in ((0.5, row.p50_hours), (0.95, row.p95_hours)):
+            below = sum(1 for v in values if v < estimate)
+            at_most = sum(1 for v in values if v <= estimate)
+            target = q * n
+            slack = max(2, 0.03 * n)
+            assert below - slack <= target <= at_most + slack
