@@ -70,6 +70,26 @@ def check_derivation(column: str, expression: str, tol: Decimal = Decimal(0)) ->
     )
 
 
+def keys_seen_twice(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Non-null key values found in more than one row, with their row counts."""
+    present = frame
+    for column in key:
+        present = present.where(F.col(column).isNotNull())
+    return present.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+
+
+def check_primary_key(frame: DataFrame, key: Sequence[str], table_name: str) -> DataFrame:
+    """Report row: distinct non-null key values occurring in two or more rows."""
+    return table_report(frame, table_name, [], key=tuple(key))
+
+
+def check_freshness(
+    frame: DataFrame, column: str, limit_minutes: int, as_of: Column, table_name: str
+) -> DataFrame:
+    """Report row: 1 when ``as_of`` minus the latest ``column`` exceeds the limit."""
+    return table_report(frame, table_name, [], freshness=(column, limit_minutes, as_of))
+
+
 def layer_checks(layer: Layer) -> list[Check]:
     """Every row-level check a contract layer declares, column by column."""
     checks = check_not_null([c.name for c in layer.columns.values() if not c.nullable])
@@ -121,6 +141,8 @@ def table_report(
         )
     else:
         totals = frame.agg(*counts) if counts else frame.agg(F.count(F.lit(1)).alias("rows"))
+    if not checks and not key and freshness is None:
+        raise ValueError("a report needs at least one check")
 
     entries = [
         _entry(table_name, check.check_name, check.column_name, F.col(f"v{i}"))

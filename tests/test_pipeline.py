@@ -188,3 +188,32 @@ def test_batch_refresh_resumes_to_the_full_result(spark, scratch_dir):
     assert spark_rows(refresh_again.top_products()) == expected_top
     assert refresh_again.silver_rows().count() == full.count()
     assert spark_rows(refresh_again.run()) == expected_daily
+
+
+def test_standalone_key_and_freshness_checks(spark):
+    rows = sales(spark, CLEAN + [CLEAN[0], CLEAN[0]])
+    assert [(r.sale_id, r.rows) for r in quality.keys_seen_twice(rows, ["sale_id"]).collect()] == [(1, 3)]
+    report = quality.check_primary_key(rows, ["sale_id"], "bronze_sales").first()
+    assert (report.check_name, report.violations, report.passed) == ("primary_key", 1, False)
+    stamped = rows.withColumn("loaded_at", F.lit(dt.datetime(2026, 1, 1, 0, 0)))
+    fresh = quality.check_freshness(
+        stamped, "loaded_at", 60, F.lit(dt.datetime(2026, 1, 1, 1, 0)), "bronze_sales"
+    ).first()
+    assert (fresh.check_name, fresh.violations) == ("freshness", 0)
+
+
+def test_json_export_round_trips(spark, medium_dir):
+    import json
+
+    from strata.plans import jobs
+
+    summary = {r.sale_date: r for r in jobs.feed_daily_summary(spark, medium_dir).collect()}
+    records = jobs.export_json_records(spark, medium_dir).collect()
+    assert len(records) == len(summary)
+    for record in records:
+        parsed = json.loads(record.record, parse_float=Decimal)
+        assert set(parsed) == {"sale_date", "daily_revenue", "rolling_7d_rev"}
+        row = summary[record.sale_date]
+        assert parsed["sale_date"] == row.sale_date.isoformat()
+        assert parsed["daily_revenue"] == row.daily_revenue
+        assert parsed["rolling_7d_rev"] == row.rolling_7d_rev
