@@ -17,7 +17,9 @@ from strata.sources.tables import TableStore
 
 
 def analyse_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_files.parse_lines(csv_files.read_lines(spark, folder))
+    """Every data line of the CSV files under ``folder``, split, typed and judged."""
+    lines = csv_files.number_lines(csv_files.scan_lines(spark, folder), folder)
+    return csv_files.parse_lines(lines)
 
 
 def ingest_csv_folder(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ line, and each line is split, unquoted and typed with built-in expressions:
   order inside one task, so a line's position in its block plus the number of
   lines in the file's earlier blocks is its line number. Large files stay
   splittable; no file is ever gathered into one task.
-* The header (line 1) of each file is joined back to its data lines by file
-  name; the join side has one row per file, which adaptive execution broadcasts
+* The header (line 1) of each file rides on the same per-split table, so every
+  line meets its header in the numbering join: no extra pass, no join on file
+  name. That table has one row per split, which adaptive execution broadcasts
   when it is small.
 * A field is valid only when it fits the bronze type exactly: plain integers,
   ``yyyy-MM-dd`` calendar dates, plain decimals with at most three places.
@@ -40,13 +41,12 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 PARSED_COLUMNS = ("file_name", "line_no", *BRONZE_COLUMNS)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``: ``(file_name, line_no, line)``.
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw text rows of every file under ``folder`` with file, split and position.
 
-    ``file_name`` is the file's path relative to ``folder``; ``line_no`` starts
-    at 1. Lines are split on ``\\n`` only, so a trailing ``\\r`` stays in the text.
+    Lines are split on ``\\n`` only, so a trailing ``\\r`` stays in the text.
     """
-    raw = (
+    return (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .text(folder)
@@ -57,22 +57,45 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.monotonically_increasing_id().alias("position"),
         )
     )
-    return number_lines(raw, folder)
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file under ``folder``: ``(file_name, line_no, line)``.
+
+    ``file_name`` is the file's path relative to ``folder``; ``line_no`` starts at 1.
+    """
+    return number_lines(scan_lines(spark, folder), folder).drop("header_line")
 
 
 def number_lines(raw: DataFrame, folder: str) -> DataFrame:
-    """Turn ``(path, block, line, position)`` scan rows into numbered lines."""
+    """Turn ``(path, block, line, position)`` scan rows into numbered lines.
+
+    Each row also carries ``header_line``, its file's first line. Both come from
+    one small aggregate per file split (line count, first position, first line),
+    so numbering and header matching cost two passes over the text and one join
+    with a table of one row per split.
+    """
     blocks = raw.groupBy("path", "block").agg(
-        F.count(F.lit(1)).alias("lines"), F.min("position").alias("first")
+        F.count(F.lit(1)).alias("lines"),
+        F.min("position").alias("first"),
+        F.min_by("line", "position").alias("first_line"),
     )
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("offset", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
-    numbered = raw.join(blocks.drop("lines"), ["path", "block"])
+    same_file = Window.partitionBy("path")
+    earlier = same_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "path",
+        "block",
+        "first",
+        F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("offset"),
+        F.max(F.when(F.col("block") == 0, F.col("first_line"))).over(same_file).alias("header_line"),
+    )
+    numbered = raw.join(offsets, ["path", "block"])
     line_no = F.col("offset") + F.col("position") - F.col("first") + 1
     return numbered.select(
         relative_name(F.col("path"), folder).alias("file_name"),
         line_no.cast("int").alias("line_no"),
         "line",
+        "header_line",
     )
 
 
@@ -103,24 +126,31 @@ def unquote(field: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Analyse data lines of headered CSV files, matching columns by header name.
 
-    Returns one row per non-blank data line (line 1 of each file is the header)
+    ``lines`` has ``(file_name, line_no, line)`` and, when it comes from
+    :func:`number_lines`, ``header_line``; without it the header (line 1 of each
+    file) is joined back by file name. Returns one row per non-blank data line
     with the typed bronze values, whether each field was empty or invalid, and
     the line's status. Blank lines are skipped.
     """
+    if "header_line" not in lines.columns:
+        firsts = lines.where(F.col("line_no") == 1).select(
+            "file_name", F.col("line").alias("header_line")
+        )
+        lines = lines.join(firsts, "file_name", "left")
     text = clean_text(F.col("line"), F.col("line_no"))
+    header_text = clean_text(F.col("header_line"), F.lit(1))
     split = lines.select(
-        "file_name", "line_no", "line", text.alias("text"), split_fields(text).alias("raw_fields")
+        "file_name",
+        "line_no",
+        "line",
+        text.alias("text"),
+        split_fields(text).alias("raw_fields"),
+        F.transform(split_fields(header_text), unquote).alias("header"),
     )
     split = split.withColumn(
         "well_formed", F.forall("raw_fields", lambda f: f.rlike(_WELL_FORMED_FIELD))
     ).withColumn("fields", F.transform("raw_fields", unquote))
-
-    headers = split.where(F.col("line_no") == 1).select(
-        "file_name", F.col("fields").alias("header")
-    )
-    data = split.where((F.col("line_no") > 1) & (F.col("text") != "")).join(
-        headers, "file_name", "left"
-    )
+    data = split.where((F.col("line_no") > 1) & (F.col("text") != ""))
     count_ok = F.coalesce(F.size("fields") == F.size("header"), F.lit(False))
     shaped = F.col("well_formed") & count_ok
     columns = []

@@ -165,7 +165,8 @@ def start_csv_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         positioned = batch.withColumn("position", F.monotonically_increasing_id()).persist()
         try:
-            analysed = csv_files.parse_lines(csv_files.number_lines(positioned, folder)).persist()
+            lines = csv_files.number_lines(positioned, folder)
+            analysed = csv_files.parse_lines(lines).persist()
             csv_files.parsed_rows(analysed).write.mode("overwrite").parquet(
                 f"{sink}/batch={batch_id}"
             )
