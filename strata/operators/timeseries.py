@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.money import as_money
 from strata.operators.gold import daily_revenue
+from strata.session import checkpointed
 
 
 def calendar_series(daily: DataFrame) -> DataFrame:
@@ -103,9 +104,14 @@ def revenue_forecast(
     d - 364, over the median revenue of the level window 364 days earlier. It
     carries peaks and holiday dips forward; with less than a year of history it
     is 1. Both medians ignore the rare days swamped by absurd prices.
+
+    The daily series (one row per day) is computed once and checkpointed, since
+    the level, season and horizon branches all read it.
     """
-    daily = daily_revenue(silver).where(F.col("daily_revenue") > 0).select(
-        "sale_date", F.col("daily_revenue").cast("double").alias("revenue")
+    daily = checkpointed(
+        daily_revenue(silver)
+        .where(F.col("daily_revenue") > 0)
+        .select("sale_date", F.col("daily_revenue").cast("double").alias("revenue"))
     )
     last = daily.select(F.max("sale_date")).scalar()
     window_days = level_weeks * 7

@@ -60,3 +60,18 @@ def job_root(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/strata/{job}/{digest}"
+
+
+def checkpointed(frame):
+    """``frame`` computed once and saved under the cluster's checkpoint folder.
+
+    For small intermediate results that several later branches read: each
+    branch then reads the saved rows instead of recomputing them from the
+    source, and the plan's lineage ends here. The checkpoint folder comes from
+    the session (``spark.checkpoint.dir``); only when none is set does it fall
+    back to a folder under :func:`shared_dir`.
+    """
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_dir(frame.sparkSession)}/checkpoints")
+    return frame.checkpoint(eager=True)
