@@ -237,20 +237,38 @@ def _make_normalizer():
 normal_name, normal_name_udf = _make_normalizer()
 
 
+def _named_products(feed: DataFrame) -> DataFrame:
+    """Distinct stored product names with their feed row counts and normal forms."""
+    names = (
+        feed.where(F.col("product").isNotNull())
+        .groupBy("product")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return names.withColumn("normal_name", normal_name_udf("product"))
+
+
+def product_catalogue(feed: DataFrame) -> DataFrame:
+    """One row per stored product name: its normal form and canonical spelling.
+
+    The canonical spelling of a normal form is the stored name with the most
+    feed rows, ties going to the smallest name by code point. Names whose normal
+    form is empty are left out. The choice is a window over the names of one
+    normal form, so it never gathers more than a product's variants.
+    """
+    named = _named_products(feed).where(F.col("normal_name") != "")
+    variants = Window.partitionBy("normal_name")
+    canonical = F.min_by("product", F.struct(-F.col("rows"), F.col("product"))).over(variants)
+    return named.select("product", "normal_name", canonical.alias("canonical_name"), "rows")
+
+
 def product_name_variants(feed: DataFrame) -> DataFrame:
     """Normal forms shared by two or more distinct stored product names.
 
     Names are deduplicated (with row counts) before the Python normalisation, so
     the UDF sees each distinct name once, not each sale.
     """
-    names = (
-        feed.where(F.col("product").isNotNull())
-        .groupBy("product")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    normal = names.withColumn("normal_name", normal_name_udf("product"))
     return (
-        normal.where(F.col("normal_name") != "")
+        _named_products(feed).where(F.col("normal_name") != "")
         .groupBy("normal_name")
         .agg(
             F.array_sort(F.collect_list("product")).alias("names"),

@@ -17,6 +17,7 @@ from strata.operators.gold import (
     product_totals,
     rolling_mean,
 )
+from strata.schemas import REGIONS
 
 
 def sort_for_write(frame: DataFrame, *by) -> DataFrame:
@@ -154,3 +155,20 @@ def missing_sale_dates(daily_summary: DataFrame) -> DataFrame:
         ).alias("sale_date"),
         F.col("sale_date").alias("prior_date"),
     )
+
+
+def region_revenue_share(silver: DataFrame) -> DataFrame:
+    """Per month of sale and region: revenue and its share of the month's revenue.
+
+    Regions outside the vocabulary (and missing ones) are grouped as ``other``,
+    so a dirty spelling does not hide revenue. The month total is a window over
+    the aggregated rows (a handful per month), not over sales.
+    """
+    region = F.when(F.col("region").isin(*REGIONS), F.col("region")).otherwise(F.lit("other"))
+    totals = (
+        silver.where(F.col("sale_date").isNotNull())
+        .groupBy(F.trunc("sale_date", "month").alias("month"), region.alias("region"))
+        .agg(as_money(F.sum("revenue")).alias("revenue"))
+    )
+    month = Window.partitionBy("month")
+    return totals.withColumn("share", share(F.col("revenue"), F.sum("revenue").over(month)))

@@ -381,3 +381,13 @@ def load_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         bronze_rows(read_feed(spark, data_dir), keep_lineage=True),
         read_table(spark, data_dir, "load_batches"),
     )
+
+
+def region_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and region (unknown regions as ``other``): revenue and share of the month."""
+    return reports.region_revenue_share(feed_silver(spark, data_dir))
+
+
+def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored product name with its normal form and canonical (most used) spelling."""
+    return profiling.product_catalogue(read_feed(spark, data_dir))

@@ -505,3 +505,15 @@ bronze AS (
 SELECT sale_id, sale_date, product, region, quantity, unit_price,
        CAST(quantity * unit_price AS DECIMAL(18,2)) AS revenue, batch_id, loaded_at
 FROM bronze WHERE quantity > 0 AND unit_price > 0"""
+
+# Revenue per month and vocabulary region (others grouped), with the share of the month.
+REGION_REVENUE_SHARE = "WITH " + SILVER_ROWS + """,
+grouped AS (
+  SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month,
+         CASE WHEN region IN """ + _REGIONS + """ THEN region ELSE 'other' END AS region,
+         CAST(SUM(revenue) AS DECIMAL(18,2)) AS revenue
+  FROM silver WHERE sale_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT month, region, revenue,
+       CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY month) AS DOUBLE) AS share
+FROM grouped"""

@@ -115,3 +115,25 @@ def test_load_latency_quantiles_near_exact_ranks(spark, medium_dir):
             target = q * n
             slack = max(2, 0.03 * n)
             assert below - slack <= target <= at_most + slack
+
+
+def test_catalogue_matches_brute_force(spark, data_root):
+    odd = str(data_root / "odd")
+    got = {r.product: (r.normal_name, r.canonical_name, r.rows)
+           for r in profiling.product_catalogue(jobs.read_feed(spark, odd)).collect()}
+    names = pd.read_parquet(f"{odd}/sale_records.parquet")["product"].dropna()
+    counts = names.value_counts()
+
+    def normal(name: str) -> str:
+        return " ".join(unicodedata.normalize("NFKC", name).casefold().split())
+
+    expected = {}
+    groups: dict[str, list[str]] = {}
+    for name in counts.index:
+        if normal(name):
+            groups.setdefault(normal(name), []).append(name)
+    for key, members in groups.items():
+        best = min(members, key=lambda n: (-counts[n], n))
+        for name in members:
+            expected[name] = (key, best, int(counts[name]))
+    assert got == expected

@@ -42,6 +42,7 @@ CASES = {
     "feed_freshness": (jobs.feed_freshness, oracle.FEED_FRESHNESS),
     "snapshot_drift": (jobs.snapshot_drift, oracle.SNAPSHOT_DRIFT),
     "latest_sale_versions": (jobs.latest_sale_versions, oracle.LATEST_SALE_VERSIONS),
+    "region_revenue_share": (jobs.region_revenue_share, oracle.REGION_REVENUE_SHARE),
 }
 
 
