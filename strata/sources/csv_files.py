@@ -64,16 +64,17 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file_name`` is the file's path relative to ``folder``; ``line_no`` starts at 1.
     """
-    return number_lines(scan_lines(spark, folder), folder).drop("header_line")
+    return number_lines(scan_lines(spark, folder), folder).drop("header")
 
 
 def number_lines(raw: DataFrame, folder: str) -> DataFrame:
     """Turn ``(path, block, line, position)`` scan rows into numbered lines.
 
-    Each row also carries ``header_line``, its file's first line. Both come from
-    one small aggregate per file split (line count, first position, first line),
-    so numbering and header matching cost two passes over the text and one join
-    with a table of one row per split.
+    Each row also carries ``header``, the field names of its file's first line.
+    Both come from one small aggregate per file split (line count, first
+    position, first line), where the header is also parsed, so numbering and
+    header matching cost two passes over the text and one join with a table of
+    one row per split.
     """
     blocks = raw.groupBy("path", "block").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -88,14 +89,14 @@ def number_lines(raw: DataFrame, folder: str) -> DataFrame:
         "first",
         F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("offset"),
         F.max(F.when(F.col("block") == 0, F.col("first_line"))).over(same_file).alias("header_line"),
-    )
-    numbered = raw.join(offsets, ["path", "block"])
+    ).withColumn("header", header_fields(F.col("header_line")))
+    numbered = raw.join(offsets.drop("header_line"), ["path", "block"])
     line_no = F.col("offset") + F.col("position") - F.col("first") + 1
     return numbered.select(
         relative_name(F.col("path"), folder).alias("file_name"),
         line_no.cast("int").alias("line_no"),
         "line",
-        "header_line",
+        "header",
     )
 
 
@@ -111,6 +112,11 @@ def clean_text(line: Column, line_no: Column) -> Column:
     return F.when(line_no == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
 
 
+def header_fields(line: Column) -> Column:
+    """Column names of a header line: byte-order mark and CR removed, unquoted."""
+    return F.transform(split_fields(clean_text(line, F.lit(1))), unquote)
+
+
 def split_fields(text: Column) -> Column:
     """Split a CSV line on commas outside quotes (raw fields, quotes kept)."""
     return F.split(text, _FIELD_SEPARATOR, -1)
@@ -123,55 +129,67 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
+def computed_once(frame: DataFrame, columns: dict[str, Column], keep: list[str]) -> DataFrame:
+    """Add ``columns`` so that each is evaluated once per row.
+
+    The optimizer would otherwise inline an aliased expression into every place
+    that uses it, repeating the regular-expression splits many times per line;
+    producing the values from a one-row generator keeps them computed once.
+    """
+    packed = F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))
+    return frame.select(*keep, F.inline(packed))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Analyse data lines of headered CSV files, matching columns by header name.
 
     ``lines`` has ``(file_name, line_no, line)`` and, when it comes from
-    :func:`number_lines`, ``header_line``; without it the header (line 1 of each
+    :func:`number_lines`, ``header``; without it the header (line 1 of each
     file) is joined back by file name. Returns one row per non-blank data line
     with the typed bronze values, whether each field was empty or invalid, and
     the line's status. Blank lines are skipped.
     """
-    if "header_line" not in lines.columns:
+    if "header" not in lines.columns:
         firsts = lines.where(F.col("line_no") == 1).select(
-            "file_name", F.col("line").alias("header_line")
+            "file_name", header_fields(F.col("line")).alias("header")
         )
         lines = lines.join(firsts, "file_name", "left")
     text = clean_text(F.col("line"), F.col("line_no"))
-    header_text = clean_text(F.col("header_line"), F.lit(1))
-    split = lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        text.alias("text"),
-        split_fields(text).alias("raw_fields"),
-        F.transform(split_fields(header_text), unquote).alias("header"),
+    split = computed_once(
+        lines.where(F.col("line_no") > 1),
+        {"text": text, "raw_fields": split_fields(text)},
+        ["file_name", "line_no", "line", "header"],
+    ).where(F.col("text") != "")
+    split = computed_once(
+        split,
+        {
+            "well_formed": F.forall("raw_fields", lambda f: f.rlike(_WELL_FORMED_FIELD)),
+            "fields": F.transform("raw_fields", unquote),
+        },
+        ["file_name", "line_no", "line", "header"],
     )
-    split = split.withColumn(
-        "well_formed", F.forall("raw_fields", lambda f: f.rlike(_WELL_FORMED_FIELD))
-    ).withColumn("fields", F.transform("raw_fields", unquote))
-    data = split.where((F.col("line_no") > 1) & (F.col("text") != ""))
     count_ok = F.coalesce(F.size("fields") == F.size("header"), F.lit(False))
     shaped = F.col("well_formed") & count_ok
-    columns = []
+    columns = {"shaped": shaped, "count_ok": count_ok, "well_formed": F.col("well_formed")}
     for name in BRONZE_COLUMNS:
         position = F.coalesce(F.array_position("header", F.lit(name)), F.lit(0)).cast("int")
-        value = F.when(shaped & (position > 0), F.element_at("fields", position))
-        columns.append(value.alias(f"raw_{name}"))
-    data = data.select("file_name", "line_no", "line", shaped.alias("shaped"),
-                       count_ok.alias("count_ok"), "well_formed", *columns)
-
-    typed = []
+        columns[f"raw_{name}"] = F.when(shaped & (position > 0), F.element_at("fields", position))
+    data = computed_once(split, columns, ["file_name", "line_no", "line"])
+
+    raw_columns = [f"raw_{n}" for n in BRONZE_COLUMNS]
+    data = computed_once(
+        data,
+        {name: _typed_value(name, F.col(f"raw_{name}")) for name in BRONZE_COLUMNS},
+        ["file_name", "line_no", "line", "shaped", "count_ok", "well_formed", *raw_columns],
+    )
+    flags = []
     for name in BRONZE_COLUMNS:
         raw = F.col(f"raw_{name}")
-        value = _typed_value(name, raw)
-        typed += [
-            value.alias(name),
+        flags += [
             (raw == "").alias(f"empty_{name}"),
-            ((raw != "") & value.isNull()).alias(f"invalid_{name}"),
+            ((raw != "") & F.col(name).isNull()).alias(f"invalid_{name}"),
         ]
-    data = data.select("file_name", "line_no", "line", "shaped", "count_ok", "well_formed",
-                       *[F.col(f"raw_{n}") for n in BRONZE_COLUMNS], *typed)
+    data = data.select("*", *flags)
     missing_header = F.lit(False)
     for name in BRONZE_COLUMNS:
         missing_header = missing_header | (F.col("shaped") & F.col(f"raw_{name}").isNull())
