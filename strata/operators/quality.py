@@ -70,6 +70,19 @@ def check_derivation(column: str, expression: str, tol: Decimal = Decimal(0)) ->
     )
 
 
+def check_type_format(column: str, type_name: str, date_format: str = "yyyy-MM-dd") -> Check:
+    """Raw text values that do not fit a declared type (dates: an exact calendar date).
+
+    Empty and null values are not counted; they belong to the not-null check.
+    """
+    c = F.col(column)
+    if type_name == "date":
+        fits = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(c, date_format).isNotNull()
+    else:
+        fits = c.try_cast(type_name).isNotNull()
+    return Check("type", column, c.isNotNull() & (c != "") & ~fits)
+
+
 def keys_seen_twice(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """Non-null key values found in more than one row, with their row counts."""
     present = frame

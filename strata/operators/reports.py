@@ -25,6 +25,34 @@ def sort_for_write(frame: DataFrame, *by) -> DataFrame:
     return frame.orderBy(*by)
 
 
+def row_count(frame: DataFrame, name: str = "rows") -> DataFrame:
+    """One row: the number of rows of ``frame``."""
+    return frame.agg(F.count(F.lit(1)).alias(name))
+
+
+def date_range(frame: DataFrame, column: str = "sale_date") -> DataFrame:
+    """One row: earliest and latest non-null date, and both as ``min → max`` text."""
+    bounds = frame.agg(F.min(column).alias("min_date"), F.max(column).alias("max_date"))
+    text = F.concat_ws(
+        " → ", F.date_format("min_date", "yyyy-MM-dd"), F.date_format("max_date", "yyyy-MM-dd")
+    )
+    return bounds.withColumn(
+        "date_range", F.when(F.col("min_date").isNotNull(), text)
+    )
+
+
+def sales_totals(silver: DataFrame) -> DataFrame:
+    """One row: silver rows, total revenue, and the plain per-row mean unit price.
+
+    The mean is exact (whole cents, rounded half up once), not weighted by quantity.
+    """
+    return silver.agg(
+        F.count(F.lit(1)).alias("rows_enriched"),
+        as_money(F.sum("revenue")).alias("total_revenue"),
+        mean_half_up(F.sum("unit_price"), F.count("unit_price")).alias("avg_unit_price"),
+    )
+
+
 def latest_days(daily_summary: DataFrame, n: int = 30) -> DataFrame:
     """The newest ``n`` summary rows, newest first (rolling values keep older frames)."""
     return daily_summary.orderBy(F.desc("sale_date")).limit(n)

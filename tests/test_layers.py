@@ -193,3 +193,36 @@ def test_distributed_rank_equals_the_window_rank(spark, medium_dir):
     assert sorted(map(tuple, by_window.select(key).collect()), key=repr) == sorted(
         map(tuple, distributed.select(key).collect()), key=repr
     )
+
+
+def test_row_count_date_range_and_totals(spark, edges):
+    rows = silver.build_silver(edges)
+    assert reports.row_count(edges).first().rows == 11
+    span = reports.date_range(edges).first()
+    assert (span.min_date, span.max_date) == (d("2026-01-01"), d("2026-01-20"))
+    assert span.date_range == "2026-01-01 → 2026-01-20"
+    totals = reports.sales_totals(rows).first()
+    assert (totals.rows_enriched, totals.total_revenue, totals.avg_unit_price) == (
+        8, D("95.00"), D("8.88")
+    )
+    empty = reports.sales_totals(rows.limit(0)).first()
+    assert (empty.rows_enriched, empty.total_revenue, empty.avg_unit_price) == (0, None, None)
+    assert reports.date_range(edges.limit(0)).first().date_range is None
+
+
+def test_type_format_check_flags_bad_raw_values(spark):
+    from strata.operators import quality
+
+    raw = spark.createDataFrame(
+        [("2026-02-30", "12"), ("2026-4-1", "x"), ("2026", "3.0"), ("2026-04-01", ""), (None, None)],
+        "sale_date string, quantity string",
+    )
+    report = {
+        r.column_name: r.violations
+        for r in quality.table_report(
+            raw,
+            "raw_sales",
+            [quality.check_type_format("sale_date", "date"), quality.check_type_format("quantity", "int")],
+        ).collect()
+    }
+    assert report == {"sale_date": 3, "quantity": 2}
