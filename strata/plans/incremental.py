@@ -48,7 +48,11 @@ SILVER_BY_BATCH = T.StructType(SILVER.fields + [T.StructField("batch_id", T.Long
 
 def load_order(feed: DataFrame, batches: DataFrame) -> list[int]:
     """Batch ids in the order they are applied (one row per batch reaches the driver)."""
-    listed = batches.select("batch_id", "started_at", F.lit(0).alias("unlisted"))
+    listed = (
+        batches.groupBy("batch_id")
+        .agg(F.min("started_at").alias("started_at"))
+        .withColumn("unlisted", F.lit(0))
+    )
     unlisted = (
         feed.select("batch_id")
         .distinct()
