@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strata.functions.money import CENT, is_whole_cents
+from strata.functions.money import is_whole_cents
 from strata.schemas import REGIONS
 
 #: The silver reject rules, in the order reasons are reported.
@@ -66,5 +66,3 @@ def empty_text(text: Column) -> Column:
     """A non-null, empty string."""
     return text.isNotNull() & (F.length(text) < 1)
 
-
-MIN_PRICE = CENT

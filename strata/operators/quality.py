@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from strata.contract import Layer
 from strata.functions.money import as_money
-from strata.schemas import REPORT
 
 
 @dataclass(frozen=True)
@@ -317,7 +316,3 @@ def check_volume(
     for frame in frames[1:]:
         result = result.unionByName(frame)
     return result
-
-
-def empty_report(spark) -> DataFrame:
-    return spark.createDataFrame([], REPORT)

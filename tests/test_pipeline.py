@@ -217,3 +217,13 @@ def test_json_export_round_trips(spark, medium_dir):
         assert parsed["sale_date"] == row.sale_date.isoformat()
         assert parsed["daily_revenue"] == row.daily_revenue
         assert parsed["rolling_7d_rev"] == row.rolling_7d_rev
+
+
+def test_contract_reject_rules_split_like_silver(spark, medium_dir):
+    from strata.plans import jobs
+
+    bronze = jobs.feed_bronze(spark, medium_dir)
+    rules = Contract.load().layer("silver_sales").rules("reject_row")
+    kept, rejected = quality.apply_reject_rules(bronze, rules)
+    assert spark_rows(kept) == spark_rows(silver.filter_valid_sales(bronze))
+    assert spark_rows(rejected) == spark_rows(silver.rejected_rows(bronze))
