@@ -1,7 +1,9 @@
 """Apply feed load batches one at a time, keeping silver and gold current.
 
 Batches are applied in load order (``started_at``, then ``batch_id``); batch ids
-that the manifest does not list come last. After each batch:
+that the manifest does not list come last. Before the first batch the feed is
+written once partitioned by ``batch_id``, so each step reads only its own
+batch's files instead of filtering the whole feed. After each batch:
 
 * silver holds the batch's silver rows in its own ``batch_id`` partition,
   written with dynamic partition overwrite, so redoing a batch replaces it;
@@ -23,7 +25,7 @@ from pyspark.sql import types as T
 
 from strata.functions.money import as_money
 from strata.operators import gold, silver
-from strata.schemas import GOLD_DAILY, GOLD_TOP, MONEY, SILVER
+from strata.schemas import FEED, GOLD_DAILY, GOLD_TOP, MONEY, SILVER
 from strata.sources.tables import TableStore
 
 PROGRESS = T.StructType(
@@ -88,11 +90,23 @@ class BatchRefresh:
             return self.spark.createDataFrame([], schema)
         return self.store.scan(f"{kind}_totals_{self._slot_of(step)}", schema)
 
+    def feed_by_batch(self) -> DataFrame:
+        """The feed, partitioned by batch, written before the first step.
+
+        A restart after the first step reuses it; a stop while writing it leaves
+        no logged step, so the next run writes it again.
+        """
+        path = self.store.path("feed_by_batch")
+        if self.steps_done() == 0 or not self.store.exists("feed_by_batch", FEED):
+            self.feed.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+        return self.spark.read.schema(FEED).parquet(path)
+
     # one step -------------------------------------------------------------------
 
-    def write_batch_silver(self, batch_id: int) -> DataFrame:
+    def write_batch_silver(self, batch_id: int, feed: DataFrame | None = None) -> DataFrame:
         """(Re)write the silver partition of one batch; returns it, read back."""
-        rows = silver.silver_from_feed(self.feed.where(F.col("batch_id") == batch_id))
+        source = self.feed if feed is None else feed
+        rows = silver.silver_from_feed(source.where(F.col("batch_id") == batch_id))
         (
             rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -102,9 +116,9 @@ class BatchRefresh:
         )
         return self.store.scan("silver_sales", SILVER_BY_BATCH).where(F.col("batch_id") == batch_id)
 
-    def apply(self, step: int, batch_id: int) -> None:
+    def apply(self, step: int, batch_id: int, feed: DataFrame | None = None) -> None:
         """Apply ``batch_id`` as step ``step`` (1-based); safe to redo."""
-        added = self.write_batch_silver(batch_id)
+        added = self.write_batch_silver(batch_id, feed)
 
         daily = self._totals("daily", step - 1).unionByName(
             added.where(F.col("sale_date").isNotNull())
@@ -146,8 +160,10 @@ class BatchRefresh:
         pending = order[done:]
         if max_batches is not None:
             pending = pending[:max_batches]
-        for offset, batch_id in enumerate(pending, start=done + 1):
-            self.apply(offset, batch_id)
+        if pending:
+            by_batch = self.feed_by_batch()
+            for offset, batch_id in enumerate(pending, start=done + 1):
+                self.apply(offset, batch_id, by_batch)
         return self.store.scan_or_empty("gold_daily_summary", GOLD_DAILY)
 
     def top_products(self) -> DataFrame:
