@@ -49,7 +49,7 @@ SILVER_BY_BATCH = T.StructType(SILVER.fields + [T.StructField("batch_id", T.Long
 
 
 def load_order(feed: DataFrame, batches: DataFrame) -> list[int]:
-    """Batch ids in the order they are applied (one row per batch reaches the driver)."""
+    """Batch ids in the order they are applied (one row per batch reaches the Spark driver)."""
     listed = (
         batches.groupBy("batch_id")
         .agg(F.min("started_at").alias("started_at"))

@@ -2,7 +2,7 @@
 
 Every field of row ``i`` is drawn from a hash of ``(seed, field, i)``, so the
 rows do not depend on how many partitions or executors produce them, and any
-number of rows can be generated without a driver-side loop.
+number of rows can be generated without a loop on the Spark driver.
 """
 
 from __future__ import annotations
