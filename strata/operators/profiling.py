@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from strata.functions.money import as_money, revenue, share
 from strata.functions.rules import bad_region, below, empty_text, is_rejected, keeps_row, sub_cent
+from strata.operators import gold
 from strata.schemas import BRONZE_COLUMNS, SILVER
 
 DAY_MICROS = 86_400_000_000
@@ -261,6 +262,30 @@ def product_catalogue(feed: DataFrame) -> DataFrame:
     return named.select("product", "normal_name", canonical.alias("canonical_name"), "rows")
 
 
+def canonical_leaderboard(silver_rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The leaderboard with name variants merged under their canonical spelling.
+
+    Silver is first reduced to one row per stored name, so only those totals
+    meet the catalogue; names missing from it (empty normal forms) keep their
+    own spelling. Columns as the leaderboard, plus how many stored names merged.
+    """
+    totals = gold.product_totals(silver_rows)
+    names = catalogue.select("product", "canonical_name")
+    merged = (
+        totals.join(names, "product", "left")
+        .withColumn("product", F.coalesce("canonical_name", "product"))
+        .groupBy("product")
+        .agg(
+            F.sum("total_revenue").cast("decimal(18,2)").alias("total_revenue"),
+            F.sum("total_units").alias("total_units"),
+            F.count(F.lit(1)).alias("names"),
+        )
+    )
+    return gold.rank_products(merged).select(
+        "product", "total_revenue", "total_units", "rank", "names"
+    )
+
+
 def product_name_variants(feed: DataFrame) -> DataFrame:
     """Normal forms shared by two or more distinct stored product names.
 

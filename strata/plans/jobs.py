@@ -391,3 +391,11 @@ def region_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored product name with its normal form and canonical (most used) spelling."""
     return profiling.product_catalogue(read_feed(spark, data_dir))
+
+
+def canonical_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product leaderboard with case, spacing and Unicode variants merged under one name."""
+    feed = read_feed(spark, data_dir)
+    return profiling.canonical_leaderboard(
+        silver.silver_from_feed(feed), profiling.product_catalogue(feed)
+    )

@@ -137,3 +137,25 @@ def test_catalogue_matches_brute_force(spark, data_root):
         for name in members:
             expected[name] = (key, best, int(counts[name]))
     assert got == expected
+
+
+def test_canonical_leaderboard_matches_brute_force(spark, data_root):
+    from decimal import Decimal
+
+    odd = str(data_root / "odd")
+    feed = jobs.read_feed(spark, odd)
+    got = {r.product: (r.total_revenue, r.total_units, r.names)
+           for r in jobs.canonical_leaderboard(spark, odd).collect()}
+    catalogue = {r.product: r.canonical_name for r in profiling.product_catalogue(feed).collect()}
+    rows = jobs.feed_silver(spark, odd).where("product is not null").toPandas()
+    rows["name"] = rows["product"].map(lambda p: catalogue.get(p, p))
+    expected = {}
+    for name, group in rows.groupby("name"):
+        expected[name] = (
+            sum(group["revenue"], Decimal(0)),
+            int(group["quantity"].sum()),
+            group["product"].nunique(),
+        )
+    assert got == expected
+    ranks = sorted({r["rank"] for r in jobs.canonical_leaderboard(spark, odd).collect()})
+    assert ranks == list(range(1, len(ranks) + 1))
