@@ -173,6 +173,53 @@ def rejects_by_batch(bronze_with_lineage: DataFrame, batches: DataFrame) -> Data
     )
 
 
+def batch_sequence(feed: DataFrame, batches: DataFrame) -> DataFrame:
+    """``(batch_id, seq)``: each batch's place in load order (manifest start time,
+    then id; batches the manifest does not list come last). One row per batch."""
+    listed = batches.groupBy("batch_id").agg(F.min("started_at").alias("started_at"))
+    unlisted = (
+        feed.select("batch_id").distinct().join(listed.select("batch_id"), "batch_id", "left_anti")
+    )
+    every = listed.withColumn("unlisted", F.lit(0)).unionByName(
+        unlisted.select(
+            "batch_id", F.lit(None).cast("timestamp").alias("started_at"), F.lit(1).alias("unlisted")
+        )
+    )
+    order = Window.orderBy("unlisted", "started_at", "batch_id")
+    return every.select("batch_id", F.row_number().over(order).alias("seq"))
+
+
+def late_corrections(silver_with_lineage: DataFrame, sequence: DataFrame) -> DataFrame:
+    """Per sale date: revenue when the date first appeared, final revenue, and the change.
+
+    ``first_revenue`` is the date's silver revenue in the first batch (in load
+    order) that delivered any of its rows, the figure published after that
+    batch; ``final_revenue`` counts every batch. Rows are first reduced to one
+    per (date, batch), so only those totals meet the small batch sequence.
+    """
+    per_batch = (
+        silver_with_lineage.where(F.col("sale_date").isNotNull())
+        .groupBy("sale_date", "batch_id")
+        .agg(F.sum("revenue").alias("revenue"))
+        .join(sequence, "batch_id", "left")
+    )
+    per_date = per_batch.groupBy("sale_date").agg(
+        F.min_by(F.struct("batch_id", "revenue"), "seq").alias("first"),
+        F.sum("revenue").alias("final"),
+        (F.count(F.lit(1)) - 1).alias("later_batches"),
+    )
+    first = as_money(F.col("first.revenue"))
+    final = as_money(F.col("final"))
+    return per_date.select(
+        "sale_date",
+        F.col("first.batch_id").alias("first_batch_id"),
+        first.alias("first_revenue"),
+        final.alias("final_revenue"),
+        as_money(final - first).alias("correction"),
+        "later_batches",
+    )
+
+
 def whole_minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from ``start`` to ``end``, rounded down (negative when end is earlier)."""
     micros = F.unix_micros(end) - F.unix_micros(start)

@@ -399,3 +399,13 @@ def canonical_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.canonical_leaderboard(
         silver.silver_from_feed(feed), profiling.product_catalogue(feed)
     )
+
+
+def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale date: revenue when the date first appeared, final revenue, and the change."""
+    feed = read_feed(spark, data_dir)
+    rows = silver.filter_valid_sales(bronze_rows(feed, keep_lineage=True))
+    return profiling.late_corrections(
+        silver.derive_revenue(rows),
+        profiling.batch_sequence(feed, read_table(spark, data_dir, "load_batches")),
+    )

@@ -517,3 +517,34 @@ grouped AS (
 SELECT month, region, revenue,
        CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY month) AS DOUBLE) AS share
 FROM grouped"""
+
+# Per sale date: revenue in the first batch (load order) that delivered it, and the final revenue.
+LATE_CORRECTIONS = "WITH " + BRONZE_LINEAGE_ROWS + """,
+silver AS (
+  SELECT sale_date, batch_id, CAST(quantity * unit_price AS DECIMAL(18,2)) AS revenue
+  FROM bronze WHERE quantity > 0 AND unit_price > 0 AND sale_date IS NOT NULL
+),
+listed AS (SELECT batch_id, min(started_at) AS started_at FROM load_batches GROUP BY batch_id),
+every AS (
+  SELECT batch_id, started_at, 0 AS unlisted FROM listed
+  UNION ALL
+  SELECT DISTINCT batch_id, NULL, 1 FROM sale_records WHERE batch_id NOT IN (SELECT batch_id FROM listed)
+),
+seqs AS (SELECT batch_id, row_number() OVER (ORDER BY unlisted, started_at, batch_id) AS seq FROM every),
+per_batch AS (
+  SELECT sale_date, s.batch_id, SUM(revenue) AS revenue, min(q.seq) AS seq
+  FROM silver s LEFT JOIN seqs q ON s.batch_id = q.batch_id
+  GROUP BY sale_date, s.batch_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sale_date ORDER BY seq) AS n,
+         SUM(revenue) OVER (PARTITION BY sale_date) AS final,
+         count(*) OVER (PARTITION BY sale_date) AS batches
+  FROM per_batch
+)
+SELECT sale_date, batch_id AS first_batch_id,
+       CAST(revenue AS DECIMAL(18,2)) AS first_revenue,
+       CAST(final AS DECIMAL(18,2)) AS final_revenue,
+       CAST(final - revenue AS DECIMAL(18,2)) AS correction,
+       batches - 1 AS later_batches
+FROM ranked WHERE n = 1"""

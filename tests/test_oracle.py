@@ -43,6 +43,7 @@ CASES = {
     "snapshot_drift": (jobs.snapshot_drift, oracle.SNAPSHOT_DRIFT),
     "latest_sale_versions": (jobs.latest_sale_versions, oracle.LATEST_SALE_VERSIONS),
     "region_revenue_share": (jobs.region_revenue_share, oracle.REGION_REVENUE_SHARE),
+    "late_corrections": (jobs.late_corrections, oracle.LATE_CORRECTIONS),
 }
 
 
