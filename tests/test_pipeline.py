@@ -227,3 +227,21 @@ def test_contract_reject_rules_split_like_silver(spark, medium_dir):
     kept, rejected = quality.apply_reject_rules(bronze, rules)
     assert spark_rows(kept) == spark_rows(silver.filter_valid_sales(bronze))
     assert spark_rows(rejected) == spark_rows(silver.rejected_rows(bronze))
+
+
+def test_feed_freshness_edges(spark):
+    from strata.operators import profiling
+
+    # Made-up manifest rows covering status spellings and a future finish.
+    batches = spark.createDataFrame(
+        [
+            (1, "web_shop", "a", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 1, 10, 0), " SUCCEEDED ", 1),
+            (2, "web_shop", "b", dt.datetime(2026, 1, 1), None, "succeeded", 1),
+            (3, "store_pos", "c", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 1, 9, 0), "failed", 1),
+            (4, "partner_edi", "d", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 1, 11, 0, 30), "succeeded", 1),
+        ],
+        LOAD_BATCHES,
+    )
+    as_of = F.lit(dt.datetime(2026, 1, 1, 11, 0))
+    got = {r.feed: (r.minutes_stale, r.passed) for r in profiling.feed_freshness(batches, as_of).collect()}
+    assert got == {"web_shop": (60, True), "store_pos": (None, False), "partner_edi": (-1, True)}
