@@ -245,3 +245,25 @@ def test_feed_freshness_edges(spark):
     as_of = F.lit(dt.datetime(2026, 1, 1, 11, 0))
     got = {r.feed: (r.minutes_stale, r.passed) for r in profiling.feed_freshness(batches, as_of).collect()}
     assert got == {"web_shop": (60, True), "store_pos": (None, False), "partner_edi": (-1, True)}
+
+
+def test_lateness_bucket_boundaries(spark):
+    from strata.operators import profiling
+
+    day = dt.datetime(2026, 1, 1)
+    cases = [
+        (dt.date(2026, 1, 1), day - dt.timedelta(microseconds=1), "early"),
+        (dt.date(2026, 1, 1), day, "0-1d"),
+        (dt.date(2026, 1, 1), day + dt.timedelta(days=1), "1-2d"),
+        (dt.date(2026, 1, 1), day + dt.timedelta(days=2), "2-7d"),
+        (dt.date(2026, 1, 1), day + dt.timedelta(days=7), "7-30d"),
+        (dt.date(2026, 1, 1), day + dt.timedelta(days=30), "30d+"),
+        (None, day, "no_date"),
+    ]
+    frame = spark.createDataFrame(
+        [(d, t) for d, t, _ in cases], "sale_date date, loaded_at timestamp"
+    )
+    got = [r.bucket for r in frame.select(
+        profiling.lateness_bucket(F.col("sale_date"), F.col("loaded_at")).alias("bucket")
+    ).collect()]
+    assert got == [bucket for _, _, bucket in cases]
