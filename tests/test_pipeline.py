@@ -267,3 +267,27 @@ def test_lateness_bucket_boundaries(spark):
         profiling.lateness_bucket(F.col("sale_date"), F.col("loaded_at")).alias("bucket")
     ).collect()]
     assert got == [bucket for _, _, bucket in cases]
+
+
+def test_reconciliations_on_built_rows(spark):
+    rows = CLEAN + [(9, d("2026-01-03"), None, "EMEA", 1, Decimal("2.50"))]
+    bronze = sales(spark, rows)
+    kept = silver.build_silver(bronze)
+    sums = quality.reconcile_sums(kept, gold.build_top_products(kept)).first()
+    assert (sums.silver_revenue, sums.leaderboard_revenue, sums.difference, sums.passed) == (
+        Decimal("22.50"), Decimal("20.00"), Decimal("2.50"), False
+    )
+    from strata.functions.rules import is_rejected, keeps_row
+
+    counts = quality.reconcile_counts(bronze, keeps_row(), is_rejected()).first()
+    assert (counts.bronze_rows, counts.silver_rows, counts.rejected_rows) == (4, 3, 1)
+    assert counts.passed and not counts.no_rejects
+    volume = {
+        r.table_name: (r.row_count, r.passed)
+        for r in quality.check_volume(
+            {"bronze_sales": bronze, "silver_sales": kept},
+            at_least={"bronze_sales": 1, "silver_sales": 1},
+            at_most={"bronze_sales": 3},
+        ).collect()
+    }
+    assert volume == {"bronze_sales": (4, False), "silver_sales": (3, True)}
