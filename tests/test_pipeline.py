@@ -291,3 +291,27 @@ def test_reconciliations_on_built_rows(spark):
         ).collect()
     }
     assert volume == {"bronze_sales": (4, False), "silver_sales": (3, True)}
+
+
+def test_batch_quality_and_duplicate_keys_on_built_rows(spark):
+    from strata.operators import profiling
+
+    t = dt.datetime(2026, 1, 2)
+    # Made-up feed rows: a copy within batch 1, a changed re-send in batch 2,
+    # a null price, a sub-cent price, an empty name and an odd region.
+    rows = [
+        (1, d("2026-01-01"), "A", "EMEA", 1, Decimal("1.000"), 1, t),
+        (1, d("2026-01-01"), "A", "EMEA", 1, Decimal("1.000"), 1, t),
+        (1, d("2026-01-01"), "A", "EMEA", 2, Decimal("1.000"), 2, t),
+        (2, d("2026-01-01"), "", "emea", 0, None, 1, t),
+        (3, d("2026-01-01"), "B", "APAC", 1, Decimal("0.005"), 2, t),
+    ]
+    feed = spark.createDataFrame(rows, FEED)
+    got = {r.batch_id: r.asDict() for r in profiling.quality_by_batch(feed).collect()}
+    assert got[1] == {"batch_id": 1, "rows": 3, "null_rows": 1, "bad_region": 1, "bad_quantity": 1,
+                      "bad_price": 0, "sub_cent": 0, "empty_product": 1, "repeated_ids": 1}
+    assert got[2] == {"batch_id": 2, "rows": 2, "null_rows": 0, "bad_region": 0, "bad_quantity": 0,
+                      "bad_price": 1, "sub_cent": 1, "empty_product": 0, "repeated_ids": 1}
+    keys = {r.sale_id: (r.row_count, r.distinct_rows, r.batch_count)
+            for r in profiling.duplicate_keys(feed).collect()}
+    assert keys == {1: (3, 2, 2)}
