@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, language, packing, pii, simhash
+from strata.llm import decontaminate, language, packing, passages, pii, simhash, suffixes
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,15 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(table(spark, data_dir, "documents"), tokenizer, capacity=4096)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 50-byte strings of earlier ones."""
+    found = suffixes.remove_repeated_strings(table(spark, data_dir, "documents"), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 50-word passages of earlier ones."""
+    found = passages.remove_repeated_passages(table(spark, data_dir, "documents"), window=50)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
