@@ -28,7 +28,7 @@ _FOLD = LOWER.copy()
 _FOLD[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 
-def _folded(data: np.ndarray) -> np.ndarray:
+def folded(data: np.ndarray) -> np.ndarray:
     """Letters in lower case (Latin-1 accents included), punctuation as spaces."""
     plain = _FOLD[data]
     accent = np.flatnonzero((plain[1:] >= 0x80) & (plain[1:] <= 0x9E) & (plain[:-1] == 0xC3) & (plain[1:] != 0x97)) + 1
@@ -53,7 +53,7 @@ class Items(NamedTuple):
 
 def _read_items(rows: list, size: int) -> Items:
     data, offsets = utf8(pa.array([r["text"] for r in rows], pa.string()))
-    data = _folded(data)
+    data = folded(data)
     words = find_words(data, offsets)
     hashes = word_hashes(data, words)
     seeds = window_hashes(hashes, size)
@@ -113,7 +113,7 @@ def _count(items: Items):
         total = np.zeros(len(items.seeds) + 1, np.int64)
         for batch in slices(batches, "text"):
             data, offsets = utf8(batch.column("text"))
-            data = _folded(data)
+            data = folded(data)
             words = find_words(data, offsets)
             first = _hits(items, bloom, word_hashes(data, words), words)[1]
             total += np.bincount(first, minlength=len(total))
@@ -131,7 +131,7 @@ def _search(items: Items, similarity: float, kind: pa.DataType):
     def run(batches):
         for batch in slices(batches, "text"):
             data, offsets = utf8(batch.column("text"))
-            data = _folded(data)
+            data = folded(data)
             words = find_words(data, offsets)
             hashes = word_hashes(data, words)
             place, first = _hits(items, bloom, hashes, words)
@@ -160,8 +160,8 @@ def _search(items: Items, similarity: float, kind: pa.DataType):
                 while len(group) > 1 and len(group) * int(lengths[item[group]].max()) > 1 << 20:
                     group = group[: len(group) // 2]
                 at += len(group)
-                left = _padded(items.words, items.bounds[item[group]], lengths[item[group]], 1)
-                right = _padded(hashes, low[group], high[group] - low[group], 2)
+                left = padded(items.words, items.bounds[item[group]], lengths[item[group]], 1)
+                right = padded(hashes, low[group], high[group] - low[group], 2)
                 score, matched = align(left, right)
                 for g, s, m in zip(group.tolist(), score.tolist(), matched.tolist(), strict=True):
                     share = m / lengths[item[g]]
@@ -183,7 +183,8 @@ def _search(items: Items, similarity: float, kind: pa.DataType):
     return run
 
 
-def _padded(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, filler: int) -> np.ndarray:
+def padded(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, filler: int) -> np.ndarray:
+    """Stretches of ``values`` as rows of equal width, filled up with ``filler``."""
     width = int(lengths.max()) if len(lengths) else 0
     place = starts[:, None] + np.arange(width)
     inside = np.arange(width) < lengths[:, None]

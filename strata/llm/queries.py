@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, language, packing, passages, pii, simhash, suffixes
+from strata.llm import decontaminate, language, licences, neighbours, packing, pages, passages, pii, simhash, suffixes
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the 50-word passages of earlier ones."""
     found = passages.remove_repeated_passages(table(spark, data_dir, "documents"), window=50)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, among all others."""
+    return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in documents, by licence family."""
+    documents = table(spark, data_dir, "documents")
+    return licences.find_licences(documents, licences.learn(documents))
