@@ -18,12 +18,27 @@ from strata.schemas import MONEY, PRICE
 CENT = Decimal("0.01")
 
 
+#: Prices from here on do not fit ``decimal(10,2)``.
+PRICE_LIMIT = Decimal(10) ** 8
+
+
+def fits_price(price: Column) -> Column:
+    """Whether a price, rounded to cents, fits ``decimal(10,2)``; null for a null price."""
+    return F.abs(F.round(price, 2)) < F.lit(PRICE_LIMIT)
+
+
 def to_cents(price: Column) -> Column:
     """Round a price half up (away from zero) to whole cents as ``decimal(10,2)``.
 
-    A value too large for ``decimal(10,2)`` becomes null instead of failing the
-    whole job; the bronze not-null check then reports it.
+    A price too large for that type stops the job: turned into null, its sale
+    would vanish from every figure.
     """
+    message = F.concat(F.lit("unit_price does not fit decimal(10,2): "), price.cast("string"))
+    return F.when(fits_price(price), F.round(price, 2).try_cast(PRICE)).when(price.isNotNull(), F.raise_error(message).cast(PRICE))
+
+
+def cents_or_null(price: Column) -> Column:
+    """Like :func:`to_cents`, but null where the price does not fit, for lines that can be quarantined."""
     return F.round(price, 2).try_cast(PRICE)
 
 
@@ -55,5 +70,5 @@ def mean_half_up(total: Column, count: Column) -> Column:
 
 
 def share(part: Column, whole: Column) -> Column:
-    """``part / whole`` as a double, dividing the two amounts as doubles."""
-    return part.cast("double") / whole.cast("double")
+    """``part / whole`` as a double, dividing the two amounts as doubles; null if the whole is 0."""
+    return F.try_divide(part.cast("double"), whole.cast("double"))

@@ -349,3 +349,22 @@ def product_name_variants(feed: DataFrame) -> DataFrame:
         )
         .where(F.col("name_count") >= 2)
     )
+
+
+def reconcile_batch_checksums(feed: DataFrame, batches: DataFrame, checksums: DataFrame) -> DataFrame:
+    """Per batch, the checksum its source declared and that of the rows delivered.
+
+    A batch's checksum is the sum of its rows' CRC-32 values, repeats included, each over
+    the raw values joined by ``|`` with ``\\N`` for null. Batches known only from one
+    side are listed too; ``matches`` is false unless both checksums are known and equal.
+    """
+    names = ("sale_id", "sale_date", "product", "region", "quantity", "unit_price")
+    values = [F.coalesce(F.col(name).cast("string"), F.lit("\\N")) for name in names]
+    actual = feed.groupBy("batch_id").agg(F.sum(F.crc32(F.concat_ws("|", *values))).alias("actual"))
+    declared = checksums.select("batch_id", F.col("checksum").alias("declared_checksum"))
+    joined = actual.join(declared, "batch_id", "full").join(batches.select("batch_id", "feed"), "batch_id", "left")
+    actual_checksum = F.coalesce("actual", F.lit(0)).cast("bigint")
+    return joined.select(
+        "batch_id", "feed", "declared_checksum", actual_checksum.alias("actual_checksum"),
+        F.coalesce(F.col("declared_checksum") == actual_checksum, F.lit(False)).alias("matches"),
+    )

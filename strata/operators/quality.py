@@ -131,7 +131,10 @@ def table_report(
     key: Sequence[str] = (),
     freshness: tuple[str, int, Column] | None = None,
 ) -> DataFrame:
-    """Run ``checks`` (plus a primary-key and a freshness check) in one pass.
+    """Run ``checks`` (plus a primary-key and a freshness check) on one table.
+
+    Row checks are counted in each task, which shuffles one row. Only the key check
+    needs rows with equal keys together, so it alone shuffles, and only the key.
 
     ``freshness`` is ``(timestamp column, limit in minutes, as_of column)``: its
     violation is 1 when ``as_of`` minus the latest value exceeds the limit (or
@@ -141,18 +144,10 @@ def table_report(
     counts = [F.count_if(check.violation).alias(f"v{i}") for i, check in enumerate(checks)]
     if freshness is not None:
         counts.append(F.max(freshness[0]).alias("latest"))
+    totals = frame.agg(*counts) if counts else frame.agg(F.count(F.lit(1)).alias("rows"))
     if key:
-        per_key = frame.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"), *counts)
-        key_present = F.lit(True)
-        for column in key:
-            key_present = key_present & F.col(column).isNotNull()
-        totals = per_key.agg(
-            *[F.sum(f"v{i}").alias(f"v{i}") for i in range(len(checks))],
-            F.count_if(key_present & (F.col("rows") > 1)).alias("duplicated"),
-            *([F.max("latest").alias("latest")] if freshness is not None else []),
-        )
-    else:
-        totals = frame.agg(*counts) if counts else frame.agg(F.count(F.lit(1)).alias("rows"))
+        twice = keys_seen_twice(frame, key).select(F.count(F.lit(1))).scalar()
+        totals = totals.select("*", twice.alias("duplicated"))
     if not checks and not key and freshness is None:
         raise ValueError("a report needs at least one check")
 
@@ -224,16 +219,12 @@ def apply_reject_rules(frame: DataFrame, rules: Sequence[str]) -> tuple[DataFram
 # -- checks between layers ----------------------------------------------------
 
 
-def reconcile_counts(bronze: DataFrame, kept: Column, rejected: Column) -> DataFrame:
-    """Every bronze row is either kept or rejected, counted in one pass.
-
-    ``kept`` and ``rejected`` are the two sides' own row predicates, so the report
-    shows whether they really partition the input.
-    """
-    totals = bronze.agg(
-        F.count(F.lit(1)).alias("bronze_rows"),
-        F.count_if(kept).alias("silver_rows"),
-        F.count_if(rejected).alias("rejected_rows"),
+def reconcile_counts(bronze: DataFrame, silver: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Every bronze row is either in silver or among the rejects, by the tables' own row counts."""
+    totals = bronze.agg(F.count(F.lit(1)).alias("bronze_rows")).select(
+        "bronze_rows",
+        silver.select(F.count(F.lit(1))).scalar().alias("silver_rows"),
+        rejects.select(F.count(F.lit(1))).scalar().alias("rejected_rows"),
     )
     return totals.select(
         "bronze_rows",

@@ -39,13 +39,16 @@ def approx_distinct_sales(feed: DataFrame, lg_k: int = 16) -> DataFrame:
 
 
 def approx_daily_distinct_products(silver: DataFrame, lg_nominal: int = 12) -> DataFrame:
-    """Per sale date: exact silver row count and estimated distinct products."""
+    """Per sale date: exact silver row count and estimated distinct products.
+
+    Sketches skip empty text, so names get a prefix: the empty name is a product too.
+    """
     return (
         silver.where(F.col("sale_date").isNotNull())
         .groupBy("sale_date")
         .agg(
             F.count(F.lit(1)).alias("sales"),
-            F.theta_sketch_estimate(F.theta_sketch_agg("product", lg_nominal)).alias(
+            F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), "product"), lg_nominal)).alias(
                 "approx_products"
             ),
         )

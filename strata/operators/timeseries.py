@@ -149,7 +149,6 @@ def revenue_forecast(
         .agg(F.median("revenue").alias("season_level"))
     )
     factor = F.coalesce(F.col("season_level") / year_ago_level, F.lit(1.0))
-    factor = F.greatest(F.least(factor, F.lit(4.0)), F.lit(0.25))
     joined = (
         horizon_days.withColumn("weekday", F.dayofweek("sale_date"))
         .join(levels, "weekday", "left")

@@ -8,24 +8,20 @@ folder and return what they stored, read back.
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.rules import keeps_row, reject_reasons
 from strata.operators import gold, profiling, quality, reports, silver, sketches, timeseries
 from strata.plans import pipeline
 from strata.plans.incremental import BatchRefresh
-from strata.schemas import BRONZE_COLUMNS, REPORT
+from strata.schemas import BRONZE_COLUMNS
 from strata.session import job_root
 from strata.sources.export import export_json, read_json_records
-from strata.sources.feed import bronze_rows, read_feed, read_table
+from strata.sources.feed import bronze_rows, check_prices, read_feed, read_table
 from strata.sources.tables import TableStore
 
-log = logging.getLogger(__name__)
-
 
 def feed_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed read as unvalidated bronze."""
@@ -56,6 +52,7 @@ def _store(spark: SparkSession, job: str, data_dir: str) -> TableStore:
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored silver table with silver rows of the feed."""
+    check_prices(read_feed(spark, data_dir))
     store = _store(spark, "build_silver", data_dir)
     store.overwrite(feed_silver(spark, data_dir), "silver_sales")
     return store.scan("silver_sales")
@@ -63,6 +60,7 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored gold daily summary with one built from the feed."""
+    check_prices(read_feed(spark, data_dir))
     store = _store(spark, "build_daily_summary", data_dir)
     store.overwrite(reports.sort_for_write(feed_daily_summary(spark, data_dir), "sale_date"),
                     "gold_daily_summary")
@@ -71,6 +69,7 @@ def build_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored gold leaderboard with one built from the feed."""
+    check_prices(read_feed(spark, data_dir))
     store = _store(spark, "build_top_products", data_dir)
     store.overwrite(reports.sort_for_write(feed_top_products(spark, data_dir), "rank", "product"),
                     "gold_top_products")
@@ -82,6 +81,7 @@ def build_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_daily_summary(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """Newest ``n`` rows of the stored daily summary; empty if it was never built."""
+    check_prices(read_feed(spark, data_dir))
     store = _store(spark, "latest_daily_summary", data_dir)
     store.overwrite(feed_daily_summary(spark, data_dir), "gold_daily_summary")
     return reports.latest_days(store.scan_or_empty("gold_daily_summary"), n)
@@ -89,6 +89,7 @@ def latest_daily_summary(spark: SparkSession, data_dir: str, n: int = 30) -> Dat
 
 def product_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole stored leaderboard in rank order; empty if it was never built."""
+    check_prices(read_feed(spark, data_dir))
     store = _store(spark, "product_leaderboard", data_dir)
     store.overwrite(feed_top_products(spark, data_dir), "gold_top_products")
     return reports.leaderboard(store.scan_or_empty("gold_top_products"))
@@ -145,8 +146,13 @@ def missing_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected feed rows with the reject rules each one broke."""
-    return silver.rejected_rows(feed_bronze(spark, data_dir))
+    """Store kept rows as silver and rejected ones beside them; the rejects and the rules each broke."""
+    check_prices(read_feed(spark, data_dir))
+    store = _store(spark, "split_rejects", data_dir)
+    kept, rejected = silver.split_rejects(feed_bronze(spark, data_dir))
+    store.overwrite(kept, "silver_sales")
+    store.overwrite(rejected, "rejects")
+    return store.scan("rejects", rejected.schema)
 
 
 # -- loads and refreshes ------------------------------------------------------
@@ -155,33 +161,34 @@ def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated bronze load of the feed; returns the load report.
 
-    When a check fails the load writes nothing and :class:`pipeline.LoadRejected`
-    carries the report; this job returns that report so it can be inspected.
+    When a check fails the load writes nothing and raises
+    :class:`pipeline.LoadRejected`, which carries the report.
     """
+    check_prices(read_feed(spark, data_dir))
     store = _store(spark, "load_bronze", data_dir)
-    try:
-        return pipeline.load_bronze(feed_bronze(spark, data_dir), store)
-    except pipeline.LoadRejected as rejected:
-        log.warning("%s", rejected)
-        return spark.createDataFrame(rejected.report, REPORT)
+    return pipeline.load_bronze(feed_bronze(spark, data_dir), store)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all four layers from the feed; the tables written and their row counts.
 
-    A failed bronze check stops the run before any write; the job then reports
-    no tables written (and logs which checks failed).
+    A failed bronze check raises :class:`pipeline.LoadRejected` before any write.
     """
+    check_prices(read_feed(spark, data_dir))
     store = _store(spark, "full_refresh", data_dir)
-    try:
-        return pipeline.full_refresh(feed_bronze(spark, data_dir), store)
-    except pipeline.LoadRejected as rejected:
-        log.warning("full refresh stopped before writing: %s", rejected)
-        return pipeline.written_tables(spark)
+    return pipeline.full_refresh(feed_bronze(spark, data_dir), store)
+
+
+def refresh_from_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all layers from the newest version of each sale, incomplete sales set aside."""
+    return pipeline.refresh_from_latest_versions(
+        read_feed(spark, data_dir), _store(spark, "refresh_from_latest_versions", data_dir)
+    )
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the layers from unvalidated bronze and return the figures of that run."""
+    check_prices(read_feed(spark, data_dir))
     store = _store(spark, "run_metrics", data_dir)
     pipeline.write_layers(feed_bronze(spark, data_dir), store)
     return store.scan("run_metrics", pipeline.RUN_METRICS)
@@ -241,9 +248,8 @@ def check_rank_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row is either a silver row or a reject."""
-    return quality.reconcile_counts(
-        feed_bronze(spark, data_dir), keeps_row(), F.size(reject_reasons()) > 0
-    )
+    bronze = feed_bronze(spark, data_dir)
+    return quality.reconcile_counts(bronze, feed_silver(spark, data_dir), silver.rejected_rows(bronze))
 
 
 def reconcile_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +261,12 @@ def reconcile_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- feed profiling -----------------------------------------------------------
 
 
+def reconcile_batch_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load batch's checksum over the delivered rows beside the one its source sent."""
+    tables = [read_table(spark, data_dir, name) for name in ("load_batches", "batch_checksums")]
+    return profiling.reconcile_batch_checksums(read_feed(spark, data_dir), *tables)
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale ids found in two or more feed rows, with row, version and batch counts."""
     return profiling.duplicate_keys(read_feed(spark, data_dir))

@@ -11,7 +11,7 @@ no extra scan and always describe the run that wrote the tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.contract import Contract
+from strata.functions.money import fits_price
 from strata.operators import gold, silver
 from strata.operators.quality import check_not_null, layer_report, table_report
 from strata.schemas import BRONZE_COLUMNS, REPORT
+from strata.session import checkpointed
+from strata.sources.feed import bronze_rows
 from strata.sources.tables import TableStore
 
 LAYER_ORDER = ("bronze_sales", "silver_sales", "gold_daily_summary", "gold_top_products")
@@ -151,6 +154,38 @@ def full_refresh(bronze: DataFrame, store: TableStore) -> DataFrame:
     )
 
 
+REFRESHED = T.StructType(WRITTEN.fields + [T.StructField("revenue", T.DecimalType(38, 2))])
+WRITE_TIMES = T.StructType(
+    [T.StructField("table_name", T.StringType()), T.StructField("written_at", T.TimestampType())]
+)
+
+
+def refresh_from_latest_versions(feed: DataFrame, store: TableStore) -> DataFrame:
+    """Rebuild all layers from each sale's newest version; one row per stored table.
+
+    A newest version with a null in a bronze column, or a price that does not fit the
+    bronze type, is stored in ``quarantine``; no older version takes its place.
+    The rest must pass the bronze checks before any table is replaced. The table
+    ``write_times`` records when each was written.
+    """
+    spark = feed.sparkSession
+    complete = F.coalesce(fits_price(F.col("unit_price")), F.lit(False))
+    for column in BRONZE_COLUMNS:
+        complete = complete & F.col(column).isNotNull()
+    newest = checkpointed(silver.latest_versions(feed).withColumn("complete", complete))
+    bronze = bronze_rows(newest.where("complete"))
+    validate_or_raise(bronze_load_report(bronze), "bronze_sales")
+    quarantine = newest.where(~F.col("complete")).drop("complete")
+    store.overwrite(quarantine, "quarantine")
+    rows = write_layers(bronze, store).rows
+    rows["quarantine"] = store.scan("quarantine", quarantine.schema).count()
+    now = datetime.now(timezone.utc)
+    store.overwrite(spark.createDataFrame([(name, now) for name in rows], WRITE_TIMES), "write_times")
+    amounts = {"silver_sales": "revenue", "gold_daily_summary": "daily_revenue", "gold_top_products": "total_revenue"}
+    revenue = {name: store.scan(name).agg(F.sum(column)).first()[0] for name, column in amounts.items()}
+    return spark.createDataFrame([(name, n, revenue.get(name)) for name, n in rows.items()], REFRESHED)
+
+
 def written_tables(spark: SparkSession) -> DataFrame:
     """The (empty) list of tables a refresh wrote when it stopped before any write."""
     return spark.createDataFrame([], WRITTEN)

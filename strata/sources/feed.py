@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.money import to_cents
+from strata.functions.money import fits_price, to_cents
 from strata.schemas import BRONZE, BRONZE_COLUMNS
 
 
@@ -43,6 +43,16 @@ def bronze_rows(feed: DataFrame, keep_lineage: bool = False) -> DataFrame:
     return feed.select(*columns)
 
 
+def check_prices(feed: DataFrame) -> None:
+    """Raise ``ValueError`` if a price does not fit the bronze type.
+
+    Jobs call this before they replace a stored table. Only the price column is read.
+    """
+    wide = feed.agg(F.count_if(~fits_price(F.col("unit_price")))).first()[0]
+    if wide:
+        raise ValueError(f"{wide} unit_price values do not fit decimal(10,2); no table was replaced")
+
+
 def ingest_typed(frame: DataFrame) -> DataFrame:
     """Load any frame with the bronze column names into the bronze schema."""
     missing = [c for c in BRONZE_COLUMNS if c not in frame.columns]

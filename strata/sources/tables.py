@@ -59,7 +59,11 @@ class TableStore:
         empty.write.mode("ignore").parquet(self.path(table))
 
     def overwrite(self, frame: DataFrame, table: str) -> None:
-        """Replace every row of ``table`` with ``frame``."""
+        """Replace every row of ``table`` with ``frame``.
+
+        Spark clears the old table before it computes the new rows, so input that
+        can fail a job must be checked first.
+        """
         (
             frame.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")

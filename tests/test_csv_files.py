@@ -121,7 +121,7 @@ def test_line_numbers_hold_across_file_splits(spark, scratch_dir):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
         numbered = csv_files.read_lines(spark, folder)
-        assert numbered.rdd.getNumPartitions() > 5
+        assert csv_files.scan_lines(spark, folder).rdd.getNumPartitions() > 5
         wrong = numbered.where(f"line_no > 1 and line != concat(line_no - 1, ',2026-01-01,P', line_no - 1, ',EMEA,1,1.00')")
         assert wrong.count() == 0
         assert numbered.count() == len(lines)
@@ -200,3 +200,13 @@ def test_feed_lines_parse_like_brute_force(spark, medium_dir, scratch_dir):
         write(folder, name, lines)
     got = {tuple(r) for r in csv_load.ingest_csv_folder(spark, folder).collect()}
     assert got == brute_force_parse(files)
+
+
+def test_long_quoted_fields_and_file_names_with_spaces(spark, scratch_dir):
+    name = 'Box, "large" ' * 2000
+    quoted = name.replace('"', '""')
+    write(scratch_dir, "late+new files/a b.csv", [HEADER, f'1,2026-04-10,"{quoted}",AMER,2,1.50', '2,2026-04-10,5" pipe,AMER,2,1.50', "3,short"])
+    rows = csv_load.ingest_csv_folder(spark, scratch_dir).collect()
+    assert [(r.file_name, r.line_no, r.product) for r in rows] == [("late+new files/a b.csv", 2, name)]
+    report = {r.column_name: r.violations for r in csv_load.csv_format_report(spark, scratch_dir).collect()}
+    assert report["_line"] == 1

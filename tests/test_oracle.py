@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import jobs, oracle
+from strata.plans import jobs, oracle, pipeline
+from strata.schemas import REPORT
 from tests.compare import assert_same
 
+def load_report(spark, data_dir):
+    """Report of a bronze load that the test feed always fails."""
+    with pytest.raises(pipeline.LoadRejected) as rejected:
+        jobs.load_bronze(spark, data_dir)
+    return spark.createDataFrame(rejected.value.report, REPORT)
+
+
 CASES = {
     "silver": (jobs.build_silver, oracle.SILVER_SALES),
     "daily_summary": (jobs.build_daily_summary, oracle.DAILY_SUMMARY),
@@ -24,7 +32,7 @@ CASES = {
     "revenue_share": (jobs.product_revenue_share, oracle.PRODUCT_REVENUE_SHARE),
     "missing_dates": (jobs.missing_sale_dates, oracle.MISSING_SALE_DATES),
     "split_rejects": (jobs.split_rejects, oracle.SPLIT_REJECTS),
-    "load_bronze": (jobs.load_bronze, oracle.LOAD_BRONZE),
+    "load_bronze": (load_report, oracle.LOAD_BRONZE),
     "validate_contract": (jobs.validate_contract, oracle.VALIDATE_CONTRACT),
     "run_metrics": (jobs.run_metrics, oracle.RUN_METRICS),
     "check_volume": (jobs.check_volume, oracle.CHECK_VOLUME),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 from decimal import Decimal
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.contract import Contract
 from strata.functions.rules import REJECT_RULES
 from strata.operators import gold, quality, silver
-from strata.plans import pipeline
+from strata.plans import jobs, pipeline
 from strata.plans.incremental import BatchRefresh
 from strata.schemas import BRONZE, FEED, LOAD_BATCHES
 from strata.sources.feed import bronze_rows
@@ -277,9 +278,7 @@ def test_reconciliations_on_built_rows(spark):
     assert (sums.silver_revenue, sums.leaderboard_revenue, sums.difference, sums.passed) == (
         Decimal("22.50"), Decimal("20.00"), Decimal("2.50"), False
     )
-    from strata.functions.rules import is_rejected, keeps_row
-
-    counts = quality.reconcile_counts(bronze, keeps_row(), is_rejected()).first()
+    counts = quality.reconcile_counts(bronze, *silver.split_rejects(bronze)).first()
     assert (counts.bronze_rows, counts.silver_rows, counts.rejected_rows) == (4, 3, 1)
     assert counts.passed and not counts.no_rejects
     volume = {
@@ -315,3 +314,66 @@ def test_batch_quality_and_duplicate_keys_on_built_rows(spark):
     keys = {r.sale_id: (r.row_count, r.distinct_rows, r.batch_count)
             for r in profiling.duplicate_keys(feed).collect()}
     assert keys == {1: (3, 2, 2)}
+
+
+def test_a_price_that_does_not_fit_stops_the_job_before_a_table_is_replaced(spark, scratch_dir):
+    # A made-up sale at a price beyond decimal(10,2), and its corrected form.
+    row = (1, dt.date(2026, 1, 1), "Desk", "EMEA", 1, Decimal("150000000.000"), 10, dt.datetime(2026, 1, 1))
+    small = (*row[:5], Decimal("15.005"), *row[6:])
+    folders = []
+    for name, value in (("wide", row), ("small", small)):
+        folders.append(f"{scratch_dir}/{name}")
+        spark.createDataFrame([value], FEED).write.parquet(f"{folders[-1]}/sale_records.parquet")
+    with pytest.raises(ValueError, match="do not fit"):
+        jobs.build_silver(spark, folders[0])
+    with pytest.raises(Exception, match="does not fit"):
+        jobs.feed_silver(spark, folders[0]).collect()
+    assert jobs.build_silver(spark, folders[1]).first().unit_price == Decimal("15.01")
+
+
+def test_a_batch_registered_late_is_applied_once(spark, scratch_dir):
+    feed, batches = _feed(spark)
+    known = batches.where("batch_id != 10")
+    early = feed.where("batch_id != 10")
+    BatchRefresh(spark, early, known, scratch_dir).run()
+    late = BatchRefresh(spark, feed, batches, scratch_dir)
+    daily = late.run()
+    full = silver.build_silver(bronze_rows(feed))
+    assert spark_rows(daily) == spark_rows(gold.build_daily_summary(full))
+    assert spark_rows(late.top_products()) == spark_rows(gold.build_top_products(full))
+    assert late.silver_rows().count() == full.count()
+
+
+def test_refresh_from_latest_versions(spark, scratch_dir):
+    t = dt.datetime(2026, 1, 2)
+    day = dt.date(2026, 1, 1)
+    # Made-up feed: a corrected sale, a correction that lost its region, a price too large.
+    rows = [
+        (1, day, "Desk", "EMEA", 1, Decimal("10.000"), 1, t),
+        (1, day, "Desk", "EMEA", 3, Decimal("10.000"), 2, t),
+        (2, day, "Lamp", "APAC", 1, Decimal("5.000"), 1, t),
+        (2, day, "Lamp", None, 1, Decimal("5.000"), 2, t + dt.timedelta(days=1)),
+        (3, day, "Lamp", "APAC", 1, Decimal("150000000.000"), 1, t),
+        (4, day, "Lamp", "APAC", 0, Decimal("5.000"), 1, t),
+    ]
+    store = TableStore(spark, scratch_dir)
+    for _ in range(2):
+        written = pipeline.refresh_from_latest_versions(spark.createDataFrame(rows, FEED), store)
+        assert {r.table_name: (r.row_count, r.revenue) for r in written.collect()} == {
+            "bronze_sales": (2, None), "silver_sales": (1, Decimal(30)), "gold_daily_summary": (1, Decimal(30)),
+            "gold_top_products": (1, Decimal(30)), "quarantine": (2, None),
+        }
+    assert store.scan("write_times", pipeline.WRITE_TIMES).count() == 5
+
+
+def test_batch_checksums_equal_zlib(spark, small_dir):
+    got = {r.batch_id: r for r in jobs.reconcile_batch_checksums(spark, small_dir).collect()}
+    want = {}
+    for r in spark.read.parquet(f"{small_dir}/sale_records.parquet").collect():
+        text = "|".join("\\N" if v is None else str(v) for v in r[:6])
+        want[r.batch_id] = want.get(r.batch_id, 0) + zlib.crc32(text.encode())
+    declared = {r.batch_id: r.checksum for r in spark.read.parquet(f"{small_dir}/batch_checksums.parquet").collect()}
+    assert set(got) == set(want) | set(declared)
+    for batch, r in got.items():
+        assert r.actual_checksum == want.get(batch, 0) and r.declared_checksum == declared.get(batch)
+        assert r.matches == (declared.get(batch) == want.get(batch, 0))

@@ -46,6 +46,9 @@ def test_quality_report_shuffles_once_by_key(spark, small_dir):
 
     plan = plan_text(pipeline.bronze_load_report(jobs.feed_bronze(spark, small_dir)))
     assert plan.count("Exchange hashpartitioning(sale_id") == 1
+    # Beside the key and its count, nothing is shuffled by key.
+    keyed = plan[plan.index("Exchange hashpartitioning(sale_id") :].splitlines()[1]
+    assert "keys=[sale_id" in keyed and keyed.count("partial_") == 1
 
 
 def _partial_before_exchange(plan: str) -> bool:
