@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.quality import keys_seen_twice
 from strata.plans.pipeline import LoadRejected
 from strata.schemas import BRONZE_COLUMNS, REPORT
 from strata.sources import csv_files
@@ -42,19 +43,13 @@ def csv_format_report(spark: SparkSession, folder: str) -> DataFrame:
 def files_load_report(analysed: DataFrame) -> DataFrame:
     """Load report for CSV files: unparsable lines, empty fields, repeated sale ids.
 
-    One keyed aggregation by ``sale_id`` computes all of it: line-level counts
-    are summed per id, and parsed lines count toward the key check.
+    Line-level counts need no shuffle by id; the key check groups the ids of parsed
+    lines alone.
     """
     counts = [F.count_if(F.col("malformed")).alias("parse")]
     counts += [F.count_if(F.coalesce(F.col(f"empty_{n}"), F.lit(False))).alias(n) for n in BRONZE_COLUMNS]
-    per_id = analysed.groupBy(F.when(F.col("parsed"), F.col("sale_id")).alias("key")).agg(
-        F.count_if("parsed").alias("parsed_lines"), *counts
-    )
-    totals = per_id.agg(
-        F.sum("parse").alias("parse"),
-        *[F.sum(n).alias(n) for n in BRONZE_COLUMNS],
-        F.count_if(F.col("key").isNotNull() & (F.col("parsed_lines") > 1)).alias("primary_key"),
-    )
+    twice = keys_seen_twice(analysed.where("parsed"), ["sale_id"]).select(F.count(F.lit(1))).scalar()
+    totals = analysed.agg(*counts).select("*", twice.alias("primary_key"))
     entries = [("parse", "_line", "parse")]
     entries += [("not_null", n, n) for n in BRONZE_COLUMNS]
     entries += [("primary_key", "sale_id", "primary_key")]

@@ -1,8 +1,8 @@
 """Apply feed load batches one at a time, keeping silver and gold current.
 
 Batches are applied in load order (``started_at``, then ``batch_id``); batch ids
-that the manifest does not list come last. Before the first batch the feed is
-written once partitioned by ``batch_id``, so each step reads only its own
+that the manifest does not list come last. Batches are first copied from the feed into
+a table partitioned by ``batch_id``, so each step reads only its own
 batch's files instead of filtering the whole feed. After each batch:
 
 * silver holds the batch's silver rows in its own ``batch_id`` partition,
@@ -13,8 +13,9 @@ batch's files instead of filtering the whole feed. After each batch:
 * both gold tables are rebuilt from the running totals, which hold one row per
   day or per product, so a step costs the batch plus the (small) totals, not
   the whole history;
-* one row is appended to the progress log. A restart resumes after the last
-  logged step; a batch that was half applied before a stop is simply redone.
+* one row is appended to the progress log. A restart applies the batches that
+  the log does not name, so a batch registered late is applied once, whatever its
+  start time; one that was half applied before a stop is simply redone.
 """
 
 from __future__ import annotations
@@ -90,15 +91,29 @@ class BatchRefresh:
             return self.spark.createDataFrame([], schema)
         return self.store.scan(f"{kind}_totals_{self._slot_of(step)}", schema)
 
-    def feed_by_batch(self) -> DataFrame:
-        """The feed, partitioned by batch, written before the first step.
+    def applied(self) -> set[int]:
+        """Ids of the batches in the progress log."""
+        return {r.batch_id for r in self.store.scan_or_empty("progress", PROGRESS).select("batch_id").collect()}
 
-        A restart after the first step reuses it; a stop while writing it leaves
-        no logged step, so the next run writes it again.
+    def feed_by_batch(self, pending: list[int]) -> DataFrame:
+        """The feed's ``pending`` batches, partitioned by batch.
+
+        Batches already copied are left alone; a copy that was cut short is not in the
+        log of copies and is made again.
         """
+        copied = T.StructType([T.StructField("batch_id", T.LongType())])
+        done = {r.batch_id for r in self.store.scan_or_empty("copied_batches", copied).collect()}
+        missing = self.spark.createDataFrame([(b,) for b in pending if b not in done], copied)
         path = self.store.path("feed_by_batch")
-        if self.steps_done() == 0 or not self.store.exists("feed_by_batch", FEED):
-            self.feed.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+        if set(pending) - done:
+            (
+                self.feed.join(missing, "batch_id", "left_semi")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(path)
+            )
+            missing.write.mode("append").parquet(self.store.path("copied_batches"))
         return self.spark.read.schema(FEED).parquet(path)
 
     # one step -------------------------------------------------------------------
@@ -156,12 +171,12 @@ class BatchRefresh:
         Returns the stored gold daily summary.
         """
         order = load_order(self.feed, self.batches)
-        done = self.steps_done()
-        pending = order[done:]
-        if max_batches is not None:
-            pending = pending[:max_batches]
+        done, applied = self.steps_done(), self.applied()
+        pending = [batch for batch in order if batch not in applied]
         if pending:
-            by_batch = self.feed_by_batch()
+            by_batch = self.feed_by_batch(pending)
+            if max_batches is not None:
+                pending = pending[:max_batches]
             for offset, batch_id in enumerate(pending, start=done + 1):
                 self.apply(offset, batch_id, by_batch)
         return self.store.scan_or_empty("gold_daily_summary", GOLD_DAILY)

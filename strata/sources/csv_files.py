@@ -25,13 +25,13 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.money import to_cents
+from strata.functions.money import cents_or_null
 from strata.schemas import BRONZE_COLUMNS
+from strata.session import checkpointed
 
-# A comma that is outside double quotes (an even number of quotes follows it).
-_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# A whole field: either quoted with doubled inner quotes, or free of quotes.
-_WELL_FORMED_FIELD = '^(?:"(?:[^"]|"")*"|[^"]*)$'
+# A field with the comma before it: quoted with doubled inner quotes, or free of quotes.
+# Possessive repeats, so long fields need neither a deep stack nor a second look.
+_FIELD = ',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 PLAIN_INTEGER = r"^-?[0-9]+$"
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -44,9 +44,10 @@ PARSED_COLUMNS = ("file_name", "line_no", *BRONZE_COLUMNS)
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw text rows of every file under ``folder`` with file, split and position.
 
-    Lines are split on ``\\n`` only, so a trailing ``\\r`` stays in the text.
+    Lines are split on ``\\n`` only, so a trailing ``\\r`` stays in the text. The
+    result is saved: positions then stay the same for every later pass.
     """
-    return (
+    return checkpointed(
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .text(folder)
@@ -71,16 +72,15 @@ def number_lines(raw: DataFrame, folder: str) -> DataFrame:
     """Turn ``(path, block, line, position)`` scan rows into numbered lines.
 
     Each row also carries ``header``, the field names of its file's first line.
-    Both come from one small aggregate per file split (line count, first
-    position, first line), where the header is also parsed, so numbering and
-    header matching cost two passes over the text and one join with a table of
-    one row per split.
+    Numbers come from one small aggregate per file split (line count, first
+    position); the header is the line at its file's first position. No text is
+    sorted or grouped for either.
     """
     blocks = raw.groupBy("path", "block").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.min("position").alias("first"),
-        F.min_by("line", "position").alias("first_line"),
+        F.count(F.lit(1)).alias("lines"), F.min("position").alias("first")
     )
+    firsts = blocks.where(F.col("block") == 0).select("path", F.col("first").alias("position"))
+    headers = raw.join(firsts, ["path", "position"]).select("path", header_fields(F.col("line")).alias("header"))
     same_file = Window.partitionBy("path")
     earlier = same_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
@@ -88,9 +88,8 @@ def number_lines(raw: DataFrame, folder: str) -> DataFrame:
         "block",
         "first",
         F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("offset"),
-        F.max(F.when(F.col("block") == 0, F.col("first_line"))).over(same_file).alias("header_line"),
-    ).withColumn("header", header_fields(F.col("header_line")))
-    numbered = raw.join(offsets.drop("header_line"), ["path", "block"])
+    ).join(headers, "path", "left")
+    numbered = raw.join(offsets, ["path", "block"])
     line_no = F.col("offset") + F.col("position") - F.col("first") + 1
     return numbered.select(
         relative_name(F.col("path"), folder).alias("file_name"),
@@ -103,7 +102,9 @@ def number_lines(raw: DataFrame, folder: str) -> DataFrame:
 def relative_name(path: Column, folder: str) -> Column:
     """A scanned file's path relative to the folder that was read."""
     root = urlparse(folder).path.rstrip("/") + "/"
-    return F.element_at(F.split(path, re.escape(root), 2), -1)
+    # Paths come percent-encoded; a plus sign in them is a plus sign.
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.element_at(F.split(plain, re.escape(root), 2), -1)
 
 
 def clean_text(line: Column, line_no: Column) -> Column:
@@ -118,8 +119,11 @@ def header_fields(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Split a CSV line on commas outside quotes (raw fields, quotes kept)."""
-    return F.split(text, _FIELD_SEPARATOR, -1)
+    """Split a CSV line on commas outside quotes (raw fields, quotes kept).
+
+    Joined by commas the fields give the line again, unless its quoting is broken.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
@@ -163,7 +167,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     split = computed_once(
         split,
         {
-            "well_formed": F.forall("raw_fields", lambda f: f.rlike(_WELL_FORMED_FIELD)),
+            "well_formed": F.array_join("raw_fields", ",") == F.col("text"),
             "fields": F.transform("raw_fields", unquote),
         },
         ["file_name", "line_no", "line", "header"],
@@ -216,7 +220,7 @@ def _typed_value(name: str, raw: Column) -> Column:
     if name == "sale_date":
         return F.when(raw.rlike(ISO_DATE), F.try_to_date(raw, "yyyy-MM-dd"))
     if name == "unit_price":
-        return F.when(raw.rlike(PRICE_DECIMAL), to_cents(raw.try_cast("decimal(12,3)")))
+        return F.when(raw.rlike(PRICE_DECIMAL), cents_or_null(raw.try_cast("decimal(12,3)")))
     return F.when(raw != "", raw)
 
 
@@ -270,7 +274,7 @@ def format_report(analysed: DataFrame) -> DataFrame:
         F.count_if(shaped & (F.col(f"raw_{n}") != "") & ~fits[n](F.col(f"raw_{n}"))).alias(n)
         for n in BRONZE_COLUMNS
     ]
-    counts.append(F.count_if(~shaped).alias("_line"))
+    counts.append(F.count_if(~F.col("count_ok")).alias("_line"))
     totals = analysed.agg(*counts)
     entries = [
         F.struct(F.lit(n).alias("column_name"), F.col(n).alias("violations"))
