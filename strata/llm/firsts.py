@@ -50,6 +50,17 @@ def in_shards(documents: DataFrame, id_column: str, text_column: str, shard_byte
     return rows.withColumn("shard", shard), shards
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted hashes as steps, lowest bytes first of all steps, then the next: the high ones are zeros."""
+    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
 def _buckets(keys: np.ndarray, n: int) -> np.ndarray:
     """Where each bucket's share of the sorted keys begins, plus the end."""
     owner = ((keys >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
@@ -59,7 +70,7 @@ def _buckets(keys: np.ndarray, n: int) -> np.ndarray:
 def _answer(table: pa.Table) -> pa.Table:
     """Compare the hashes that all shards sent to one bucket."""
     table = table.sort_by("shard")
-    held = [np.frombuffer(x.as_py(), "<u8") for x in table["keys"]]
+    held = [_unpacked(x.as_py()) for x in table["keys"]]
     marks = [np.frombuffer(x.as_py(), "<u8") for x in table["marks"]]
     sizes = [len(h) for h in held]
     keys = np.concatenate(held)
@@ -119,7 +130,7 @@ def solve(
                 for bucket in np.flatnonzero(np.diff(cuts)).tolist():
                     a, b = cuts[bucket], cuts[bucket + 1]
                     own = b"" if marks is None else marks[a:b].astype("<u8").tobytes()
-                    rows.append((bucket, shard, level, keys[a:b].astype("<u8").tobytes(), own))
+                    rows.append((bucket, shard, level, _packed(keys[a:b]), own))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
             return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["bucket", "shard", "level", "keys", "marks"])
