@@ -33,8 +33,8 @@ def landing(scratch_dir):
     # Made-up deliveries with deliberately broken lines.
     write(folder, "store/2026/one.csv", [
         "\ufeff" + HEADER + "\r",
-        "1,2026-04-10,Laptop,AMER,2,1200.50\r",
-        '2,2026-04-10,"Mouse, ""Pro""",EMEA,15,25.005\r',
+        "1,2026-03-30,Kettle,APAC,7,20.25\r",
+        '2,2026-03-30,"Rug, ""round""",EMEA,3,98.995\r',
         "3,2026-02-30,Desk,APAC,1,10.00\r",
         "4,2026-4-1,Desk,APAC,1,10.00\r",
         "5,2026-04-11,Desk,APAC,3.0,10.00\r",
@@ -69,8 +69,8 @@ def test_parsed_rows_match_by_header_name(spark, landing):
     rows = csv_load.ingest_csv_folder(spark, landing)
     got = {(r.file_name, r.line_no): tuple(r)[2:] for r in rows.collect()}
     assert got == {
-        ("store/2026/one.csv", 2): (1, dt.date(2026, 4, 10), "Laptop", "AMER", 2, Decimal("1200.50")),
-        ("store/2026/one.csv", 3): (2, dt.date(2026, 4, 10), 'Mouse, "Pro"', "EMEA", 15, Decimal("25.01")),
+        ("store/2026/one.csv", 2): (1, dt.date(2026, 3, 30), "Kettle", "APAC", 7, Decimal("20.25")),
+        ("store/2026/one.csv", 3): (2, dt.date(2026, 3, 30), 'Rug, "round"', "EMEA", 3, Decimal("99.00")),
         ("store/2026/one.csv", 13): (11, dt.date(2026, 4, 12), "Lamp", "EMEA", -2, Decimal("-3.50")),
         ("store/2026/one.csv", 14): (11, dt.date(2026, 4, 12), "Lamp", "EMEA", -2, Decimal("-3.50")),
         ("web/two.csv", 2): (20, dt.date(2026, 5, 1), "Chair", "LATAM", 4, Decimal("9.99")),
@@ -108,7 +108,7 @@ def test_load_from_files_is_all_or_nothing(spark, landing, scratch_dir):
     assert not store.exists("bronze_sales")
 
     clean = os.path.join(scratch_dir, "clean")
-    write(clean, "ok.csv", [HEADER, "1,2026-04-10,Laptop,AMER,2,1200.50"])
+    write(clean, "ok.csv", [HEADER, "1,2026-03-30,Kettle,APAC,7,20.25"])
     csv_load.load_bronze_from_files(spark, clean, store)
     assert store.scan("bronze_sales").count() == 1
 

@@ -23,13 +23,12 @@ def D(text: str) -> Decimal:
 
 @pytest.fixture()
 def example(spark):
-    """Five well-formed sales, as in a small example CSV."""
+    """Four well-formed sales on three days, with gaps between them."""
     rows = [
-        (1, d("2026-04-10"), "Laptop", "AMER", 2, D("1200.50")),
-        (2, d("2026-04-10"), "Mouse", "EMEA", 15, D("25.00")),
-        (3, d("2026-04-11"), "Keyboard", "APAC", 5, D("75.25")),
-        (4, d("2026-04-12"), "Monitor", "AMER", 3, D("350.00")),
-        (5, d("2026-04-13"), "Laptop", "EMEA", 1, D("1200.50")),
+        (1, d("2025-09-03"), "Kettle", "APAC", 4, D("20.25")),
+        (2, d("2025-09-03"), "Rug", "EMEA", 1, D("99.00")),
+        (3, d("2025-09-05"), "Kettle", "AMER", 2, D("20.25")),
+        (4, d("2025-09-09"), "Vase", "APAC", 3, D("15.50")),
     ]
     return spark.createDataFrame(rows, BRONZE)
 
@@ -57,20 +56,18 @@ def test_example_daily_summary(example):
     summary = gold.build_daily_summary(silver.build_silver(example))
     got = [tuple(r) for r in summary.orderBy("sale_date").collect()]
     assert got == [
-        (d("2026-04-10"), D("2776.00"), D("2776.00")),
-        (d("2026-04-11"), D("376.25"), D("1576.13")),
-        (d("2026-04-12"), D("1050.00"), D("1400.75")),
-        (d("2026-04-13"), D("1200.50"), D("1350.69")),
+        (d("2025-09-03"), D("180.00"), D("180.00")),
+        (d("2025-09-05"), D("40.50"), D("110.25")),
+        (d("2025-09-09"), D("46.50"), D("89.00")),
     ]
 
 
 def test_example_leaderboard(example):
     board = reports.leaderboard(gold.build_top_products(silver.build_silver(example)))
     assert [tuple(r) for r in board.collect()] == [
-        ("Laptop", D("3601.50"), 3, 1),
-        ("Monitor", D("1050.00"), 3, 2),
-        ("Keyboard", D("376.25"), 5, 3),
-        ("Mouse", D("375.00"), 15, 4),
+        ("Kettle", D("121.50"), 6, 1),
+        ("Rug", D("99.00"), 1, 2),
+        ("Vase", D("46.50"), 3, 3),
     ]
 
 
