@@ -26,13 +26,23 @@ DAY_MICROS = 86_400_000_000
 MINUTE_MICROS = 60_000_000
 
 
+def row_fingerprint(columns) -> Column:
+    """A 64-bit hash of a whole row, telling nulls apart from each other's places.
+
+    Only rows with the same key are compared by it, so wide rows need not be shuffled.
+    """
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def duplicate_keys(feed: DataFrame, key: str = "sale_id") -> DataFrame:
     """Every key found in two or more rows, with its row, version and batch counts.
 
     Distinct versions compare all columns, nulls equal to nulls. Two aggregations:
-    the first collapses identical copies (map-side), the second counts per key.
+    the first collapses identical copies (map-side), the second counts per key. Rows
+    are shuffled as key, batch and fingerprint.
     """
-    versions = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = feed.select(key, "batch_id", row_fingerprint(feed.columns).alias("row"))
+    versions = rows.groupBy(key, "batch_id", "row").agg(F.count(F.lit(1)).alias("copies"))
     per_key = versions.groupBy(key).agg(
         F.sum("copies").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -245,14 +255,15 @@ def feed_freshness(batches: DataFrame, as_of: Column, limit_minutes: int = 60) -
 def snapshot_drift(old_silver: DataFrame, new_silver: DataFrame, key: str = "sale_id") -> DataFrame:
     """Keys whose sets of distinct silver rows differ between two silver versions.
 
-    Rows of both sides are tagged (1 old, 2 new) and grouped on all silver
-    columns, then per key; no join, and no pairing of rows within a key.
+    Rows of both sides are tagged (1 old, 2 new) and grouped by key and row
+    fingerprint, then per key; no join, and no pairing of rows within a key.
     """
     columns = [f.name for f in SILVER.fields]
     tagged = old_silver.select(*columns, F.lit(1).alias("side")).unionByName(
         new_silver.select(*columns, F.lit(2).alias("side"))
     )
-    rows = tagged.groupBy(*columns).agg(F.bit_or("side").alias("sides"))
+    narrow = tagged.select(key, row_fingerprint(columns).alias("row"), "side")
+    rows = narrow.groupBy(key, "row").agg(F.bit_or("side").alias("sides"))
     per_key = rows.groupBy(key).agg(
         F.bit_or("sides").alias("sides"),
         F.count_if(F.col("sides") != 3).alias("unmatched"),
@@ -309,6 +320,21 @@ def product_catalogue(feed: DataFrame) -> DataFrame:
     return named.select("product", "normal_name", canonical.alias("canonical_name"), "rows")
 
 
+def price_outliers(silver_rows: DataFrame, factor: int = 10) -> DataFrame:
+    """Sales priced over ``factor`` times, or under a ``factor``-th of, their product's median price.
+
+    Spellings with one normal form are one product; names whose normal form is empty are
+    left out. The median is exact: prices are first counted per product and price,
+    so a product with very many sales is reduced before it is shuffled.
+    """
+    names = _named_products(silver_rows).where(F.col("normal_name") != "").select("product", "normal_name")
+    prices = silver_rows.groupBy("product", "unit_price").agg(F.count(F.lit(1)).alias("n")).join(names, "product")
+    median = F.percentile("unit_price", 0.5, F.col("n")).cast("decimal(13,3)")
+    usual = names.join(prices.groupBy("normal_name").agg(median.alias("usual_price")), "normal_name")
+    far = (F.col("unit_price") > F.col("usual_price") * factor) | (F.col("unit_price") * factor < F.col("usual_price"))
+    return silver_rows.join(usual, "product").where(far).select("sale_id", "product", "unit_price", "usual_price", "revenue")
+
+
 def canonical_leaderboard(silver_rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The leaderboard with name variants merged under their canonical spelling.
 

@@ -18,6 +18,7 @@ from strata.operators.gold import (
     rolling_mean,
 )
 from strata.schemas import REGIONS
+from strata.session import checkpointed
 
 
 def sort_for_write(frame: DataFrame, *by) -> DataFrame:
@@ -200,3 +201,41 @@ def region_revenue_share(silver: DataFrame) -> DataFrame:
     )
     month = Window.partitionBy("month")
     return totals.withColumn("share", share(F.col("revenue"), F.sum("revenue").over(month)))
+
+
+def revenue_bridge(silver_rows: DataFrame) -> DataFrame:
+    """Each month's change in revenue, split into products gained and lost, units and prices.
+
+    A month is compared with the latest earlier one that has sales. Sales are first
+    summed per month and product. Each sum then counts for its own month and, as the
+    prior figure, for the next, so both meet in one aggregate instead of a join.
+    """
+    totals = checkpointed(
+        silver_rows.where(F.col("sale_date").isNotNull())
+        .groupBy(F.trunc("sale_date", "month").alias("month"), "product")
+        .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("quantity").alias("units"))
+    )
+    months = totals.select("month").distinct()
+    order = Window.orderBy("month")
+    months = months.select("month", F.lead("month").over(order).alias("next"), F.lag("month").over(order).alias("prior"))
+    own = totals.select("month", "product", "revenue", "units", F.lit(None).alias("revenue0"), F.lit(None).alias("units0"))
+    prior = totals.join(months.where("next is not null"), "month").select(
+        F.col("next").alias("month"), "product", F.lit(None).alias("revenue"), F.lit(None).alias("units"),
+        F.col("revenue").alias("revenue0"), F.col("units").alias("units0"),
+    )
+    pairs = own.unionByName(prior).groupBy("month", "product").agg(*[F.max(c).alias(c) for c in ("revenue", "units", "revenue0", "units0")])
+    price, price0 = (F.col(f"revenue{x}").cast("double") / F.col(f"units{x}") for x in ("", "0"))
+    zero = F.lit(0).cast("decimal(38,2)")
+
+    def money(amount):
+        return F.coalesce(F.sum(amount).cast("decimal(38,2)"), zero)
+
+    bridge = pairs.groupBy("month").agg(
+        money(F.col("revenue")).alias("revenue"),
+        money(F.col("revenue0")).alias("prior_revenue"),
+        money(F.when(F.col("units0").isNull(), F.col("revenue"))).alias("gained"),
+        money(F.when(F.col("units").isNull(), -F.col("revenue0"))).alias("lost"),
+        F.coalesce(F.sum((F.col("units") - F.col("units0")) * price0), F.lit(0.0)).alias("volume_effect"),
+        F.coalesce(F.sum((price - price0) * F.col("units")), F.lit(0.0)).alias("price_effect"),
+    )
+    return bridge.join(months.where("prior is not null").select("month"), "month", "left_semi")

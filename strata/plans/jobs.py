@@ -13,11 +13,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import gold, profiling, quality, reports, silver, sketches, timeseries
+from strata.operators import gold, profiling, quality, reports, silver, sketches, timeseries, versions
 from strata.plans import pipeline
 from strata.plans.incremental import BatchRefresh
 from strata.schemas import BRONZE_COLUMNS
-from strata.session import job_root
+from strata.session import checkpointed, job_root
 from strata.sources.export import export_json, read_json_records
 from strata.sources.feed import bronze_rows, check_prices, read_feed, read_table
 from strata.sources.tables import TableStore
@@ -421,3 +421,36 @@ def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         silver.derive_revenue(rows),
         profiling.batch_sequence(feed, read_table(spark, data_dir, "load_batches")),
     )
+
+
+# -- sales sent more than once --------------------------------------------------
+
+
+def sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each sale with the time it was valid and what changed."""
+    return versions.sale_history(read_feed(spark, data_dir))
+
+
+def merge_feed_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the earlier silver snapshot up to date with the feed, keeping sales only it has."""
+    store = _store(spark, "merge_feed_into_silver", data_dir)
+    current = versions.current_silver(read_feed(spark, data_dir))
+    store.publish(versions.merge_silver(read_table(spark, data_dir, "silver_snapshot"), current), "silver_sales")
+    return store.published("silver_sales")
+
+
+def price_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+    """Sales priced more than ``factor`` times above or below their product's median price."""
+    return profiling.price_outliers(checkpointed(versions.current_silver(read_feed(spark, data_dir))), factor)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue by products gained and lost, units sold and prices."""
+    return reports.revenue_bridge(versions.current_silver(read_feed(spark, data_dir)))
+
+
+def stored_table_status(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Refresh the stored tables, then report their rows, newest sale date and freshness."""
+    store = _store(spark, "refresh_from_latest_versions", data_dir)
+    pipeline.refresh_from_latest_versions(read_feed(spark, data_dir), store)
+    return pipeline.stored_table_status(store, as_of)

@@ -548,3 +548,48 @@ SELECT sale_date, batch_id AS first_batch_id,
        CAST(final - revenue AS DECIMAL(18,2)) AS correction,
        batches - 1 AS later_batches
 FROM ranked WHERE n = 1"""
+
+# Silver rows of the newest version of each sale; incomplete newest versions are left out.
+CURRENT_SILVER_ROWS = """
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at DESC, batch_id DESC) AS n
+  FROM sale_records
+),
+silver AS (
+  SELECT sale_id, sale_date, product, region, quantity,
+         CAST(ROUND(unit_price, 2) AS DECIMAL(10,2)) AS unit_price,
+         CAST(quantity * CAST(ROUND(unit_price, 2) AS DECIMAL(10,2)) AS DECIMAL(18,2)) AS revenue
+  FROM numbered
+  WHERE n = 1 AND sale_date IS NOT NULL AND product IS NOT NULL AND region IS NOT NULL
+    AND quantity > 0 AND ROUND(unit_price, 2) > 0
+)"""
+
+# The snapshot's sales, replaced by their current silver row where there is one.
+MERGED_SILVER = "WITH " + CURRENT_SILVER_ROWS + """
+SELECT * FROM silver
+UNION ALL
+SELECT DISTINCT sale_id, sale_date, product, region, quantity, unit_price,
+       CAST(quantity * unit_price AS DECIMAL(18,2)) AS revenue
+FROM silver_snapshot WHERE sale_id NOT IN (SELECT sale_id FROM silver)"""
+
+# Versions of each sale; a delivery that repeats the values before it starts none.
+SALE_HISTORY = """
+WITH copies AS (SELECT DISTINCT * FROM sale_records),
+steps AS (
+  SELECT *, row_number() OVER w AS step, lag(sale_date) OVER w AS d, lag(product) OVER w AS p,
+         lag(region) OVER w AS r, lag(quantity) OVER w AS q, lag(unit_price) OVER w AS u
+  FROM copies WINDOW w AS (PARTITION BY sale_id ORDER BY loaded_at, batch_id)
+),
+compared AS (
+  SELECT *, CASE WHEN step = 1 THEN [] ELSE [x FOR x IN [
+      CASE WHEN sale_date IS DISTINCT FROM d THEN 'sale_date' END,
+      CASE WHEN product IS DISTINCT FROM p THEN 'product' END,
+      CASE WHEN region IS DISTINCT FROM r THEN 'region' END,
+      CASE WHEN quantity IS DISTINCT FROM q THEN 'quantity' END,
+      CASE WHEN unit_price IS DISTINCT FROM u THEN 'unit_price' END] IF x IS NOT NULL] END AS changed
+  FROM steps
+)
+SELECT sale_id, row_number() OVER w AS version, sale_date, product, region, quantity, unit_price,
+       batch_id, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to, changed
+FROM compared WHERE step = 1 OR len(changed) > 0
+WINDOW w AS (PARTITION BY sale_id ORDER BY loaded_at, batch_id)"""

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.contract import Contract
-from strata.functions.money import fits_price
 from strata.operators import gold, silver
 from strata.operators.quality import check_not_null, layer_report, table_report
+from strata.operators.versions import is_complete
 from strata.schemas import BRONZE_COLUMNS, REPORT
 from strata.session import checkpointed
 from strata.sources.feed import bronze_rows
@@ -169,10 +169,7 @@ def refresh_from_latest_versions(feed: DataFrame, store: TableStore) -> DataFram
     ``write_times`` records when each was written.
     """
     spark = feed.sparkSession
-    complete = F.coalesce(fits_price(F.col("unit_price")), F.lit(False))
-    for column in BRONZE_COLUMNS:
-        complete = complete & F.col(column).isNotNull()
-    newest = checkpointed(silver.latest_versions(feed).withColumn("complete", complete))
+    newest = checkpointed(silver.latest_versions(feed).withColumn("complete", is_complete()))
     bronze = bronze_rows(newest.where("complete"))
     validate_or_raise(bronze_load_report(bronze), "bronze_sales")
     quarantine = newest.where(~F.col("complete")).drop("complete")
@@ -186,6 +183,45 @@ def refresh_from_latest_versions(feed: DataFrame, store: TableStore) -> DataFram
     return spark.createDataFrame([(name, n, revenue.get(name)) for name, n in rows.items()], REFRESHED)
 
 
+TABLE_STATUS = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("latest_sale_date", T.DateType()),
+        T.StructField("written_at", T.TimestampType()),
+        T.StructField("limit_minutes", T.IntegerType()),
+        T.StructField("passed", T.BooleanType()),
+    ]
+)
+
+
+def stored_table_status(store: TableStore, as_of: datetime | None = None, contract: Contract | None = None) -> DataFrame:
+    """Rows, newest sale date and freshness of each stored layer at ``as_of`` (default: now).
+
+    Only stored tables are read. A table passes while its last write, as recorded in
+    ``write_times``, is no older than the contract allows; a missing one does not pass.
+    """
+    contract = contract or Contract.load()
+    clock = (as_of or datetime.now(timezone.utc)).timestamp()
+    written = {}
+    if store.exists("write_times", WRITE_TIMES):
+        times = store.scan("write_times", WRITE_TIMES).select("table_name", "written_at", F.unix_micros("written_at").alias("micros"))
+        written = {r.table_name: r for r in times.collect()}
+    rows = []
+    for name in LAYER_ORDER:
+        limit = contract.layer(name).freshness_minutes
+        if not store.exists(name):
+            rows.append((name, 0, None, None, limit, False))
+            continue
+        table = store.scan(name)
+        latest = F.max("sale_date") if "sale_date" in table.columns else F.lit(None).cast("date")
+        count, day = table.agg(F.count(F.lit(1)), latest).first()
+        entry = written.get(name)
+        fresh = entry is not None and clock - entry.micros / 1e6 <= 60 * limit
+        rows.append((name, count, day, entry and entry.written_at, limit, fresh))
+    return store.spark.createDataFrame(rows, TABLE_STATUS)
+
+
 def written_tables(spark: SparkSession) -> DataFrame:
     """The (empty) list of tables a refresh wrote when it stopped before any write."""
     return spark.createDataFrame([], WRITTEN)

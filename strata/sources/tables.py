@@ -6,12 +6,19 @@ rows. Reads always pass the schema, so an empty table reads back typed.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.schemas import TABLES
 
+#: Log of a published table: the folder of each version.
+PUBLISHED = T.StructType([T.StructField("folder", T.StringType()), T.StructField("written_at", T.TimestampType())])
+
 
 class TableStore:
     """The four layer tables (and any helper tables) kept under ``root``."""
@@ -70,6 +77,22 @@ class TableStore:
             .parquet(self.path(table))
         )
 
+    def publish(self, frame: DataFrame, table: str) -> None:
+        """Replace ``table`` in one step: readers see the old rows until all new ones are stored.
+
+        Each call writes a new folder and then appends its name to a log; a stop in between
+        leaves the log, and so the table, as it was. Earlier folders are kept.
+        """
+        folder = f"{table}_{uuid.uuid4().hex}"
+        frame.write.parquet(self.path(folder))
+        entry = self.spark.createDataFrame([(folder, datetime.now(timezone.utc))], PUBLISHED)
+        entry.coalesce(1).write.mode("append").parquet(self.path(f"{table}_published"))
+
+    def published(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """The rows of ``table`` as last published."""
+        log = self.scan(f"{table}_published", PUBLISHED)
+        return self.scan(log.select(F.max_by("folder", "written_at")).first()[0], self.schema(table, schema))
+
 
 def _is_missing_path(error: AnalysisException) -> bool:
     condition = error.getCondition() if hasattr(error, "getCondition") else None

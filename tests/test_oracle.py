@@ -51,6 +51,8 @@ CASES = {
     "snapshot_drift": (jobs.snapshot_drift, oracle.SNAPSHOT_DRIFT),
     "latest_sale_versions": (jobs.latest_sale_versions, oracle.LATEST_SALE_VERSIONS),
     "region_revenue_share": (jobs.region_revenue_share, oracle.REGION_REVENUE_SHARE),
+    "sale_history": (jobs.sale_history, oracle.SALE_HISTORY),
+    "merged_silver": (jobs.merge_feed_into_silver, oracle.MERGED_SILVER),
     "late_corrections": (jobs.late_corrections, oracle.LATE_CORRECTIONS),
 }
 
