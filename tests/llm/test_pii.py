@@ -5,9 +5,11 @@ All names, numbers and addresses below are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
+from strata.llm import queries
 from strata.llm.pii import find_personal_data, listed, redact
 
 PLAIN = {
@@ -71,3 +73,18 @@ def test_redaction_keeps_rows_and_columns(spark):
     assert got.columns == frame.columns
     assert sorted(r.text for r in got.collect()) == ["mail [email] or [phone]", "mail [email] or [phone]", "other", "é [email]!"]
     assert redact(frame.limit(0)).count() == 0
+
+
+def test_job_counts_each_kind(spark, scratch_dir):
+    # Made-up contact data.
+    text = "Mail a.b@example.org or c@example.org, host 10.0.0.1, call +49 30 1234567."
+    rows = [(1, text), (2, None), (3, "nothing here")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id: r for r in queries.personal_data(spark, scratch_dir).collect()}
+    assert tuple(got[1])[1:5] == (2, 1, 0, 1)
+    listed = ",".join(
+        f"{kind}:{text.index(value)}:{text.index(value) + len(value)}"
+        for kind, value in [("email", "a.b@example.org"), ("email", "c@example.org"), ("ip", "10.0.0.1"), ("phone", "+49 30 1234567")]
+    )
+    assert got[1].spans == listed and got[1].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+    assert all(tuple(got[i])[1:5] == (0, 0, 0, 0) and got[i].spans == "" for i in (2, 3))
