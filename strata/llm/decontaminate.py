@@ -2,8 +2,8 @@
 
 Seed and extend: word n-grams of the test items are looked up in every document; where
 one occurs, the words around it are aligned with the whole item (Smith-Waterman), and
-the share of the item's words found in order decides. N-grams that are far more frequent
-in the corpus than the rest of their item are everyday phrases and seed nothing.
+the share of the item's words found in order decides. Everyday phrases seed as well; most
+of these places lack too many of the item's words in any order and are not aligned.
 
 The test items are the query side. They are read in blocks of bounded size, and every
 block meets all documents where these lie: the documents are never shuffled, so one
@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.arrays import LOWER, find_words, slices, utf8, window_hashes, word_hashes
+from strata.llm.arrays import LOWER, combine, find_words, slices, utf8, window_hashes, word_hashes
 
 #: Benchmark text (bytes) held by every task at a time.
 BLOCK_BYTES = 8 << 20
+#: Seeds, or words around them, that a task examines at a time.
+PLACES = 1 << 20
 
 _FOLD = LOWER.copy()
 _FOLD[[b for b in range(128) if not chr(b).isalnum()]] = 32
@@ -47,9 +49,6 @@ class Items(NamedTuple):
     seed_place: np.ndarray
     size: int
 
-    def keep(self, chosen: np.ndarray) -> Items:
-        return self._replace(seeds=self.seeds[chosen], seed_item=self.seed_item[chosen], seed_place=self.seed_place[chosen])
-
 
 def _read_items(rows: list, size: int) -> Items:
     data, offsets = utf8(pa.array([r["text"] for r in rows], pa.string()))
@@ -105,28 +104,84 @@ def align(items: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best // high, best % high
 
 
-def _count(items: Items):
-    """Arrow function: how often each seed occurs."""
-    bloom = _bloom(items)
+def _shared_words(items: Items):
+    """Function: how many words of an item a region of a text holds, in any order.
 
-    def run(batches):
-        total = np.zeros(len(items.seeds) + 1, np.int64)
-        for batch in slices(batches, "text"):
-            data, offsets = utf8(batch.column("text"))
-            data = folded(data)
-            words = find_words(data, offsets)
-            first = _hits(items, bloom, word_hashes(data, words), words)[1]
-            total += np.bincount(first, minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["seed", "n"])
-
-    return run
+    No alignment of the two can match more.
+    """
+    lengths = np.diff(items.bounds)
+    keys, owned = np.unique(combine(np.repeat(np.arange(len(lengths)), lengths).astype(np.uint64), items.words), return_counts=True)
+    table = np.zeros(1 << 23, bool)
+    table[(keys & np.uint64(len(table) - 1)).astype(np.intp)] = True
+
+    def count(item: np.ndarray, hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(item), np.int64)
+        for part in _portions(high - low, PLACES):
+            size = (high - low)[part]
+            region = np.repeat(np.arange(len(size)), size)
+            word = np.arange(len(region)) + np.repeat(low[part] - np.cumsum(size) + size, size)
+            key = combine(item[part].astype(np.uint64)[region], hashes[word])
+            near = np.flatnonzero(table[(key & np.uint64(len(table) - 1)).astype(np.intp)])
+            at = np.minimum(np.searchsorted(keys, key[near]), len(keys) - 1)
+            real = keys[at] == key[near]
+            pair, n = np.unique(region[near[real]] * len(keys) + at[real], return_counts=True)
+            total[part] = np.bincount(pair // len(keys), np.minimum(n, owned[pair % len(keys)]), len(size))
+        return total
+
+    return count
+
+
+def _portions(sizes: np.ndarray, limit: int):
+    """Slices of consecutive entries whose sizes sum up to at most ``limit``, or one larger entry."""
+    ends = np.cumsum(sizes)
+    start = 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + limit, "right")))
+        yield slice(start, stop)
+        start = stop
 
 
 def _search(items: Items, similarity: float, kind: pa.DataType):
     """Arrow function: ``(id, item, score, similarity, word)`` of the items each text holds."""
     bloom = _bloom(items)
     lengths = np.diff(items.bounds)
+    shared_words = _shared_words(items)
+
+    def extend(words, hashes, place, first, copies, best) -> None:
+        """Align the items around their seeds; ``best`` takes the best place of each row and item."""
+        entry = np.repeat(first, copies) + np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        item = items.seed_item[entry]
+        begin = np.repeat(place, copies) - items.seed_place[entry]
+        row = words.row[np.repeat(place, copies)]
+        order = np.lexsort((begin, item, row))
+        item, begin, row = item[order], begin[order], row[order]
+        # Seeds of one copy point at nearly the same beginning; edits shift it a little.
+        slack = lengths[item] // 4 + 2
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > slack[1:])
+        heads = np.flatnonzero(fresh)
+        tails = np.append(heads[1:], len(order)) - 1
+        low = np.maximum(begin[heads] - slack[heads], words.bounds[row[heads]])
+        high = np.minimum(begin[tails] + lengths[item[heads]] + slack[heads], words.bounds[row[heads] + 1])
+        item, row = item[heads], row[heads]
+        enough = shared_words(item, hashes, low, high) / lengths[item] >= similarity
+        item, row, low, high = item[enough], row[enough], low[enough], high[enough]
+        by_size = np.argsort(np.maximum(lengths[item], high - low), kind="stable")
+        at = 0
+        while at < len(by_size):
+            wide = 256
+            group = by_size[at : at + wide]
+            while len(group) > 1 and len(group) * int(lengths[item[group]].max()) > 1 << 20:
+                group = group[: len(group) // 2]
+            at += len(group)
+            left = padded(items.words, items.bounds[item[group]], lengths[item[group]], 1)
+            right = padded(hashes, low[group], high[group] - low[group], 2)
+            score, matched = align(left, right)
+            for g, s, m in zip(group.tolist(), score.tolist(), matched.tolist(), strict=True):
+                share = m / lengths[item[g]]
+                key = (int(row[g]), int(item[g]))
+                if share >= similarity and (share, s) > best.get(key, (0.0, 0, 0))[:2]:
+                    best[key] = (share, s, int(low[g] - words.bounds[row[g]]))
 
     def run(batches):
         for batch in slices(batches, "text"):
@@ -136,38 +191,12 @@ def _search(items: Items, similarity: float, kind: pa.DataType):
             hashes = word_hashes(data, words)
             place, first = _hits(items, bloom, hashes, words)
             copies = np.searchsorted(items.seeds, items.seeds[first], "right") - first
-            entry = np.repeat(first, copies) + np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-            item = items.seed_item[entry]
-            begin = np.repeat(place, copies) - items.seed_place[entry]
-            row = words.row[np.repeat(place, copies)]
-            order = np.lexsort((begin, item, row))
-            item, begin, row = item[order], begin[order], row[order]
-            # Seeds of one copy point at nearly the same beginning; edits shift it a little.
-            slack = lengths[item] // 4 + 2
-            fresh = np.ones(len(order), bool)
-            fresh[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > slack[1:])
-            heads = np.flatnonzero(fresh)
-            tails = np.append(heads[1:], len(order)) - 1 if len(heads) else heads
-            low = np.maximum(begin[heads] - slack[heads], words.bounds[row[heads]])
-            high = np.minimum(begin[tails] + lengths[item[heads]] + slack[heads], words.bounds[row[heads] + 1])
-            item, row = item[heads], row[heads]
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
-            by_size = np.argsort(np.maximum(lengths[item], high - low), kind="stable")
-            at = 0
-            while at < len(by_size):
-                wide = 256
-                group = by_size[at : at + wide]
-                while len(group) > 1 and len(group) * int(lengths[item[group]].max()) > 1 << 20:
-                    group = group[: len(group) // 2]
-                at += len(group)
-                left = padded(items.words, items.bounds[item[group]], lengths[item[group]], 1)
-                right = padded(hashes, low[group], high[group] - low[group], 2)
-                score, matched = align(left, right)
-                for g, s, m in zip(group.tolist(), score.tolist(), matched.tolist(), strict=True):
-                    share = m / lengths[item[g]]
-                    key = (int(row[g]), int(item[g]))
-                    if share >= similarity and (share, s) > best.get(key, (0.0, 0, 0))[:2]:
-                        best[key] = (share, s, int(low[g] - words.bounds[row[g]]))
+            # All seeds of a row stay together.
+            heads = np.flatnonzero(np.diff(words.row[place], prepend=-1))
+            for rows in _portions(np.add.reduceat(copies, heads) if len(heads) else heads, PLACES):
+                seeds = slice(heads[rows.start], heads[rows.stop] if rows.stop < len(heads) else len(place))
+                extend(words, hashes, place[seeds], first[seeds], copies[seeds], best)
             keys = sorted(best)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -196,7 +225,6 @@ def find_leaks(
     benchmark: DataFrame,
     seed_words: int = 5,
     similarity: float = 0.8,
-    rarity: float = 8.0,
     id_column: str = "doc_id",
     text_column: str = "text",
     item_column: str = "item_id",
@@ -206,9 +234,8 @@ def find_leaks(
 
     ``similarity`` is the share of the item's words that its best alignment matches in
     the document, ``score`` the alignment's score and ``word`` about where in
-    the document (counted in words) the passage begins. A seed counts as rare if it
-    occurs at most ``rarity`` times as often as the median seed of its item, so at
-    least half of an item's seeds are always used, however widely it leaked.
+    the document (counted in words) the passage begins. Every place that has
+    ``seed_words`` words of an item in a row is examined, however often they occur.
 
     Letter case and punctuation are ignored. Null or empty documents hold nothing;
     items of fewer than ``seed_words`` words (or null) cannot be told from ordinary
@@ -228,15 +255,5 @@ def find_leaks(
         known = _read_items(rows.collect(), seed_words)
         if not len(known.seeds):
             continue
-        counts = texts.mapInArrow(_count(known), "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n"))
-        number = np.zeros(len(known.seeds), np.int64)
-        for r in counts.collect():
-            number[r["seed"]] = r["n"]
-        number = number[np.searchsorted(known.seeds, known.seeds)]
-        by_item = np.lexsort((number, known.seed_item))
-        first, seeds = np.unique(known.seed_item[by_item], return_index=True)[1], np.bincount(known.seed_item)
-        usual = np.ones(len(known.ids))
-        usual[seeds.nonzero()] = np.maximum(1, number[by_item][first + (seeds[seeds > 0] - 1) // 2])
-        known = known.keep(number <= rarity * usual[known.seed_item])
         found = found.unionAll(texts.mapInArrow(_search(known, similarity, kind), schema))
     return found.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "score", "similarity", "word")

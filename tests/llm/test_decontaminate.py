@@ -64,6 +64,21 @@ def test_finds_copies_and_leaves_clean_documents(spark):
     assert all(r.similarity == 1 for r in leaks if r.doc_id != 102)
 
 
+def test_finds_an_edited_copy_in_many_documents(spark):
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(400)]
+    long, short = rng.choices(vocabulary, k=50), rng.choices(vocabulary, k=12)
+    benchmark = [(1, " ".join(long)), (2, " ".join(short))]
+    for i in (8, 17, 26, 35, 44):
+        long[i] = "edited"
+    short[4] = short[10] = "edited"  # leaves five words in a row only once
+    rows = [(i, " ".join(rng.choices(vocabulary, k=60) + long + rng.choices(vocabulary, k=20) + short)) for i in range(40)]
+    rows += [(100 + i, " ".join(rng.choices(vocabulary, k=60) + short[5:10])) for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    leaks = find_leaks(documents, spark.createDataFrame(benchmark, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in leaks) == [(i, item) for i in range(40) for item in (1, 2)]
+
+
 def test_empty_sides(spark):
     documents = spark.createDataFrame([(1, "a b c d e f g h")], "doc_id bigint, text string")
     items = spark.createDataFrame([(1, "a b c d e f g h")], "item_id bigint, text string")
