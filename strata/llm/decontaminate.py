@@ -25,6 +25,8 @@ from strata.llm.arrays import LOWER, combine, find_words, slices, utf8, window_h
 BLOCK_BYTES = 8 << 20
 #: Seeds, or words around them, that a task examines at a time.
 PLACES = 1 << 20
+#: One point of an alignment's score; the words matched are counted below it.
+SCORE = 1 << 20
 
 _FOLD = LOWER.copy()
 _FOLD[[b for b in range(128) if not chr(b).isalnum()]] = 32
@@ -83,25 +85,30 @@ def _bloom(items: Items) -> np.ndarray:
     return table
 
 
-def align(items: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Smith-Waterman over rows of word hashes: best local score and words matched in it.
+def alignment_scores(items: np.ndarray, regions: np.ndarray):
+    """Smith-Waterman over rows of word hashes: the best local alignment ending in each column.
 
-    A match scores 2, a mismatch or gap -1. Score and matches share one integer, so
-    the best score wins and the matches of its path come along. Padding must differ
-    between the two sides.
+    A match scores 2, a mismatch or gap -1. Score and matches share one integer
+    (``SCORE`` is one point), so the best score wins and the matches of its path come
+    along. Padding must differ between the two sides.
     """
-    high = 1 << 20
-    match, miss = 2 * high + 1, -high
-    slope = np.arange(items.shape[1]) * high
+    match, miss = 2 * SCORE + 1, -SCORE
+    slope = np.arange(items.shape[1]) * SCORE
     row = np.zeros(items.shape, np.int64)
-    best = np.zeros(len(items), np.int64)
     for column in regions.T:
         step = np.where(items == column[:, None], match, miss)
         step[:, 1:] += row[:, :-1]
         step = np.maximum(np.maximum(step, row + miss), 0)
         row = np.maximum.accumulate(step + slope, axis=1) - slope
-        best = np.maximum(best, row.max(axis=1))
-    return best // high, best % high
+        yield row.max(axis=1)
+
+
+def align(items: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Best local score of each row and the words matched in it."""
+    best = np.zeros(len(items), np.int64)
+    for ending in alignment_scores(items, regions):
+        best = np.maximum(best, ending)
+    return best // SCORE, best % SCORE
 
 
 def _shared_words(items: Items):

@@ -3,8 +3,9 @@
 Sparse word n-gram features feed a multinomial logistic regression over licence
 families and one class for everything else. It is trained here, on typical notices,
 altered copies of them, and paragraphs drawn from the corpus as examples of everything else.
-Its probabilities are calibrated on altered notices that it was not trained on. A
-predicted family counts only if the paragraph can be aligned with one of the family's notices.
+Its probabilities are calibrated on altered notices that it was not trained on. It judges
+every place that can be aligned with a notice, by the words of that place alone, so
+neither the text around a notice nor another notice beside it matters.
 
 The documents are scored where they lie; nothing is shuffled.
 """
@@ -19,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.arrays import combine, find_words, slices, utf8, word_hashes
-from strata.llm.decontaminate import align, folded, padded
+from strata.llm.decontaminate import SCORE, alignment_scores, folded, padded
 from strata.llm.licence_texts import NOTICES, OTHER
 
-#: Words in one classified stretch; longer paragraphs are cut into half-overlapping stretches.
+#: Words searched at a time; longer paragraphs are cut into half-overlapping stretches.
 STRETCH = 64
 
 
@@ -128,10 +129,50 @@ def learn(documents: DataFrame, text_column: str = "text", n_documents: int = 50
     return train(sorted(s for s in sample if s.strip() and "licen" not in s.lower() and "copyright" not in s.lower()), seed)
 
 
+def _judge(model: LicenceModel, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Probability of each class for stretches of words."""
+    size = end - begin
+    owner = np.repeat(np.arange(len(size)), size)
+    found, place = _grams(hashes[np.arange(len(owner)) + np.repeat(begin - np.cumsum(size) + size, size)], owner)
+    at = np.minimum(np.searchsorted(model.grams, found), len(model.grams) - 1)
+    known = model.grams[at] == found
+    scores = np.zeros((len(size), len(model.bias)))
+    np.add.at(scores, owner[place[known]], model.weights[at[known]])
+    return _softmax((scores / np.sqrt(size)[:, None] + model.bias) / model.temperature)
+
+
+def _places(notice: np.ndarray, hashes: np.ndarray, low: np.ndarray, high: np.ndarray, similarity: float):
+    """All places of a notice in stretches of words: ``(begin, end, similarity)`` of each."""
+    found = [(low[:0], low[:0], np.zeros(0))]
+
+    def best_end(words, starts, sizes, wanted):
+        ending = np.stack([*alignment_scores(np.tile(wanted, (len(starts), 1)), padded(words, starts, sizes, 2))], axis=1)
+        return ending.argmax(axis=1) + 1, ending.max(axis=1) % SCORE / len(wanted)
+
+    while len(low):
+        size, share = best_end(hashes, low, high - low, notice)
+        sure = share >= similarity
+        low, high, share = low[sure], high[sure], share[sure]
+        if not len(low):
+            break
+        end = low + size[sure]
+        begin = end - best_end(hashes[::-1], len(hashes) - end, end - low, notice[::-1])[0]
+        found.append((begin, end, share))
+        # The notice can stand again on either side.
+        low, high = np.append(low, end), np.append(begin, high)
+        room = high - low >= similarity * len(notice)
+        low, high = low[room], high[room]
+    return [np.concatenate(x) for x in zip(*found, strict=True)]
+
+
 def _scan(model: LicenceModel, probability: float, similarity: float):
     """Arrow function: notices found in ``(id, text)`` batches."""
+    vocabulary = np.unique(np.concatenate(model.notices))
+    # How often each notice has each word.
+    owned = np.stack([np.bincount(np.searchsorted(vocabulary, n), minlength=len(vocabulary)) for n in model.notices], axis=1).astype(np.float32)
+    needed = similarity * np.array([len(n) for n in model.notices])
     table = np.zeros(1 << 18, bool)
-    table[(model.grams & np.uint64(len(table) - 1)).astype(np.intp)] = True
+    table[(vocabulary & np.uint64(len(table) - 1)).astype(np.intp)] = True
     half = STRETCH // 2
 
     def run(batches):
@@ -142,46 +183,50 @@ def _scan(model: LicenceModel, probability: float, similarity: float):
             hashes = word_hashes(plain, words)
             # A paragraph ends with its line or its document.
             line = np.searchsorted(breaks, words.starts) + words.row
-            head = np.flatnonzero(np.append(True, line[1:] != line[:-1])[: len(line)])
+            head = np.flatnonzero(np.append(True, np.diff(line) > 0)[: len(line)])
             size = np.diff(np.append(head, len(line)))
-            line = np.repeat(np.arange(len(head)), size)
             pieces = np.maximum(1, -(-(size - half) // half))
             piece = np.cumsum(pieces) - pieces
-            found, place = _grams(hashes, line)
-            near = np.flatnonzero(table[(found & np.uint64(len(table) - 1)).astype(np.intp)])
-            at = np.minimum(np.searchsorted(model.grams, found[near]), len(model.grams) - 1)
-            real = model.grams[at] == found[near]
-            at, place = at[real], place[near[real]]
-            inside = place - head[line[place]]
-            spot = np.minimum(inside // half, pieces[line[place]] - 1)
-            also = spot > 0
-            stretch = np.concatenate([piece[line[place]] + spot, (piece[line[place]] + spot - 1)[also & (inside < (spot + 1) * half)]])
-            at = np.concatenate([at, at[also & (inside < (spot + 1) * half)]])
-            used, which = np.unique(stretch, return_inverse=True)
-            scores = np.zeros((len(used), len(model.bias)))
-            np.add.at(scores, which, model.weights[at])
+            place = np.flatnonzero(table[(hashes & np.uint64(len(table) - 1)).astype(np.intp)])
+            at = np.minimum(np.searchsorted(vocabulary, hashes[place]), len(vocabulary) - 1)
+            real = vocabulary[at] == hashes[place]
+            at, place = at[real], place[real]
+            owner = np.searchsorted(head, place, "right") - 1
+            inside = place - head[owner]
+            spot = np.minimum(inside // half, pieces[owner] - 1)
+            also = (spot > 0) & (inside < (spot + 1) * half)
+            stretch = np.concatenate([piece[owner] + spot, (piece[owner] + spot - 1)[also]])
+            at = np.concatenate([at, at[also]])
+            # A stretch that lacks too many words of a notice cannot hold it.
+            rich = np.bincount(stretch, minlength=pieces.sum()) >= needed.min()
+            used, number = np.flatnonzero(rich), np.cumsum(rich) - 1
+            present = np.zeros((len(used), len(vocabulary)), bool)
+            present[number[stretch[rich[stretch]]], at[rich[stretch]]] = True
+            shared = np.concatenate([present[i : i + 4096] @ owned for i in range(0, len(used) + 1, 4096)])
             owner = np.searchsorted(piece, used, "right") - 1
-            begin = head[owner] + (used - piece[owner]) * half
-            end = np.minimum(begin + STRETCH, head[owner] + size[owner])
-            scores /= np.sqrt(np.maximum(end - begin, 1))[:, None]
-            chance = _softmax((scores + model.bias) / model.temperature)
-            family = chance.argmax(axis=1)
-            chance = chance[np.arange(len(family)), family]
-            likely = np.flatnonzero((family < len(model.families)) & (chance >= probability))
-            likeness = np.zeros(len(used))
+            low = head[owner] + (used - piece[owner]) * half
+            high = np.minimum(low + STRETCH, head[owner] + size[owner])
+            hits = []
             for n, notice in enumerate(model.notices):
-                own = likely[family[likely] == model.notice_family[n]]
-                if len(own):
-                    matched = align(np.tile(notice, (len(own), 1)), padded(hashes, begin[own], end[own] - begin[own], 2))[1]
-                    likeness[own] = np.maximum(likeness[own], matched / len(notice))
-            sure = likely[likeness[likely] >= similarity]
-            # Overlapping stretches can show one notice twice; the more similar one stays.
-            order = sure[np.lexsort((-likeness[sure], family[sure], owner[sure]))]
-            fresh = np.ones(len(order), bool)
-            fresh[1:] = (owner[order][1:] != owner[order][:-1]) | (family[order][1:] != family[order][:-1])
-            best = np.sort(order[fresh])
+                near = np.flatnonzero(shared[:, n] >= needed[n])
+                begin, end, likeness = _places(notice, hashes, low[near], high[near], similarity)
+                hits.append((begin, end, likeness, np.full(len(begin), model.notice_family[n])))
+            begin, end, likeness, family = (np.concatenate(x) for x in zip(*hits, strict=True))
+            chance = _judge(model, hashes, begin, end)[np.arange(len(family)), family]
+            # Two stretches, or two wordings of a family, can show one notice twice; the more similar one stays.
+            taken = np.zeros(len(hashes), np.int64)
+            best = []
+            for i in np.lexsort((begin - end, -likeness)).tolist():
+                own = taken[begin[i] : end[i]]
+                if chance[i] >= probability and not (own >> family[i] & 1).any():
+                    own |= 1 << family[i]
+                    best.append(i)
+            best = np.array(best, np.int64)
+            best = best[np.lexsort((family[best], begin[best]))]
             row = words.row[begin[best]]
-            text = [data[words.starts[a] : words.ends[b - 1]].tobytes().decode("utf-8", "replace") for a, b in zip(begin[best], end[best], strict=True)]
+            first = np.maximum(np.searchsorted(line, line[begin[best]]), begin[best] - half)
+            last = np.minimum(np.searchsorted(line, line[end[best] - 1], "right"), np.maximum(end[best], first + STRETCH))
+            text = [data[words.starts[a] : words.ends[b - 1]].tobytes().decode("utf-8", "replace") for a, b in zip(first, last, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").take(pa.array(row)),
@@ -208,8 +253,8 @@ def find_licences(
     """``(<id_column>, family, probability, similarity, word, notice)`` for each notice found.
 
     ``similarity`` is the share of a typical notice's words found in order, ``word`` the
-    place of the paragraph (or stretch of a long one) in the document, counted in words, and
-    ``notice`` its text. Documents without a notice, null and empty ones included, give
+    place in the document where they begin, counted in words, and ``notice`` the text of
+    their line (of a long line, the words around them). Documents without a notice, null and empty ones included, give
     no row; repeated rows are each reported; other columns are ignored.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))

@@ -38,6 +38,17 @@ def test_notices(spark):
     assert len(set(got) & set(hidden)) >= 5 and not {g for g in got if g[0] >= 200} - set(hidden)
 
 
+def test_several_notices_in_one_line(spark):
+    filler = "stone river green " * 40
+    rows = [
+        (1, "Released under the MIT License. Licensed under the Apache License, Version 2.0."),
+        (2, f"Released under the MIT License. {filler} Released under the MIT License. Licensed under CC BY-SA 4.0."),
+    ]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted((r.doc_id, r.word, r.family) for r in find_licences(frame, learn(frame)).collect())
+    assert got == [(1, 0, "mit"), (1, 5, "apache"), (2, 0, "mit"), (2, 125, "mit"), (2, 130, "cc-by-sa")]
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id bigint, text string")
     assert find_licences(frame, learn(frame)).count() == 0
