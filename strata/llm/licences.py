@@ -181,9 +181,9 @@ def _scan(model: LicenceModel, probability: float, similarity: float):
             breaks = np.flatnonzero(data == 10)
             words = find_words(plain := folded(data), offsets)
             hashes = word_hashes(plain, words)
-            # A paragraph ends with its line or its document.
+            # A paragraph ends at a line without words or with its document.
             line = np.searchsorted(breaks, words.starts) + words.row
-            head = np.flatnonzero(np.append(True, np.diff(line) > 0)[: len(line)])
+            head = np.flatnonzero(np.append(True, (np.diff(line) > 1) | (np.diff(words.row) > 0))[: len(line)])
             size = np.diff(np.append(head, len(line)))
             pieces = np.maximum(1, -(-(size - half) // half))
             piece = np.cumsum(pieces) - pieces
@@ -254,7 +254,8 @@ def find_licences(
 
     ``similarity`` is the share of a typical notice's words found in order, ``word`` the
     place in the document where they begin, counted in words, and ``notice`` the text of
-    their line (of a long line, the words around them). Documents without a notice, null and empty ones included, give
+    their lines (of a long line, the words around them). A notice can run over several
+    lines, but not over an empty one. Documents without a notice, null and empty ones included, give
     no row; repeated rows are each reported; other columns are ignored.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))

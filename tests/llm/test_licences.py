@@ -49,6 +49,29 @@ def test_several_notices_in_one_line(spark):
     assert got == [(1, 0, "mit"), (1, 5, "apache"), (2, 0, "mit"), (2, 125, "mit"), (2, 130, "cc-by-sa")]
 
 
+#: The opening sentences of the licences, as files usually wrap them.
+WRAPPED = {
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction""",
+    "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:""",
+    "gpl": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or""",
+}
+
+
+def test_notices_over_several_lines(spark):
+    rows = [(i, f"Some tool\n\n{text}\n\nstone river") for i, text in enumerate(WRAPPED.values())]
+    rows += [(10, "Released under\n\nthe MIT License")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: (r.family, r.notice) for r in find_licences(frame, learn(frame)).collect()}
+    assert {i: f for i, (f, _) in got.items()} == dict(enumerate(WRAPPED))
+    assert got[1][1] == WRAPPED["bsd"].rstrip(":")
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id bigint, text string")
     assert find_licences(frame, learn(frame)).count() == 0
