@@ -14,6 +14,8 @@ distinct pairs only: a passage copied very often counts once.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,14 +93,16 @@ def _ordered(spans: Column) -> Column:
     return F.transform(F.array_sort(keyed), lambda s: F.struct(s["start"], s["end"], s["kind"]))
 
 
-def _learn(graph: DataFrame, support: int, confidence: float, rounds: int) -> DataFrame:
+def _learn(graph: DataFrame, support: int, confidence: float) -> DataFrame:
     """``(value, kind)`` of the unlabelled instances that reliable patterns introduce.
 
-    ``graph`` has distinct ``(pattern, value, kind)``, the kind null where unknown.
+    ``graph`` has distinct ``(pattern, value, kind)``, the kind null where unknown. Each
+    round labels at least one more of its values, or is the last.
     """
-    known = graph.where("kind is not null").select("value", "kind").distinct()
-    found = None
-    for _ in range(rounds):
+    seeds = graph.where("kind is not null").select("value", "kind").distinct()
+    found = seeds.limit(0)
+    for n in count(1):
+        known = seeds.unionAll(found)
         edges = graph.select("pattern", "value").distinct().join(known, "value", "left")
         by_kind = edges.groupBy("pattern", "kind").agg(F.countDistinct("value").alias("n"))
         scored = by_kind.groupBy("pattern").agg(
@@ -111,10 +115,10 @@ def _learn(graph: DataFrame, support: int, confidence: float, rounds: int) -> Da
             "identifiers",
         )
         if new.isEmpty():
-            break
-        known = known.unionAll(new)
-        found = new if found is None else found.unionAll(new)
-    return found if found is not None else known.limit(0)
+            return found
+        found = new if n == 1 else found.unionAll(new)
+        if n % 16 == 0:  # keeps the plan short
+            found = stored(found, "identifiers")
 
 
 def find_personal_data(
@@ -123,7 +127,6 @@ def find_personal_data(
     text_column: str = "text",
     support: int = 5,
     confidence: float = 0.8,
-    rounds: int = 3,
 ) -> DataFrame:
     """``(<id_column>, text_key, base, spans)`` for every document.
 
@@ -147,7 +150,7 @@ def find_personal_data(
     marks = scan.select("text_key", F.explode(F.concat("base", "numbers")).alias("m")).select("text_key", "m.*")
     marks = marks.withColumn("kind", F.when(F.col("kind") != "number", F.col("kind")))
     graph = stored(marks.where("pattern != ''").select("pattern", "value", "kind").distinct(), "patterns")
-    learned = _learn(graph, support, confidence, rounds)
+    learned = _learn(graph, support, confidence)
     extra = (
         marks.where("kind is null").drop("kind").join(learned, "value")
         .groupBy("text_key").agg(F.collect_set(F.struct("start", "end", "kind")).alias("extra"))

@@ -66,6 +66,15 @@ def test_context_reveals_unseen_identifiers(spark):
     assert masked[0] == "Please call me at [phone] today"
 
 
+def test_context_is_followed_to_the_end(spark):
+    # Made-up numbers; each one after the first is introduced like the one before it.
+    numbers = ["+1 (201) 555-0100"] + [f"555 0100 {i}" for i in range(401, 406)]
+    rows = [(i, f"so pattern{chr(97 + i // 2)} {numbers[(i + 1) // 2]} here") for i in range(2 * len(numbers) - 1)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = find_personal_data(frame, support=1, confidence=0.5).select("doc_id", listed("spans").alias("s")).collect()
+    assert len(got) == len(rows) and all(r.s.startswith("phone:12:") for r in got)
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, "mail a@b.co or +1234567890123 4", "x"), (1, "mail a@b.co or +1234567890123 4", "x"), (1, "other", None), (None, "é c@d.org!", "y")]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string, _spans2 string")
