@@ -23,9 +23,15 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs, shingle=3, radius=3)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each near-duplicate group: the one with the smallest id.
+
+    Ids can repeat or be null, so rows are told apart by id and text; of equal ones any stays.
+    """
+    key = F.struct(F.isnull("doc_id").alias("unknown"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("_key", key)
+    groups = simhash.near_duplicate_groups(keyed, shingle=3, radius=3, id_column="_key")
+    others = groups.where("_key != component_id").select("_key")
+    return keyed.join(others, "_key", "left_anti").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

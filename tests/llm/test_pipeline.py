@@ -42,3 +42,12 @@ def test_stages_keep_clean_documents_only(spark, scratch_dir):
     assert kept[104].endswith(" mail [email]") and kept[3] == clean[3][1]
     pieces = corpus_pipeline.run(spark, scratch_dir)
     assert {r.doc_id for r in pieces.select("doc_id").collect()} == set(kept)
+
+
+def test_near_duplicates_with_repeated_and_null_ids(spark):
+    rng = random.Random(5)
+    a, b, c, d = (" ".join("".join(rng.choices(SYLLABLES["aa"], k=3)) for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (1, a), (None, a), (2, a), (2, b), (None, c), (None, c), (3, d), (3, None)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert {tuple(r) for r in kept.collect()} == {(1, a), (2, b), (None, c), (3, d), (3, None)} and kept.count() == 5
