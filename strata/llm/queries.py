@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, language, licences, neighbours, packing, pages, passages, pii, simhash, suffixes
+from strata.llm import decontaminate, filter_audit, language, licences, neighbours, packing, pages, passages, pieces, pii, simhash, spelling, suffixes
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,47 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in documents, by licence family."""
     documents = table(spark, data_dir, "documents")
     return licences.find_licences(documents, licences.learn(documents))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and the text that these give back.
+
+    The model lies in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = table(spark, data_dir, "documents").select("doc_id", pieces.encode("text", model).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in every order, per source, and their fair shares."""
+    counts = filter_audit.count_failures(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    return filter_audit.audit_filters(counts)
+
+
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def damaged_words(documents: DataFrame) -> DataFrame:
+    """The words of all documents, about one in a hundred without one of its letters.
+
+    A checksum of document and word chooses which word loses which letter, so that
+    there are misspelt words whose right spelling is known.
+    """
+    runs = F.regexp_extract_all(F.col("text").cast("string"), F.lit("[A-Za-z\u00C0-\u00FF]+"), F.lit(0))
+    words = documents.select("doc_id", F.explode(runs).alias("run"))
+    words = words.select("doc_id", F.translate("run", CAPITALS, CAPITALS.lower()).alias("run"))
+    check = F.crc32(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "run"))
+    words = words.withColumn("check", check).withColumn("place", F.expr("int(check % length(run))"))
+    damaged = F.expr("concat(left(run, place), substring(run, place + 2))")
+    return words.select(F.when(F.col("check") % 97 == 0, damaged).otherwise(F.col("run")).alias("word"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual form of every word of the documents, some of which are misspelt on purpose."""
+    return spelling.group_variants(spelling.count_words(damaged_words(table(spark, data_dir, "documents"))))
