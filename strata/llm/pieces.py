@@ -10,6 +10,7 @@ of the work, and nothing is shuffled.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,27 +29,31 @@ PROBE = " ﬁ  Ａ é\t"
 class WordTable(dict):
     """Packed ids of marked words, filled in as they are looked up.
 
-    ``limit`` bounds the characters kept; the table starts anew beyond that, so its
-    memory does not depend on the vocabulary of the corpus.
+    ``limit`` bounds the characters kept, whatever the vocabulary of the corpus. Once half of
+    that is reached, words that are not met again before the next half is full are dropped.
     """
 
     def __init__(self, model: SentencePieceProcessor, limit: int):
         super().__init__()
-        self.model, self.limit, self.held = model, limit, 0
+        self.model, self.limit, self.held, self.older = model, limit, 0, {}
         self.lone_marker = np.array([model.piece_to_id(MARKER)], np.int32).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        # The model puts a marker before every text, so the word's own first one is left out.
-        ids = self.encode_whole(word[1:]) if len(word) > 1 else self.lone_marker
+        ids = self.older.get(word) or self.segment(word)
         self.held += len(word)
-        if self.held > self.limit:
+        if self.held > self.limit // 2:
+            self.older = dict(self)
             self.clear()
             self.held = len(word)
         self[word] = ids
         return ids
 
+    def segment(self, word: str) -> bytes:
+        # The model puts a marker before every text, so the word's own first one is left out.
+        return self.encode_whole(word[1:]) if len(word) > 1 else self.lone_marker
+
     def encode_whole(self, text: str) -> bytes:
-        return np.array(self.model.encode(text), np.int32).tobytes()
+        return array("i", self.model.encode(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         words = WORD.findall(MARKER + text.replace(" ", MARKER)) if text else []
@@ -71,7 +76,7 @@ def _read(path: str) -> bytes:
         return file.read()
 
 
-def encode(text: Column | str, model_file: str, table_chars: int = 4_000_000) -> Column:
+def encode(text: Column | str, model_file: str, table_chars: int = 8_000_000) -> Column:
     """The ids of each text, an ``array<int>`` without begin or end ids.
 
     A null or empty text has no ids. A model whose pieces can cross a marker encodes whole texts.
@@ -85,7 +90,7 @@ def encode(text: Column | str, model_file: str, table_chars: int = 4_000_000) ->
         table = WordTable(model, table_chars)
         pack = table.encode if words_are_independent(model) else table.encode_whole
         for column in columns:
-            packed = [pack(value.as_py() or "") for value in column]
+            packed = [pack(text or "") for text in column.to_pylist()]
             ends = np.cumsum([0, *map(len, packed)]) // 4
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
@@ -100,6 +105,8 @@ def decode(ids: Column | str, model_file: str) -> Column:
     def text_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = SentencePieceProcessor(model_proto=data)
         for column in columns:
-            yield pa.array([model.decode(value.as_py() or []) for value in column], pa.string())
+            ids = column.flatten().to_numpy()
+            ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy())[:-1]
+            yield pa.array([model.decode(own.tolist()) for own in np.split(ids, ends)][: len(column)], pa.string())
 
     return text_of(F.col(ids) if isinstance(ids, str) else ids)
