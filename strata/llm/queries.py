@@ -118,7 +118,10 @@ def damaged_words(documents: DataFrame) -> DataFrame:
     """
     runs = F.regexp_extract_all(F.col("text").cast("string"), F.lit("[A-Za-z\u00C0-\u00FF]+"), F.lit(0))
     words = documents.select("doc_id", F.explode(runs).alias("run"))
-    words = words.select("doc_id", F.translate("run", CAPITALS, CAPITALS.lower()).alias("run"))
+    # Only A to Z change; a plain lower() does that much faster where there is nothing else.
+    plain = F.octet_length("run") == F.length("run")
+    lowered = F.when(plain, F.lower("run")).otherwise(F.translate("run", CAPITALS, CAPITALS.lower()))
+    words = words.select("doc_id", lowered.alias("run"))
     check = F.crc32(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "run"))
     words = words.withColumn("check", check).withColumn("place", F.expr("int(check % length(run))"))
     damaged = F.expr("concat(left(run, place), substring(run, place + 2))")

@@ -13,9 +13,9 @@ a list is small however large the vocabulary, since its words differ in a few le
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, groupby, pairwise
-from os.path import commonprefix
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,65 +23,101 @@ from pyspark.sql import functions as F
 from strata.llm.storage import stored
 
 #: Letters of a region, and the most regions a word is cut into.
-REGION, MOST_REGIONS = 3, 6
-
-
-def one_edit_apart(words: list[str]) -> Iterator[tuple[int, int]]:
-    """Places ``i < j`` of the words in a sorted list that one insertion, deletion or replacement separates."""
-    shared = [0, *(len(commonprefix(pair)) for pair in pairwise(words))]
-    longest = max(map(len, words), default=0)
-    for i, word in enumerate(words):
-        # rows[d]: edits between d letters of the other word and d - 1, d and d + 1 of this one.
-        rows = [(1, 0, 1)] * (longest + 1)
-        padded = "\0" + word + "\0\0"
-        j = i + 1
-        known = shared[j] if j < len(words) else 0
-        while j < len(words):
-            other, depth = words[j], known
-            row = rows[depth]
-            while depth < len(other) and min(row) < 2:
-                left, middle, right = row
-                letter = other[depth]
-                left = min(left + (letter != padded[depth]), middle + 1)
-                middle = min(middle + (letter != padded[depth + 1]), right + 1, left + 1)
-                right = min(right + (letter != padded[depth + 2]), middle + 1) if depth + 2 <= len(word) else 2
-                depth += 1
-                row = rows[depth] = (left, middle, right)
-            gap = len(word) - depth + 1
-            if depth == len(other) and 0 <= gap <= 2 and row[gap] == 1:
-                yield i, j
-            j += 1
-            if min(row) > 1:
-                while j < len(words) and shared[j] >= depth:
-                    j += 1
-            known = min(shared[j], depth) if j < len(words) else 0
+REGION, MOST_REGIONS = 2, 8
 
+#: Words compared with their lists at a time; bounds the memory of a task.
+SLICE = 5_000
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Near pairs, both ways round, in lists that arrive sorted one after the other."""
-    rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns), strict=True) for batch in batches)
-    found = []
-    for (length, low, high, _), members in groupby(rows, key=lambda row: row[:4]):
-        members = [row[4:] for row in members]
-        if len(members) < 2:
+
+def shared_prefixes(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, lists: np.ndarray) -> np.ndarray:
+    """Letters that each word has in common with the one before it; -1 at the start of a list."""
+    shared = np.where(np.diff(lists, prepend=-1) != 0, -1, 0)
+    same, depth = np.flatnonzero(shared == 0), 0
+    while len(same):
+        same = same[(sizes[same] > depth) & (sizes[same - 1] > depth)]
+        same = same[letters[starts[same] + depth] == letters[starts[same - 1] + depth]]
+        depth += 1
+        shared[same] = depth
+    return shared
+
+
+def one_edit_apart(words: list[str], lists: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of words that one insertion, deletion or replacement separates, both ways round.
+
+    ``words`` are sorted within each of the ``lists`` (ascending numbers); only words of one list are
+    compared. All words go down their lists together, a letter at a time: a range of words
+    with a common prefix has one row of the edit matrix, which its parts go on from.
+    """
+    letters = np.frombuffer("".join(words).encode("utf-32-le") + bytes(12), np.uint32)
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    starts = np.cumsum(sizes) - sizes
+    shared = shared_prefixes(letters, starts, sizes, lists)
+
+    def letter(word, place):
+        return np.where((place >= 0) & (place < sizes[word]), letters[np.maximum(starts[word] + place, 0)], 0)
+
+    for at in range(0, len(words), SLICE):
+        word = np.arange(at, min(at + SLICE, len(words)))
+        low, high = np.searchsorted(lists, lists[word]), np.searchsorted(lists, lists[word], "right")
+        # Edits between the prefix and as many letters of the word, less one, and plus one.
+        left, middle, right = np.full(len(word), 2), np.zeros(len(word), int), np.ones(len(word), int)
+        depth = 0
+        while len(word):
+            gap = sizes[word] - depth
+            edits = np.select([gap == 0, gap == -1, gap == 1], [middle, left, right], 2)
+            found = (sizes[low] == depth) & (edits == 1)
+            yield word[found], low[found]
+            # Cut each range where the next letter changes; a word that ends here has none.
+            cuts = np.append(np.flatnonzero(shared <= depth), len(words))
+            first = np.searchsorted(cuts, low)
+            parts = np.searchsorted(cuts, high) - first
+            part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts - first, parts)
+            word, left, middle, right = (np.repeat(x, parts) for x in (word, left, middle, right))
+            low, high = cuts[part], cuts[part + 1]
+            following = letter(low, depth)
+            left = np.minimum(left + (following != letter(word, depth - 1)), middle + 1)
+            middle = np.minimum(np.minimum(middle + (following != letter(word, depth)), right + 1), left + 1)
+            right = np.minimum(right + (following != letter(word, depth + 1)), middle + 1)
+            near = (sizes[low] > depth) & (np.minimum(np.minimum(left, middle), right) < 2)
+            word, low, high, left, middle, right = (x[near] for x in (word, low, high, left, middle, right))
+            depth += 1
+
+
+def whole_lists(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted batches cut so that no list is divided, and the number of the list of each row."""
+    held = None
+    for batch in chain(batches, [None]):
+        rows = held if batch is None else batch if held is None else pa.concat_batches([held, batch])
+        if rows is None or not rows.num_rows:
             continue
-        inner = sorted((word[low : high + len(word) - length], word, n) for word, n in members)
-        for i, j in one_edit_apart([middle for middle, _, _ in inner]):
-            (_, a, n), (_, b, m) = inner[i], inner[j]
-            # A pair can be in several lists; it counts in that of the first letter that differs.
-            place = min(len(commonprefix((a, b))), length - 1)
-            outside = a[:low] == b[:low] and a[len(a) - length + high :] == b[len(b) - length + high :]
-            if min(len(a), len(b)) == length and low <= place < high and outside:
-                found += [(a, b, m), (b, a, n)]
-        if len(found) > 10_000:
-            yield _pairs(found)
-            found = []
-    yield _pairs(found)
+        changes = np.zeros(rows.num_rows, bool)
+        for column in rows.columns[:keys]:
+            changes[1:] |= np.diff(column.to_numpy()) != 0
+        lists = np.cumsum(changes)
+        end = rows.num_rows if batch is None else int(np.searchsorted(lists, lists[-1]))
+        held = rows.slice(end)
+        # A word alone in its list has no near word there.
+        several = np.bincount(lists)[lists] > 1
+        several[end:] = False
+        yield rows.filter(pa.array(several)), lists[several]
 
 
-def _pairs(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [[], [], []]
-    return pa.record_batch([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int64())], ["word", "near", "near_n"])
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, lists in whole_lists(batches, keys=4):
+        length, low, high, _ = (column.to_numpy() for column in rows.columns[:4])
+        inner, words = rows.column("inner").to_pylist(), rows.column("word").to_pylist()
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        for a, b in one_edit_apart(inner, lists):
+            fits = np.minimum(sizes[a], sizes[b]) == length[a]
+            a, b = a[fits], b[fits]
+            kept = []
+            for i, j, start, end, size in zip(a.tolist(), b.tolist(), low[a].tolist(), high[a].tolist(), length[a].tolist(), strict=True):
+                shorter, longer = sorted((inner[i], inner[j]), key=len)
+                # A letter added at the end of a region is also one added at the start of the next.
+                again = end < size and len(shorter) < len(longer) and longer.startswith(shorter)
+                kept.append(not again and words[i][:start] == words[j][:start])
+            a, b = pa.array(a[kept] if kept else a), pa.array(b[kept] if kept else b)
+            yield pa.record_batch([rows.column("word").take(a), rows.column("word").take(b), rows.column("n").take(b)], ["word", "near", "near_n"])
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
@@ -98,8 +134,9 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     )
     outside = F.xxhash64(F.expr("left(word, low)"), F.expr("right(word, length - high)"))
     keys = ["length", "low", "high", "outside"]
-    lists = cut.withColumn("outside", outside).select(*keys, "word", "n")
-    return lists.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_scan, "word string, near string, near_n bigint")
+    inner = F.expr("substring(word, low + 1, high - low + length(word) - length)")
+    lists = cut.select("length", "low", "high", outside.alias("outside"), inner.alias("inner"), "word", "n")
+    return lists.repartition(*keys).sortWithinPartitions(*keys, "inner").mapInArrow(_scan, "word string, near string, near_n bigint")
 
 
 def last_forms(forms: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -38,14 +40,22 @@ def by_pairs(counts: dict[str, int]) -> set[tuple]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.sets(st.text("abé", max_size=6), max_size=25))
-def test_scan_of_a_sorted_list(words):
-    words = sorted(words)
-    want = {(i, j) for i in range(len(words)) for j in range(i + 1, len(words)) if near(words[i], words[j])}
-    got = list(spelling.one_edit_apart(words))
+@given(st.lists(st.sets(st.text("abé", max_size=6), max_size=12), max_size=4))
+def test_scan_of_sorted_lists(lists):
+    rows = [(number, word) for number, words in enumerate(lists) for word in sorted(words)]
+    want = {(i, j) for i, a in enumerate(rows) for j, b in enumerate(rows) if a[0] == b[0] and near(a[1], b[1])}
+    found = spelling.one_edit_apart([word for _, word in rows], np.array([number for number, _ in rows], int))
+    got = [pair for a, b in found for pair in zip(a.tolist(), b.tolist(), strict=True)]
     assert len(got) == len(want) and set(got) == want
 
 
+def test_lists_are_not_divided():
+    numbers = [1, 2, 2, 3, 3, 3, 3, 3, 4, 5, 5]
+    batches = [pa.record_batch([pa.array(numbers[i : i + 2], pa.int64())], ["key"]) for i in range(0, len(numbers), 2)]
+    parts = [(rows.column(0).to_pylist(), len(set(lists.tolist()))) for rows, lists in spelling.whole_lists(iter(batches), 1)]
+    assert [part for part in parts if part[0]] == [([2, 2], 1), ([3] * 5, 1), ([5, 5], 1)]
+
+
 def test_groups_equal_all_pairs(spark):
     rng = random.Random(6)
     words = {"".join(rng.choices("abc", k=rng.randint(1, 7))) for _ in range(700)}
