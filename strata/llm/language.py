@@ -10,14 +10,16 @@ in the executors on batches of windows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.arrays import LOWER, slices, utf8
+from strata.llm.storage import free_name
 
 #: Language given to texts that are null or hold no letter.
 UNDETERMINED = "und"
@@ -223,10 +225,53 @@ def identify(documents: DataFrame, net: ByteNet, id_column: str = "doc_id", text
     )
 
 
-def keep_identified(documents: DataFrame, net: ByteNet, text_column: str = "text") -> DataFrame:
-    """Rows of ``documents`` whose text is in a language: not null and not without letters.
+def language_of(text: Column, net: ByteNet) -> Column:
+    """``(language, score)`` of each text. Only the text itself goes to Python."""
+    score = _predict(net)
 
-    Columns and values stay as they are.
+    @F.arrow_udf("language string, score double")
+    def predicted(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            unused = pa.nulls(len(column))
+            batch = pa.record_batch([unused, column, unused], ["id", "text", "lettered"])
+            parts = pa.Table.from_batches(score([batch])).combine_chunks() if len(column) else None
+            names = parts["lang_pred"].combine_chunks() if parts else pa.array([], pa.string())
+            scores = parts["score"].combine_chunks() if parts else pa.array([], pa.float64())
+            yield pa.StructArray.from_arrays([names, scores], ["language", "score"])
+
+    return predicted(text)
+
+
+def add_language(documents: DataFrame, net: ByteNet, text_column: str = "text", language: str = "language", score: str = "language_score") -> DataFrame:
+    """``documents`` with the language of each text and its score, from 0 to 1.
+
+    The whole text counts. One that is null or holds no letter gets ``und`` and 0.
+    """
+    text = F.col(text_column).cast("string")
+    lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    found = free_name(documents, "found")
+    marked = documents.withColumn(found, language_of(text, net))
+    named = F.when(lettered, F.col(found)["language"]).otherwise(UNDETERMINED)
+    return marked.withColumns({language: named, score: F.when(lettered, F.col(found)["score"]).otherwise(0.0)}).drop(found)
+
+
+def keep_languages(
+    documents: DataFrame,
+    net: ByteNet,
+    languages: Sequence[str] | None = None,
+    min_score: float = 0.5,
+    text_column: str = "text",
+) -> DataFrame:
+    """Rows of ``documents`` whose text is in one of ``languages`` (default: any that ``net`` knows).
+
+    Texts without letters and those that score below ``min_score``, because they mix
+    languages or are in none, are dropped. Columns and values stay as they are, whatever
+    their names; repeated rows are each judged; an empty table gives no rows. A net that was
+    trained on no labels knows no language and raises ``ValueError``.
     """
-    marked = identify(documents.withColumn("_row", F.struct(*documents.columns)), net, "_row", text_column)
-    return marked.where(F.col("lang_pred") != UNDETERMINED).select("_row.*")
+    if not net.labels:
+        raise ValueError("no language is known: none of the training texts had a label")
+    language, score = free_name(documents, "language"), free_name(documents, "language_score")
+    judged = add_language(documents, net, text_column, language, score)
+    wanted = F.col(language).isin(list(net.labels if languages is None else languages))
+    return judged.where(wanted & (F.col(score) >= min_score)).drop(language, score)

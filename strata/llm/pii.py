@@ -19,7 +19,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.storage import stored
+from strata.llm.storage import free_name, stored
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -175,19 +175,21 @@ def listed(spans: Column) -> Column:
 def redact(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``documents`` with every identifier replaced by its kind in brackets, as ``[email]``.
 
-    Columns, rows and all other text stay as they are.
+    Columns, rows and all other text stay as they are. Null and empty texts hold nothing to
+    replace; an empty table gives no rows; columns may have any names.
     """
+    key, spans = free_name(documents, "text_key"), free_name(documents, "spans")
     found = find_personal_data(documents, id_column, text_column).where(F.size("spans") > 0)
-    found = found.select(F.col("text_key").alias("_text_key"), F.col("spans").alias("_spans")).dropDuplicates(["_text_key"])
+    found = found.select(F.col("text_key").alias(key), F.col("spans").alias(spans)).dropDuplicates([key])
     text = F.col(text_column)
 
     def piece(span: Column, i: Column) -> Column:
-        done = F.coalesce(F.array_max(F.transform(F.slice("_spans", F.lit(1), i), lambda s: s["end"])), F.lit(0))
+        done = F.coalesce(F.array_max(F.transform(F.slice(spans, F.lit(1), i), lambda s: s["end"])), F.lit(0))
         between = F.substring(text, done + 1, F.greatest(span["start"] - done, F.lit(0)))
         return F.when(span["start"] >= done, F.concat(between, F.lit("["), span["kind"], F.lit("]"))).otherwise("")
 
-    last = F.array_max(F.transform("_spans", lambda s: s["end"]))
-    masked = F.concat(F.array_join(F.transform("_spans", piece), ""), F.substring(text, last + 1, F.length(text)))
-    keyed = documents.withColumn("_text_key", _key(F.col(id_column), F.coalesce(text.cast("string"), F.lit(""))))
-    joined = keyed.join(found, "_text_key", "left")
-    return joined.withColumn(text_column, F.when(F.col("_spans").isNotNull(), masked).otherwise(text)).select(*documents.columns)
+    last = F.array_max(F.transform(spans, lambda s: s["end"]))
+    masked = F.concat(F.array_join(F.transform(spans, piece), ""), F.substring(text, last + 1, F.length(text)))
+    keyed = documents.withColumn(key, _key(F.col(id_column), F.coalesce(text.cast("string"), F.lit(""))))
+    joined = keyed.join(found, key, "left")
+    return joined.withColumn(text_column, F.when(F.col(spans).isNotNull(), masked).otherwise(text)).drop(key, spans)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from strata.llm.language import identify, learn
+from strata.llm.language import add_language, identify, keep_languages, learn
 
 #: Syllables of two made-up languages.
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "ré"], "bb": ["sch", "ver", "ung", "ein", "ß"]}
@@ -38,3 +39,22 @@ def test_without_labels_or_rows(spark):
     assert identify(empty, net).count() == 0
     one = empty.sparkSession.createDataFrame([(1, "text", None)], empty.schema).withColumn("score", F.lit("clash"))
     assert [tuple(r) for r in identify(one, net).collect()] == [(1, "und", 0.0)]
+
+
+def test_unwanted_and_unclear_texts_are_dropped(spark):
+    rng = random.Random(3)
+    rows = [(i, sentence(rng, lang, 40), lang, "x") for i, lang in enumerate(["aa", "bb"] * 40)]
+    rows += [(90, None, None, None), (91, "123 !", None, "x"), (92, "", "aa", "x")]
+    columns = "doc_id bigint, text string, lang string, `crawl date` string"
+    frame = spark.createDataFrame(rows, columns).withColumn("language", F.lit("clash"))
+    net = learn(frame, steps=120, batch=32)
+    plain = {r.doc_id: (r.lang_pred, round(r.score, 9)) for r in identify(frame, net).collect()}
+    added = {r.doc_id: (r.own, round(r.sure, 9)) for r in add_language(frame, net, language="own", score="sure").collect()}
+    assert added == plain
+    kept = keep_languages(frame, net, ["bb"])
+    assert kept.columns == frame.columns and {r.lang for r in kept.collect()} == {"bb"}
+    assert {r.doc_id for r in keep_languages(frame, net).collect()} == set(range(80))
+    assert {r.doc_id for r in keep_languages(frame, net, min_score=0).collect()} == set(range(80))
+    assert keep_languages(frame, net, min_score=1.01).count() == keep_languages(frame.limit(0), net).count() == 0
+    with pytest.raises(ValueError, match="no language"):
+        keep_languages(frame, learn(frame.limit(0)))

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -51,3 +52,20 @@ def test_near_duplicates_with_repeated_and_null_ids(spark):
     kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
     assert kept.columns == ["doc_id", "text"]
     assert {tuple(r) for r in kept.collect()} == {(1, a), (2, b), (None, c), (3, d), (3, None)} and kept.count() == 5
+
+
+def test_leaks_without_an_id_and_clashing_names(spark, scratch_dir):
+    rng = random.Random(9)
+    item, clean = (" ".join("".join(rng.choices(SYLLABLES["aa"], k=3)) for _ in range(60)) for _ in range(2))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(None, item), (None, clean), (4, item), (4, clean), (5, "word " * 60_000 + item), (6, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for name in ("key", "_key", "text_key", "spans", "crawl date", "a.b"):
+        docs = docs.withColumn(name, F.lit(name))
+    kept = corpus_pipeline.without_benchmarks(spark, docs, scratch_dir)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, clean), (4, clean), (6, None), (7, "")}
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        result = stage(spark, docs, scratch_dir)
+        assert result.columns == docs.columns
+        assert {tuple(r)[2:] for r in result.collect()} == {tuple(docs.columns[2:])}
+        assert stage(spark, docs.limit(0), scratch_dir).count() == 0
