@@ -14,31 +14,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import decontaminate, language, packing, pii, simhash
-from strata.llm.storage import stored
+from strata.llm.storage import free_name, stored
+
+
+#: A clean text of a word or two may score little more than a guess, so only worse ones go.
+LEAST_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in an identifiable language."""
-    return language.keep_identified(docs, language.learn(docs))
+    """Keep documents that are clearly in one of the languages that labelled ones have.
+
+    Null texts and texts without letters go. Without any labelled document this raises ``ValueError``.
+    """
+    if docs.isEmpty():
+        return docs
+    return language.keep_languages(docs, language.learn(docs), min_score=LEAST_SCORE)
+
+
+def with_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells rows apart by id and text, as ids can repeat or be null."""
+    name = free_name(docs, "key")
+    known = F.coalesce("doc_id", F.lit(0)).alias("id")
+    key = F.struct(F.isnull("doc_id").alias("unknown"), known, F.xxhash64("text").alias("text"))
+    return docs.withColumn(name, key), name
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id.
 
-    Ids can repeat or be null, so rows are told apart by id and text; of equal ones any stays.
+    Of rows with equal id and text any stays; one with an id stays rather than one without.
+    Texts that are null or hold no word are alike. An empty table stays empty.
     """
-    key = F.struct(F.isnull("doc_id").alias("unknown"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
-    keyed = docs.withColumn("_key", key)
-    groups = simhash.near_duplicate_groups(keyed, shingle=3, radius=3, id_column="_key")
-    others = groups.where("_key != component_id").select("_key")
-    return keyed.join(others, "_key", "left_anti").dropDuplicates(["_key"]).select(*docs.columns)
+    keyed, key = with_keys(docs)
+    groups = simhash.near_duplicate_groups(keyed, shingle=3, radius=3, id_column=key)
+    others = groups.where(F.col(key) != F.col("component_id")).select(key)
+    return keyed.join(others, key, "left_anti").dropDuplicates([key]).drop(key)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item, whole or edited."""
+    """Drop documents that contain a benchmark item, whole or edited.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts hold no item.
+    """
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = decontaminate.find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed, key = with_keys(docs)
+    leaks = decontaminate.find_leaks(keyed, benchmark, id_column=key).select(key).distinct()
+    return keyed.join(leaks, key, "left_anti").drop(key)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
