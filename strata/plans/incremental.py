@@ -142,21 +142,21 @@ class BatchRefresh:
         )
         daily = daily.groupBy("sale_date").agg(as_money(F.sum("daily_revenue")).alias("daily_revenue"))
         slot = self._slot_of(step)
-        self.store.overwrite(daily, f"daily_totals_{slot}")
+        self.store.overwrite_in_place(daily, f"daily_totals_{slot}")
 
         products = self._totals("product", step - 1).unionByName(gold.product_totals(added))
         products = products.groupBy("product").agg(
             as_money(F.sum("total_revenue")).alias("total_revenue"),
             F.sum("total_units").alias("total_units"),
         )
-        self.store.overwrite(products, f"product_totals_{slot}")
+        self.store.overwrite_in_place(products, f"product_totals_{slot}")
 
         stored_daily = self.store.scan(f"daily_totals_{slot}", DAILY_TOTALS)
-        self.store.overwrite(
+        self.store.overwrite_in_place(
             gold.rolling_average(stored_daily).orderBy("sale_date"), "gold_daily_summary"
         )
         stored_products = self.store.scan(f"product_totals_{slot}", PRODUCT_TOTALS)
-        self.store.overwrite(
+        self.store.overwrite_in_place(
             gold.rank_products(stored_products)
             .select("product", "total_revenue", "total_units", "rank")
             .orderBy("rank", "product"),

@@ -43,8 +43,9 @@ def feed_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.build_top_products(feed_silver(spark, data_dir))
 
 
-def _store(spark: SparkSession, job: str, data_dir: str) -> TableStore:
-    return TableStore(spark, job_root(spark, job, data_dir))
+def stored_tables(spark: SparkSession, data_dir: str) -> TableStore:
+    """The stored layers of the feed in ``data_dir``, shared by all jobs that write or read them."""
+    return TableStore(spark, job_root(spark, "tables", data_dir))
 
 
 # -- layer builds -------------------------------------------------------------
@@ -53,7 +54,7 @@ def _store(spark: SparkSession, job: str, data_dir: str) -> TableStore:
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored silver table with silver rows of the feed."""
     check_prices(read_feed(spark, data_dir))
-    store = _store(spark, "build_silver", data_dir)
+    store = stored_tables(spark, data_dir)
     store.overwrite(feed_silver(spark, data_dir), "silver_sales")
     return store.scan("silver_sales")
 
@@ -61,7 +62,7 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored gold daily summary with one built from the feed."""
     check_prices(read_feed(spark, data_dir))
-    store = _store(spark, "build_daily_summary", data_dir)
+    store = stored_tables(spark, data_dir)
     store.overwrite(reports.sort_for_write(feed_daily_summary(spark, data_dir), "sale_date"),
                     "gold_daily_summary")
     return store.scan("gold_daily_summary")
@@ -70,7 +71,7 @@ def build_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored gold leaderboard with one built from the feed."""
     check_prices(read_feed(spark, data_dir))
-    store = _store(spark, "build_top_products", data_dir)
+    store = stored_tables(spark, data_dir)
     store.overwrite(reports.sort_for_write(feed_top_products(spark, data_dir), "rank", "product"),
                     "gold_top_products")
     return store.scan("gold_top_products")
@@ -81,23 +82,17 @@ def build_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_daily_summary(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """Newest ``n`` rows of the stored daily summary; empty if it was never built."""
-    check_prices(read_feed(spark, data_dir))
-    store = _store(spark, "latest_daily_summary", data_dir)
-    store.overwrite(feed_daily_summary(spark, data_dir), "gold_daily_summary")
-    return reports.latest_days(store.scan_or_empty("gold_daily_summary"), n)
+    return reports.latest_days(stored_tables(spark, data_dir).scan_or_empty("gold_daily_summary"), n)
 
 
 def product_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole stored leaderboard in rank order; empty if it was never built."""
-    check_prices(read_feed(spark, data_dir))
-    store = _store(spark, "product_leaderboard", data_dir)
-    store.overwrite(feed_top_products(spark, data_dir), "gold_top_products")
-    return reports.leaderboard(store.scan_or_empty("gold_top_products"))
+    return reports.leaderboard(stored_tables(spark, data_dir).scan_or_empty("gold_top_products"))
 
 
 def bronze_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The ``n`` lowest-id bronze rows with the total bronze row count."""
-    return reports.bronze_preview(feed_bronze(spark, data_dir), n)
+    """The ``n`` lowest-id rows of stored bronze with its row count; empty if it was never loaded."""
+    return reports.bronze_preview(stored_tables(spark, data_dir).scan_or_empty("bronze_sales"), n)
 
 
 def top_k_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -148,10 +143,11 @@ def missing_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store kept rows as silver and rejected ones beside them; the rejects and the rules each broke."""
     check_prices(read_feed(spark, data_dir))
-    store = _store(spark, "split_rejects", data_dir)
+    store = stored_tables(spark, data_dir)
     kept, rejected = silver.split_rejects(feed_bronze(spark, data_dir))
-    store.overwrite(kept, "silver_sales")
-    store.overwrite(rejected, "rejects")
+    with store.update() as update:
+        update.write(kept, "silver_sales")
+        update.write(rejected, "rejects")
     return store.scan("rejects", rejected.schema)
 
 
@@ -165,7 +161,7 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     :class:`pipeline.LoadRejected`, which carries the report.
     """
     check_prices(read_feed(spark, data_dir))
-    store = _store(spark, "load_bronze", data_dir)
+    store = stored_tables(spark, data_dir)
     return pipeline.load_bronze(feed_bronze(spark, data_dir), store)
 
 
@@ -175,21 +171,21 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     A failed bronze check raises :class:`pipeline.LoadRejected` before any write.
     """
     check_prices(read_feed(spark, data_dir))
-    store = _store(spark, "full_refresh", data_dir)
+    store = stored_tables(spark, data_dir)
     return pipeline.full_refresh(feed_bronze(spark, data_dir), store)
 
 
 def refresh_from_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all layers from the newest version of each sale, incomplete sales set aside."""
     return pipeline.refresh_from_latest_versions(
-        read_feed(spark, data_dir), _store(spark, "refresh_from_latest_versions", data_dir)
+        read_feed(spark, data_dir), stored_tables(spark, data_dir)
     )
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the layers from unvalidated bronze and return the figures of that run."""
     check_prices(read_feed(spark, data_dir))
-    store = _store(spark, "run_metrics", data_dir)
+    store = stored_tables(spark, data_dir)
     pipeline.write_layers(feed_bronze(spark, data_dir), store)
     return store.scan("run_metrics", pipeline.RUN_METRICS)
 
@@ -433,10 +429,10 @@ def sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_feed_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the earlier silver snapshot up to date with the feed, keeping sales only it has."""
-    store = _store(spark, "merge_feed_into_silver", data_dir)
+    store = stored_tables(spark, data_dir)
     current = versions.current_silver(read_feed(spark, data_dir))
-    store.publish(versions.merge_silver(read_table(spark, data_dir, "silver_snapshot"), current), "silver_sales")
-    return store.published("silver_sales")
+    store.overwrite(versions.merge_silver(read_table(spark, data_dir, "silver_snapshot"), current), "silver_sales")
+    return store.scan("silver_sales")
 
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
@@ -451,6 +447,6 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_table_status(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Refresh the stored tables, then report their rows, newest sale date and freshness."""
-    store = _store(spark, "refresh_from_latest_versions", data_dir)
+    store = stored_tables(spark, data_dir)
     pipeline.refresh_from_latest_versions(read_feed(spark, data_dir), store)
     return pipeline.stored_table_status(store, as_of)

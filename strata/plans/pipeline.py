@@ -2,8 +2,8 @@
 
 Order of work in a refresh: validate bronze (nothing is written if a check
 fails), write bronze, build silver from the *stored* bronze, then both gold
-tables from the *stored* silver. Each write replaces its whole table, so a rerun
-after a stop at any point rebuilds the same four tables. Run figures are
+tables from the *stored* silver. Readers see all new tables
+at once, when the last is complete, so a run that stops changes nothing and can be repeated. Run figures are
 collected with ``DataFrame.observe`` while the tables are written, so they cost
 no extra scan and always describe the run that wrote the tables.
 """
@@ -80,68 +80,54 @@ def load_bronze(bronze: DataFrame, store: TableStore) -> DataFrame:
 
 @dataclass
 class RunFigures:
+    """Rows and revenue of each table written, and the figures stored as ``run_metrics``."""
+
     rows: dict[str, int]
+    revenue: dict[str, Decimal | None]
     metrics: Row
 
 
-def write_layers(bronze: DataFrame, store: TableStore) -> RunFigures:
-    """Write bronze, silver and both gold tables in order, observing run figures."""
-    spark = bronze.sparkSession
-    seen_bronze = Observation("bronze")
-    store.overwrite(
-        bronze.select(*BRONZE_COLUMNS).observe(
-            seen_bronze,
-            F.count(F.lit(1)).alias("rows"),
-            F.min("sale_date").alias("min_date"),
-            F.max("sale_date").alias("max_date"),
-        ),
-        "bronze_sales",
-    )
-    seen_silver = Observation("silver")
-    store.overwrite(
-        silver.build_silver(store.scan("bronze_sales")).observe(
-            seen_silver,
-            F.count(F.lit(1)).alias("rows"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("unit_price").alias("prices"),
-        ),
-        "silver_sales",
-    )
-    stored_silver = store.scan("silver_sales")
-    seen_daily = Observation("daily")
-    store.overwrite(
-        gold.build_daily_summary(stored_silver)
-        .orderBy("sale_date")
-        .observe(seen_daily, F.count(F.lit(1)).alias("rows")),
-        "gold_daily_summary",
-    )
-    seen_top = Observation("top")
-    store.overwrite(
-        gold.build_top_products(stored_silver)
-        .orderBy("rank", "product")
-        .observe(seen_top, F.count(F.lit(1)).alias("rows")),
-        "gold_top_products",
-    )
-    b, s, d, t = seen_bronze.get, seen_silver.get, seen_daily.get, seen_top.get
-    metrics = Row(
-        rows_loaded=b["rows"],
-        min_sale_date=b["min_date"],
-        max_sale_date=b["max_date"],
-        date_range=_date_range(b["min_date"], b["max_date"]),
-        rows_enriched=s["rows"],
-        total_revenue=_cents(s["revenue"]),
-        avg_unit_price=_mean_half_up(s["prices"], s["rows"]),
-        days_covered=d["rows"],
-        product_count=t["rows"],
-    )
-    store.overwrite(spark.createDataFrame([metrics], RUN_METRICS), "run_metrics")
-    rows = {
-        "bronze_sales": b["rows"],
-        "silver_sales": s["rows"],
-        "gold_daily_summary": d["rows"],
-        "gold_top_products": t["rows"],
-    }
-    return RunFigures(rows=rows, metrics=metrics)
+def write_layers(bronze: DataFrame, store: TableStore, quarantine: DataFrame | None = None) -> RunFigures:
+    """Write bronze, silver and both gold tables in order, observing run figures.
+
+    Silver is built from the bronze just written, gold from the silver just written. Readers
+    see the new tables together when all are complete, ``quarantine`` included if given.
+    """
+    seen = {name: Observation(name) for name in (*LAYER_ORDER, "quarantine")}
+    rows = F.count(F.lit(1)).alias("rows")
+    with store.update() as update:
+        if quarantine is not None:
+            update.write(quarantine.observe(seen["quarantine"], rows), "quarantine")
+        dates = F.min("sale_date").alias("min_date"), F.max("sale_date").alias("max_date")
+        update.write(bronze.select(*BRONZE_COLUMNS).observe(seen["bronze_sales"], rows, *dates), "bronze_sales")
+        sums = F.sum("revenue").alias("revenue"), F.sum("unit_price").alias("prices")
+        built = silver.build_silver(update.scan("bronze_sales"))
+        update.write(built.observe(seen["silver_sales"], rows, *sums), "silver_sales")
+        stored_silver = update.scan("silver_sales")
+        daily = gold.build_daily_summary(stored_silver).orderBy("sale_date")
+        total = F.sum("daily_revenue").alias("revenue")
+        update.write(daily.observe(seen["gold_daily_summary"], rows, total), "gold_daily_summary")
+        top = gold.build_top_products(stored_silver).orderBy("rank", "product")
+        total = F.sum("total_revenue").alias("revenue")
+        update.write(top.observe(seen["gold_top_products"], rows, total), "gold_top_products")
+        found = {name: seen[name].get for name in LAYER_ORDER}
+        b, s = found["bronze_sales"], found["silver_sales"]
+        metrics = Row(
+            rows_loaded=b["rows"],
+            min_sale_date=b["min_date"],
+            max_sale_date=b["max_date"],
+            date_range=_date_range(b["min_date"], b["max_date"]),
+            rows_enriched=s["rows"],
+            total_revenue=_cents(s["revenue"]),
+            avg_unit_price=_mean_half_up(s["prices"], s["rows"]),
+            days_covered=found["gold_daily_summary"]["rows"],
+            product_count=found["gold_top_products"]["rows"],
+        )
+        update.write(store.spark.createDataFrame([metrics], RUN_METRICS), "run_metrics")
+    if quarantine is not None:
+        found["quarantine"] = seen["quarantine"].get
+    revenue = {name: _cents(figures.get("revenue")) for name, figures in found.items()}
+    return RunFigures({name: figures["rows"] for name, figures in found.items()}, revenue, metrics)
 
 
 def full_refresh(bronze: DataFrame, store: TableStore) -> DataFrame:
@@ -155,9 +141,6 @@ def full_refresh(bronze: DataFrame, store: TableStore) -> DataFrame:
 
 
 REFRESHED = T.StructType(WRITTEN.fields + [T.StructField("revenue", T.DecimalType(38, 2))])
-WRITE_TIMES = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("written_at", T.TimestampType())]
-)
 
 
 def refresh_from_latest_versions(feed: DataFrame, store: TableStore) -> DataFrame:
@@ -165,22 +148,14 @@ def refresh_from_latest_versions(feed: DataFrame, store: TableStore) -> DataFram
 
     A newest version with a null in a bronze column, or a price that does not fit the
     bronze type, is stored in ``quarantine``; no older version takes its place.
-    The rest must pass the bronze checks before any table is replaced. The table
-    ``write_times`` records when each was written.
+    The rest must pass the bronze checks before any table is replaced.
     """
-    spark = feed.sparkSession
     newest = checkpointed(silver.latest_versions(feed).withColumn("complete", is_complete()))
     bronze = bronze_rows(newest.where("complete"))
     validate_or_raise(bronze_load_report(bronze), "bronze_sales")
-    quarantine = newest.where(~F.col("complete")).drop("complete")
-    store.overwrite(quarantine, "quarantine")
-    rows = write_layers(bronze, store).rows
-    rows["quarantine"] = store.scan("quarantine", quarantine.schema).count()
-    now = datetime.now(timezone.utc)
-    store.overwrite(spark.createDataFrame([(name, now) for name in rows], WRITE_TIMES), "write_times")
-    amounts = {"silver_sales": "revenue", "gold_daily_summary": "daily_revenue", "gold_top_products": "total_revenue"}
-    revenue = {name: store.scan(name).agg(F.sum(column)).first()[0] for name, column in amounts.items()}
-    return spark.createDataFrame([(name, n, revenue.get(name)) for name, n in rows.items()], REFRESHED)
+    written = write_layers(bronze, store, newest.where(~F.col("complete")).drop("complete"))
+    rows = [(name, n, written.revenue[name]) for name, n in written.rows.items()]
+    return feed.sparkSession.createDataFrame(rows, REFRESHED)
 
 
 TABLE_STATUS = T.StructType(
@@ -198,15 +173,12 @@ TABLE_STATUS = T.StructType(
 def stored_table_status(store: TableStore, as_of: datetime | None = None, contract: Contract | None = None) -> DataFrame:
     """Rows, newest sale date and freshness of each stored layer at ``as_of`` (default: now).
 
-    Only stored tables are read. A table passes while its last write, as recorded in
-    ``write_times``, is no older than the contract allows; a missing one does not pass.
+    Only stored tables are read. A table passes while its last write, as the store's log
+    has it, is no older than the contract allows; a missing one does not pass.
     """
     contract = contract or Contract.load()
     clock = (as_of or datetime.now(timezone.utc)).timestamp()
-    written = {}
-    if store.exists("write_times", WRITE_TIMES):
-        times = store.scan("write_times", WRITE_TIMES).select("table_name", "written_at", F.unix_micros("written_at").alias("micros"))
-        written = {r.table_name: r for r in times.collect()}
+    written = store.versions()
     rows = []
     for name in LAYER_ORDER:
         limit = contract.layer(name).freshness_minutes

@@ -1,23 +1,36 @@
-"""Stored layer tables: one Parquet folder per table under a root folder.
-
-Writes replace a whole table (static overwrite), so reruns never accumulate
-rows. Reads always pass the schema, so an empty table reads back typed.
+"""Stored layer tables, replaced or extended several at a time in one step.
+
+A table is one or more Parquet folders under a root folder. Writers put new rows into new
+folders and then add one record to a log, which names the folders that now make up each
+table. Readers follow the log, so they see all tables of an update or none: a job that stops
+halfway leaves every table as it was, and nobody meets a table that is missing or half written.
+Earlier folders stay for readers that began before; nothing here deletes them. One writer
+at a time may update the same table.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.schemas import TABLES
 
-#: Log of a published table: the folder of each version.
-PUBLISHED = T.StructType([T.StructField("folder", T.StringType()), T.StructField("written_at", T.TimestampType())])
+#: One row per table of an update: the folders that make up the table from then on.
+LOG = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("folders", T.ArrayType(T.StringType())),
+        T.StructField("written_at", T.TimestampType()),
+        T.StructField("micros", T.LongType()),
+    ]
+)
 
 
 class TableStore:
@@ -37,17 +50,29 @@ class TableStore:
             raise KeyError(f"no schema known for table {table!r}; pass one")
         return TABLES[table]
 
+    def versions(self) -> dict[str, Row]:
+        """The newest log row of each table that was ever written through an update."""
+        try:
+            log = self.spark.read.schema(LOG).parquet(self.path("_log"))
+        except AnalysisException as error:
+            if _is_missing_path(error):
+                return {}
+            raise
+        newest = log.groupBy("table_name").agg(F.max_by(F.struct("folders", "written_at", "micros"), "micros").alias("v"))
+        return {row.table_name: row.v for row in newest.collect()}
+
+    def _read(self, folders: list[str], table: str, schema: T.StructType | None) -> DataFrame:
+        return self.spark.read.schema(self.schema(table, schema)).parquet(*map(self.path, folders))
+
     def scan(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """Full scan of a stored table; fails if it does not exist."""
-        return self.spark.read.schema(self.schema(table, schema)).parquet(self.path(table))
+        """The rows of a stored table as they are now; fails if it does not exist."""
+        version = self.versions().get(table)
+        return self._read(version.folders if version else [table], table, schema)
 
     def exists(self, table: str, schema: T.StructType | None = None) -> bool:
-        """Whether the table's folder exists (an empty folder is an empty table)."""
-        reader = self.spark.read
-        if schema is not None or table in TABLES:
-            reader = reader.schema(self.schema(table, schema))
+        """Whether the table was ever stored (it may be empty)."""
         try:
-            reader.parquet(self.path(table))
+            self.scan(table, schema or TABLES.get(table, T.StructType()))
         except AnalysisException as error:
             if _is_missing_path(error):
                 return False
@@ -62,36 +87,64 @@ class TableStore:
 
     def ensure(self, table: str, schema: T.StructType | None = None) -> None:
         """Create an empty typed table if absent; leave an existing one alone."""
-        empty = self.spark.createDataFrame([], self.schema(table, schema))
-        empty.write.mode("ignore").parquet(self.path(table))
+        if not self.exists(table, schema):
+            self.overwrite(self.spark.createDataFrame([], self.schema(table, schema)), table)
 
-    def overwrite(self, frame: DataFrame, table: str) -> None:
-        """Replace every row of ``table`` with ``frame``.
+    @contextmanager
+    def update(self) -> Iterator[Update]:
+        """Write several tables that readers get to see together, when the block ends.
 
-        Spark clears the old table before it computes the new rows, so input that
-        can fail a job must be checked first.
+        If the block raises, all tables stay as they were.
         """
-        (
-            frame.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .parquet(self.path(table))
-        )
+        update = Update(self)
+        yield update
+        update.commit()
 
-    def publish(self, frame: DataFrame, table: str) -> None:
-        """Replace ``table`` in one step: readers see the old rows until all new ones are stored.
+    def overwrite(self, frame: DataFrame, table: str) -> None:
+        """Replace every row of ``table`` with ``frame`` in one step."""
+        with self.update() as update:
+            update.write(frame, table)
 
-        Each call writes a new folder and then appends its name to a log; a stop in between
-        leaves the log, and so the table, as it was. Earlier folders are kept.
+    def overwrite_in_place(self, frame: DataFrame, table: str) -> None:
+        """Replace ``table`` in its own folder, for tables that only their writer reads.
+
+        Spark clears the old rows before it computes the new ones.
         """
+        frame.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(table))
+
+
+class Update:
+    """Tables written so far in an update, which only the update itself can read."""
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.before = store.versions()
+        self.folders: dict[str, list[str]] = {}
+
+    def write(self, frame: DataFrame, table: str) -> None:
+        """Replace every row of ``table`` with ``frame``."""
         folder = f"{table}_{uuid.uuid4().hex}"
-        frame.write.parquet(self.path(folder))
-        entry = self.spark.createDataFrame([(folder, datetime.now(timezone.utc))], PUBLISHED)
-        entry.coalesce(1).write.mode("append").parquet(self.path(f"{table}_published"))
-
-    def published(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """The rows of ``table`` as last published."""
-        log = self.scan(f"{table}_published", PUBLISHED)
-        return self.scan(log.select(F.max_by("folder", "written_at")).first()[0], self.schema(table, schema))
+        frame.write.parquet(self.store.path(folder))
+        self.folders[table] = [folder]
+
+    def append(self, frame: DataFrame, table: str) -> None:
+        """Add the rows of ``frame`` to ``table``; the rows it has are not copied."""
+        held = self.folders.get(table) or (self.before[table].folders if table in self.before else [])
+        self.write(frame, table)
+        self.folders[table] = [*held, *self.folders[table]]
+
+    def scan(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """The rows that ``table`` will have once the update is complete."""
+        return self.store._read(self.folders[table], table, schema)
+
+    def commit(self) -> None:
+        """Show all written tables to readers: one file in the log names them."""
+        last = max((version.micros for version in self.before.values()), default=0)
+        micros = max(int(datetime.now(timezone.utc).timestamp() * 1e6), last + 1)
+        moment = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
+        rows = [(table, folders, moment, micros) for table, folders in self.folders.items()]
+        if rows:
+            self.store.spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(self.store.path("_log"))
 
 
 def _is_missing_path(error: AnalysisException) -> bool:

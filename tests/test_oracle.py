@@ -15,13 +15,27 @@ def load_report(spark, data_dir):
     return spark.createDataFrame(rejected.value.report, REPORT)
 
 
+def after(build, read):
+    """A read job that finds the table which ``build`` stores."""
+
+    def job(spark, data_dir):
+        build(spark, data_dir)
+        return read(spark, data_dir)
+
+    return job
+
+
+def store_bronze(spark, data_dir):
+    jobs.stored_tables(spark, data_dir).overwrite(jobs.feed_bronze(spark, data_dir), "bronze_sales")
+
+
 CASES = {
     "silver": (jobs.build_silver, oracle.SILVER_SALES),
     "daily_summary": (jobs.build_daily_summary, oracle.DAILY_SUMMARY),
     "top_products": (jobs.build_top_products, oracle.TOP_PRODUCTS),
-    "latest_daily_summary": (jobs.latest_daily_summary, oracle.LATEST_DAILY_SUMMARY),
-    "leaderboard": (jobs.product_leaderboard, oracle.TOP_PRODUCTS),
-    "bronze_preview": (jobs.bronze_preview, oracle.BRONZE_PREVIEW),
+    "latest_daily_summary": (after(jobs.build_daily_summary, jobs.latest_daily_summary), oracle.LATEST_DAILY_SUMMARY),
+    "leaderboard": (after(jobs.build_top_products, jobs.product_leaderboard), oracle.TOP_PRODUCTS),
+    "bronze_preview": (after(store_bronze, jobs.bronze_preview), oracle.BRONZE_PREVIEW),
     "top_k": (jobs.top_k_products, oracle.TOP_K_PRODUCTS),
     "monthly": (jobs.monthly_revenue, oracle.MONTHLY_REVENUE),
     "region_daily": (jobs.region_daily_revenue, oracle.REGION_DAILY_REVENUE),

@@ -16,7 +16,7 @@ from strata.plans import jobs, pipeline
 from strata.plans.incremental import BatchRefresh
 from strata.schemas import BRONZE, FEED, LOAD_BATCHES
 from strata.sources.feed import bronze_rows
-from strata.sources.tables import TableStore
+from strata.sources.tables import TableStore, Update
 from tests.compare import spark_rows
 
 
@@ -84,6 +84,43 @@ def test_failed_refresh_leaves_tables_unchanged(spark, scratch_dir):
     assert {t: spark_rows(store.scan(t)) for t in pipeline.LAYER_ORDER} == before
 
 
+@pytest.mark.parametrize("failing", [1, 3, 5])
+def test_a_refresh_that_stops_while_writing_changes_nothing(spark, scratch_dir, monkeypatch, failing):
+    store = TableStore(spark, scratch_dir)
+    pipeline.full_refresh(sales(spark, CLEAN), store)
+    before = {t: spark_rows(store.scan(t)) for t in pipeline.LAYER_ORDER}
+    times = store.versions()
+    writes, write = [], Update.write
+
+    def stopping(update, frame, table):
+        writes.append(table)
+        if len(writes) == failing:
+            frame = frame.withColumn("late", F.raise_error(F.lit("disk full")))
+        write(update, frame, table)
+
+    monkeypatch.setattr(Update, "write", stopping)
+    with pytest.raises(Exception, match="disk full"):
+        pipeline.full_refresh(sales(spark, CLEAN[:1]), store)
+    assert len(writes) == failing and store.versions() == times
+    assert {t: spark_rows(store.scan(t)) for t in pipeline.LAYER_ORDER} == before
+    monkeypatch.undo()
+    pipeline.full_refresh(sales(spark, CLEAN[:1]), store)
+    assert store.scan("silver_sales").count() == 1
+
+
+def test_appended_rows_join_a_table_when_the_update_ends(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.overwrite(sales(spark, CLEAN), "bronze_sales")
+    reader = store.scan("bronze_sales")
+    with store.update() as update:
+        update.append(sales(spark, CLEAN[:1]), "bronze_sales")
+        update.append(sales(spark, CLEAN[:1]), "bronze_sales")
+        assert store.scan("bronze_sales").count() == len(CLEAN)
+        assert update.scan("bronze_sales").count() == len(CLEAN) + 2
+    assert store.scan("bronze_sales").count() == len(CLEAN) + 2
+    assert reader.count() == len(CLEAN)
+
+
 def test_run_metrics_describe_the_run(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     figures = pipeline.write_layers(sales(spark, CLEAN), store)
@@ -363,7 +400,7 @@ def test_refresh_from_latest_versions(spark, scratch_dir):
             "bronze_sales": (2, None), "silver_sales": (1, Decimal(30)), "gold_daily_summary": (1, Decimal(30)),
             "gold_top_products": (1, Decimal(30)), "quarantine": (2, None),
         }
-    assert store.scan("write_times", pipeline.WRITE_TIMES).count() == 5
+    assert set(store.versions()) == {*pipeline.LAYER_ORDER, "quarantine", "run_metrics"}
 
 
 def test_batch_checksums_equal_zlib(spark, small_dir):
