@@ -133,9 +133,9 @@ class Update:
         self.write(frame, table)
         self.folders[table] = [*held, *self.folders[table]]
 
-    def scan(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """The rows that ``table`` will have once the update is complete."""
-        return self.store._read(self.folders[table], table, schema)
+    def scan(self, table: str, schema: T.StructType | None = None, newest: bool = False) -> DataFrame:
+        """The rows that ``table`` will have once the update is complete, or only those written last."""
+        return self.store._read(self.folders[table][-1:] if newest else self.folders[table], table, schema)
 
     def commit(self) -> None:
         """Show all written tables to readers: one file in the log names them."""
