@@ -306,6 +306,12 @@ def _named_products(feed: DataFrame) -> DataFrame:
     return names.withColumn("normal_name", normal_name_udf("product"))
 
 
+def normal_names(feed: DataFrame) -> DataFrame:
+    """``(name, rows)``: each product name in its normal form, with the feed rows that carry it."""
+    named = _named_products(feed).where(F.col("normal_name") != "")
+    return named.groupBy(F.col("normal_name").alias("name")).agg(F.sum("rows").alias("rows"))
+
+
 def product_catalogue(feed: DataFrame) -> DataFrame:
     """One row per stored product name: its normal form and canonical spelling.
 

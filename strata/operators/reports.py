@@ -239,3 +239,26 @@ def revenue_bridge(silver_rows: DataFrame) -> DataFrame:
         F.coalesce(F.sum((price - price0) * F.col("units")), F.lit(0.0)).alias("price_effect"),
     )
     return bridge.join(months.where("prior is not null").select("month"), "month", "left_semi")
+
+
+def sales_cube(deliveries: DataFrame, batches: DataFrame) -> DataFrame:
+    """Totals for every subset of month, source feed and region, distinct products included.
+
+    ``grouped_by`` names the subset, so a missing feed is told apart from a total over feeds.
+    Sales are first summed per month, feed, region and product; only those sums are multiplied.
+    """
+    by = ["month", "feed", "region"]
+    placed = deliveries.join(batches.select("batch_id", "feed"), "batch_id", "left")
+    placed = placed.withColumn("month", F.trunc("sale_date", "month"))
+    sums = placed.groupBy(*by, "product").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum(F.col("quantity").cast("long")).alias("units"), F.sum("revenue").alias("revenue")
+    )
+    names = F.array(*[F.when(F.grouping(name) == 0, F.lit(name)) for name in by])
+    cube = sums.cube(*by).agg(
+        F.array_join(F.array_compact(names), ",").alias("grouped_by"),
+        F.sum("sales").alias("sales"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.count_distinct("product").alias("products"),
+    )
+    return cube.where("sales > 0").select("grouped_by", *by, "sales", "units", "revenue", "products")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.money import revenue
@@ -68,19 +68,24 @@ def silver_from_feed(feed: DataFrame) -> DataFrame:
 
 
 def latest_versions(
-    feed: DataFrame, key: str = "sale_id", order: Sequence[str] = ("loaded_at", "batch_id")
+    feed: DataFrame,
+    key: str = "sale_id",
+    order: Sequence[str] = ("loaded_at", "batch_id"),
+    over_all: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per key: the version delivered last (largest ``order`` values).
 
+    ``over_all`` adds aggregates over all versions of the key.
+
     ``max_by`` is a regular aggregate, so versions are reduced map-side and a key
     with many deliveries never gathers them in one task. Rows that tie on
     ``order`` within a key are copies of each other in the sales feed.
     """
     others = [c for c in feed.columns if c != key]
     newest = feed.groupBy(key).agg(
-        F.max_by(F.struct(*others), F.struct(*order)).alias("newest")
+        F.max_by(F.struct(*others), F.struct(*order)).alias("newest"), *over_all
     )
-    return newest.select(key, *[F.col(f"newest.{c}").alias(c) for c in others])
+    return newest.select(key, *[F.col(f"newest.{c}").alias(c) for c in others], *newest.columns[2:])
 
 
 def latest_silver(feed: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.money import fits_price, revenue
-from strata.operators.silver import build_silver, latest_versions
+from strata.functions.money import fits_price, revenue, to_cents
+from strata.operators.silver import build_silver, derive_revenue, filter_valid_sales, latest_versions
 from strata.schemas import BRONZE_COLUMNS, SILVER
 from strata.sources.feed import bronze_rows
 
@@ -31,6 +31,14 @@ def current_silver(feed: DataFrame) -> DataFrame:
     return build_silver(bronze_rows(latest_versions(feed).where(is_complete())))
 
 
+def current_deliveries(feed: DataFrame) -> DataFrame:
+    """Like :func:`current_silver`, with the batch that delivered the version that counts, and
+    ``first_loaded``, when any version of the sale first arrived."""
+    newest = latest_versions(feed, over_all=[F.min("loaded_at").alias("first_loaded")]).where(is_complete())
+    typed = filter_valid_sales(newest.withColumn("unit_price", to_cents(F.col("unit_price"))))
+    return derive_revenue(typed).select(*SILVER.names, "batch_id", "first_loaded")
+
+
 def sale_history(feed: DataFrame) -> DataFrame:
     """Every version of each sale, with the time from and until which it was valid.
 

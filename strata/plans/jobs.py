@@ -8,12 +8,24 @@ folder and return what they stored, read back.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import gold, profiling, quality, reports, silver, sketches, timeseries, versions
+from strata.operators import (
+    drift,
+    gold,
+    misspellings,
+    nowcast,
+    profiling,
+    quality,
+    reports,
+    silver,
+    sketches,
+    timeseries,
+    versions,
+)
 from strata.plans import pipeline
 from strata.plans.incremental import BatchRefresh
 from strata.schemas import BRONZE_COLUMNS
@@ -450,3 +462,27 @@ def stored_table_status(spark: SparkSession, data_dir: str, as_of: datetime | No
     store = stored_tables(spark, data_dir)
     pipeline.refresh_from_latest_versions(read_feed(spark, data_dir), store)
     return pipeline.stored_table_status(store, as_of)
+
+
+# -- estimates and comparisons ---------------------------------------------------
+
+
+def revenue_nowcast(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Per sale week: revenue so far and what it will be once late sales are in."""
+    return nowcast.revenue_nowcast(read_feed(spark, data_dir), as_of)
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All totals and subtotals of sales by month, source feed and region."""
+    deliveries = versions.current_deliveries(read_feed(spark, data_dir))
+    return reports.sales_cube(deliveries, read_table(spark, data_dir, "load_batches"))
+
+
+def batch_drift(spark: SparkSession, data_dir: str, alarm_rate: float = 0.001) -> DataFrame:
+    """Load batches whose quantities or prices are spread unlike those of the batch before."""
+    return drift.batch_drift(read_feed(spark, data_dir), read_table(spark, data_dir, "load_batches"), alarm_rate)
+
+
+def misspelt_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of product names that are one or two characters apart, the likely typing error first."""
+    return misspellings.misspelt_names(checkpointed(profiling.normal_names(read_feed(spark, data_dir))))

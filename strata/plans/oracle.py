@@ -593,3 +593,23 @@ SELECT sale_id, row_number() OVER w AS version, sale_date, product, region, quan
        batch_id, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to, changed
 FROM compared WHERE step = 1 OR len(changed) > 0
 WINDOW w AS (PARTITION BY sale_id ORDER BY loaded_at, batch_id)"""
+
+
+# Totals by every subset of month, feed and region over the newest complete version of each sale.
+SALES_CUBE = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at DESC, batch_id DESC) AS n
+  FROM sale_records
+),
+sales AS (
+  SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, b.feed, region, product, quantity,
+         quantity * CAST(ROUND(unit_price, 2) AS DECIMAL(10,2)) AS revenue
+  FROM ranked r LEFT JOIN load_batches b ON b.batch_id = r.batch_id
+  WHERE n = 1 AND sale_date IS NOT NULL AND product IS NOT NULL AND region IS NOT NULL
+    AND quantity > 0 AND ROUND(unit_price, 2) > 0 AND ROUND(unit_price, 2) < 100000000
+)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(feed) = 0 THEN 'feed' END,
+                 CASE WHEN grouping(region) = 0 THEN 'region' END) AS grouped_by,
+       month, feed, region, count(*) AS sales, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, count(DISTINCT product) AS products
+FROM sales GROUP BY CUBE (month, feed, region)"""

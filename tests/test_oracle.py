@@ -67,6 +67,7 @@ CASES = {
     "region_revenue_share": (jobs.region_revenue_share, oracle.REGION_REVENUE_SHARE),
     "sale_history": (jobs.sale_history, oracle.SALE_HISTORY),
     "merged_silver": (jobs.merge_feed_into_silver, oracle.MERGED_SILVER),
+    "sales_cube": (jobs.sales_cube, oracle.SALES_CUBE),
     "late_corrections": (jobs.late_corrections, oracle.LATE_CORRECTIONS),
 }
 
