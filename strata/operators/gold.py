@@ -72,13 +72,12 @@ def dense_rank_by_revenue(partition: Sequence[str] = ()) -> Column:
 
 
 def rank_products(
-    totals: DataFrame, partition: Sequence[str] = (), distributed: bool = False
+    totals: DataFrame, partition: Sequence[str] = (), distributed: bool = True
 ) -> DataFrame:
     """Append ``rank`` to per-product totals.
 
-    The plain window sorts all products of a partition in one task, which is
-    right for any realistic catalogue. ``distributed=True`` ranks without that
-    single task, for catalogues too large for one (only without ``partition``).
+    Without ``partition`` the catalogue is ranked in slices of revenue, so no task sorts
+    all of it. ``distributed=False`` uses one window, which is quicker for a small catalogue.
     """
     if distributed and not partition:
         return distributed_dense_rank(totals, "total_revenue")
