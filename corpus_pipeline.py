@@ -34,8 +34,10 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def with_keys(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a column that tells rows apart by id and text, as ids can repeat or be null."""
     name = free_name(docs, "key")
-    known = F.coalesce("doc_id", F.lit(0)).alias("id")
-    key = F.struct(F.isnull("doc_id").alias("unknown"), known, F.xxhash64("text").alias("text"))
+    # Known ids come first. All parts can be null, as they are once written and read back;
+    # otherwise joins would cast the key and shuffle the documents twice.
+    unknown, text = F.when(F.isnull("doc_id"), 1), F.when(F.isnotnull("text"), F.xxhash64("text"))
+    key = F.struct(unknown.alias("unknown"), F.col("doc_id").alias("id"), text.alias("text"))
     return docs.withColumn(name, key), name
 
 
