@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at a time; bounds the memory of a task, whatever the batch.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, return.
 SPACE = np.zeros(256, bool)
