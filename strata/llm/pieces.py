@@ -90,9 +90,12 @@ def encode(text: Column | str, model_file: str, table_chars: int = 8_000_000) ->
         table = WordTable(model, table_chars)
         pack = table.encode if words_are_independent(model) else table.encode_whole
         for column in columns:
-            packed = [pack(text or "") for text in column.to_pylist()]
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            # One text at a time and one buffer of ids, as a batch can be tens of megabytes.
+            ids, ends = bytearray(), [0]
+            for text in column:
+                ids += pack(text.as_py() or "")
+                ends.append(len(ids) // 4)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     return ids_of(F.col(text) if isinstance(text, str) else text)
 
