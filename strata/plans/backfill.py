@@ -45,25 +45,32 @@ def unknown_sales(parsed: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def continue_daily(summary: DataFrame, added: DataFrame) -> DataFrame:
-    """The daily summary after the silver rows ``added`` join those it was built from."""
+    """The daily summary after the silver rows ``added`` join those it was built from.
+
+    Rows with negative amounts take sales away again. Every sale has revenue, so a day left without any has none.
+    """
     both = summary.select("sale_date", "daily_revenue").unionByName(gold.daily_revenue(added))
     daily = both.groupBy("sale_date").agg(as_money(F.sum("daily_revenue")).alias("daily_revenue"))
-    return gold.rolling_average(daily).select(*GOLD_DAILY.names)
+    return gold.rolling_average(daily.where("daily_revenue != 0")).select(*GOLD_DAILY.names)
 
 
 def continue_products(top: DataFrame, added: DataFrame) -> DataFrame:
-    """The leaderboard after the silver rows ``added`` join those it was built from."""
+    """The leaderboard after the silver rows ``added`` join those it was built from.
+
+    Rows with negative amounts take sales away again.
+    """
     both = top.drop("rank").unionByName(gold.product_totals(added))
     sums = as_money(F.sum("total_revenue")).alias("total_revenue"), F.sum("total_units").alias("total_units")
-    return gold.rank_products(both.groupBy("product").agg(*sums)).select("product", "total_revenue", "total_units", "rank")
+    totals = both.groupBy("product").agg(*sums).where("total_revenue != 0")
+    return gold.rank_products(totals).select("product", "total_revenue", "total_units", "rank")
 
 
 def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Days of ``new`` that ``old`` lacks or has with other values."""
+    """Days that only one of two daily summaries has, or that differ between them."""
     before = old.select("sale_date", F.col("daily_revenue").alias("old_revenue"), F.col("rolling_7d_rev").alias("old_rolling"))
     after = new.select("sale_date", F.col("daily_revenue").alias("new_revenue"), F.col("rolling_7d_rev").alias("new_rolling"))
     same = F.col("old_revenue").eqNullSafe(F.col("new_revenue")) & F.col("old_rolling").eqNullSafe(F.col("new_rolling"))
-    return after.join(before, "sale_date", "left").where(~same).select(*CHANGED_DAYS.names)
+    return after.join(before, "sale_date", "full_outer").where(~same).select(*CHANGED_DAYS.names)
 
 
 def backfill_from_files(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:

@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import (
+    breaks,
     drift,
     gold,
     misspellings,
     nowcast,
     profiling,
+    proposals,
     quality,
     reports,
     silver,
@@ -26,9 +28,9 @@ from strata.operators import (
     timeseries,
     versions,
 )
-from strata.plans import pipeline
+from strata.plans import closing, pipeline
 from strata.plans.incremental import BatchRefresh
-from strata.schemas import BRONZE_COLUMNS
+from strata.schemas import BRONZE_COLUMNS, SILVER
 from strata.session import checkpointed, job_root
 from strata.sources.export import export_json, read_json_records
 from strata.sources.feed import bronze_rows, check_prices, read_feed, read_table
@@ -486,3 +488,24 @@ def batch_drift(spark: SparkSession, data_dir: str, alarm_rate: float = 0.001) -
 def misspelt_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of product names that are one or two characters apart, the likely typing error first."""
     return misspellings.misspelt_names(checkpointed(profiling.normal_names(read_feed(spark, data_dir))))
+
+
+def revenue_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a product's revenue moved to a lasting new level, price outliers left out."""
+    rows = checkpointed(versions.current_silver(read_feed(spark, data_dir)))
+    outliers = profiling.price_outliers(rows).select("sale_id")
+    return breaks.revenue_breaks(checkpointed(rows.join(outliers, "sale_id", "left_anti")))
+
+
+def propose_contract(spark: SparkSession, data_dir: str, tolerance: float = 0.03) -> DataFrame:
+    """Contract rules that almost all rows of the feed and of the silver snapshot keep."""
+    bronze = read_feed(spark, data_dir).select(*BRONZE_COLUMNS)
+    snapshot = read_table(spark, data_dir, "silver_snapshot").select(*SILVER.names)
+    return proposals.propose_rules(bronze, "bronze_sales", tolerance).unionByName(
+        proposals.propose_rules(snapshot, "silver_sales", tolerance)
+    )
+
+
+def close_months(spark: SparkSession, data_dir: str, grace_days: int = 5) -> DataFrame:
+    """Revenue posted per month and sale month; months stay as they are once closed."""
+    return closing.close_months(read_feed(spark, data_dir), stored_tables(spark, data_dir), grace_days)
