@@ -14,6 +14,7 @@ distinct pairs only: a passage copied very often counts once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +58,22 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, also where ``body`` uses it for each item of an array."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _running(values: Column, both: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it. Doubles its reach in every pass, so ``n`` values take ``log n`` passes."""
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+
+    def double(done: Column, n: Column) -> Column:
+        reach = F.pow(F.lit(2), n).cast("int")
+        return F.transform(done, lambda v, i: F.when(i >= reach, both(v, F.get(done, i - reach))).otherwise(v))
+
+    return F.aggregate(passes, values, double)
+
+
 def _find(text: Column, kind: str, pattern: str) -> Column:
     """All matches of ``pattern`` with their place and the two words before them."""
     whole = F.lit(rf"(?s)(.*?)(?:({pattern})|\z)")
@@ -64,26 +81,36 @@ def _find(text: Column, kind: str, pattern: str) -> Column:
         F.regexp_extract_all(text, whole, F.lit(1)).alias("gap"), F.regexp_extract_all(text, whole, F.lit(2)).alias("value")
     )
 
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["value"])
-        before = F.regexp_extract(F.lower(F.substring(piece["gap"], -60, 60)), r"(\S+\s+\S+)\s*$", 1)
-        span = F.struct(
-            start.cast("int").alias("start"), end.cast("int").alias("end"), F.lit(kind).alias("kind"),
-            piece["value"].alias("value"), F.regexp_replace(before, r"\s+", " ").alias("pattern"),
+    def span(piece: Column) -> Column:
+        before = F.reverse(F.regexp_extract(F.reverse(piece["gap"]), r"^\s*+(\S++\s++\S++)", 1))
+        return F.struct(
+            (piece["end"] - F.length(piece["value"])).alias("start"), piece["end"].alias("end"), F.lit(kind).alias("kind"),
+            piece["value"].alias("value"), F.regexp_replace(F.lower(before), r"\s+", " ").alias("pattern"),
         )
-        found = F.when(piece["value"] != "", F.array_append(state["found"], span)).otherwise(state["found"])
-        return F.struct(end.cast("int").alias("at"), found.alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
-    spans = F.aggregate(pieces, start, step, lambda state: state["found"])
+    def placed(pieces: Column) -> Column:
+        ends = _running(F.transform(pieces, lambda p: F.length(p["gap"]) + F.length(p["value"])), lambda a, b: a + b)
+        found = F.filter(F.arrays_zip(pieces["gap"].alias("gap"), pieces["value"].alias("value"), ends.alias("end")), lambda p: p["value"] != "")
+        return F.transform(found, span)
+
+    spans = _let(pieces, placed)
     if kind in KINDS:
         spans = F.filter(spans, lambda s: _valid(kind, s["value"]))
-    return F.when(text.rlike(_HINTS[kind]), spans).otherwise(F.array().cast(_SPAN))
+    return F.when(text.rlike(_HINTS[kind]), spans).otherwise(F.array()).cast(_SPAN)
+
 
+def _below(values: Column, limit: Column) -> Column:
+    """How many of the sorted ``values`` are less than ``limit``, by halving."""
+    steps = F.array(*[F.lit(1 << n) for n in range(30, -1, -1)])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(values, n + step - 1) < limit, n + step).otherwise(n))
 
-def _overlap(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+def _apart(spans: Column, others: Column) -> Column:
+    """The ``spans`` that overlap none of ``others``: as many of these end before a span as begin before its end."""
+    edges = F.struct(
+        F.array_sort(F.transform(others, lambda s: s["start"])).alias("starts"), F.array_sort(F.transform(others, lambda s: s["end"])).alias("ends")
+    )
+    return _let(edges, lambda e: F.filter(spans, lambda s: _below(e["starts"], s["end"]) == _below(e["ends"], s["start"] + 1)))
 
 
 def _ordered(spans: Column) -> Column:
@@ -145,7 +172,7 @@ def find_personal_data(
         "id", "text_key", F.concat(*[_find(F.col("text"), k, p) for k, p in _PATTERNS.items()]).alias("base"),
         _find(F.col("text"), "number", _NUMBER).alias("numbers"),
     )
-    scan = scan.withColumn("numbers", F.filter("numbers", lambda n: ~F.exists("base", lambda b: _overlap(n, b))))
+    scan = scan.withColumn("numbers", _apart(F.col("numbers"), F.col("base")))
     scan = stored(scan, "identifiers")
     marks = scan.select("text_key", F.explode(F.concat("base", "numbers")).alias("m")).select("text_key", "m.*")
     marks = marks.withColumn("kind", F.when(F.col("kind") != "number", F.col("kind")))
@@ -172,6 +199,33 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with each of the ``spans`` (by start) replaced by its kind; of overlapping ones the first counts.
+
+    Reaching a place in a text takes time in proportion to its distance from the beginning, so
+    the text is first cut into stretches of 64 spans.
+    """
+    reached = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    done = F.concat(F.array(F.lit(0)), reached)
+    placed = F.filter(F.arrays_zip(spans.alias("span"), done.alias("done")), lambda p: p["span"].isNotNull() & (p["span"]["start"] >= p["done"]))
+
+    def stretch(part: Column) -> Column:
+        first = F.get(part, F.lit(0))["done"]
+        words = F.substring(text, first + 1, F.element_at(part, -1)["span"]["start"] - first)
+
+        def piece(words: Column, p: Column) -> Column:
+            between = F.substring(words, p["done"] - first + 1, p["span"]["start"] - p["done"])
+            return F.concat(between, F.lit("["), p["span"]["kind"], F.lit("]"))
+
+        return _let(words, lambda w: F.array_join(F.transform(part, lambda p: piece(w, p)), ""))
+
+    def joined(placed: Column) -> Column:
+        heads = F.sequence(F.lit(1), F.size(placed), F.lit(64))
+        return F.array_join(F.transform(heads, lambda head: _let(F.slice(placed, head, F.lit(64)), stretch)), "")
+
+    return F.concat(_let(placed, joined), F.substring(text, F.array_max(reached) + 1, F.length(text)))
+
+
 def redact(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``documents`` with every identifier replaced by its kind in brackets, as ``[email]``.
 
@@ -182,14 +236,7 @@ def redact(documents: DataFrame, id_column: str = "doc_id", text_column: str = "
     found = find_personal_data(documents, id_column, text_column).where(F.size("spans") > 0)
     found = found.select(F.col("text_key").alias(key), F.col("spans").alias(spans)).dropDuplicates([key])
     text = F.col(text_column)
-
-    def piece(span: Column, i: Column) -> Column:
-        done = F.coalesce(F.array_max(F.transform(F.slice(spans, F.lit(1), i), lambda s: s["end"])), F.lit(0))
-        between = F.substring(text, done + 1, F.greatest(span["start"] - done, F.lit(0)))
-        return F.when(span["start"] >= done, F.concat(between, F.lit("["), span["kind"], F.lit("]"))).otherwise("")
-
-    last = F.array_max(F.transform(spans, lambda s: s["end"]))
-    masked = F.concat(F.array_join(F.transform(spans, piece), ""), F.substring(text, last + 1, F.length(text)))
+    masked = _let(F.col(spans), lambda s: _masked(text, s))
     keyed = documents.withColumn(key, _key(F.col(id_column), F.coalesce(text.cast("string"), F.lit(""))))
     joined = keyed.join(found, key, "left")
     return joined.withColumn(text_column, F.when(F.col(spans).isNotNull(), masked).otherwise(text)).drop(key, spans)

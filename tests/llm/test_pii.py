@@ -75,6 +75,26 @@ def test_context_is_followed_to_the_end(spark):
     assert len(got) == len(rows) and all(r.s.startswith("phone:12:") for r in got)
 
 
+def test_long_words_are_context_too(spark):
+    # Made-up numbers after a word that is longer than most lines.
+    word = "reference" * 20
+    rows = [(i, f"see {word} +1 (20{i}) 555-010{i}") for i in range(6)] + [(7, f"see {word} 555 0100 447"), (8, f"other {word} 555 0100 448")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.s for r in find_personal_data(frame).select("doc_id", listed("spans").alias("s")).collect()}
+    assert got[7] == f"phone:{len(word) + 5}:{len(word) + 17}" and got[8] == ""
+
+
+def test_texts_with_very_many_matches(spark):
+    # Made-up addresses and numbers; card numbers with a country code are phone numbers as well.
+    parts = ["é a%d@b.example", "+4222222222222", "ring 10.0.0.%d", "nr. 5550100%03d"]
+    text = " ".join(p % (i % 200) if "%" in p else p for i in range(10_000) for p in parts)
+    frame = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    found = find_personal_data(frame).select(listed("base").alias("base"), listed("spans").alias("spans")).first()
+    assert found.base == found.spans == expected(text)
+    masked = re.sub(r"a\d+@b\.example", "[email]", text).replace("+4222222222222", "[phone]")
+    assert redact(frame).first().text == re.sub(r"10\.0\.0\.\d+", "[ip]", masked)
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, "mail a@b.co or +1234567890123 4", "x"), (1, "mail a@b.co or +1234567890123 4", "x"), (1, "other", None), (None, "é c@d.org!", "y")]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string, _spans2 string")
