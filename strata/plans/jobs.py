@@ -28,7 +28,7 @@ from strata.operators import (
     timeseries,
     versions,
 )
-from strata.plans import closing, pipeline
+from strata.plans import closing, differences, pipeline
 from strata.plans.incremental import BatchRefresh
 from strata.schemas import BRONZE_COLUMNS, SILVER
 from strata.session import checkpointed, job_root
@@ -333,6 +333,15 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def locate_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The differences of ``snapshot_drift``, found by checksums stored beside both tables."""
+    store = TableStore(spark, job_root(spark, "locate_differences", data_dir))
+    with store.update() as update:
+        differences.write_with_checksums(update, read_table(spark, data_dir, "silver_snapshot"), "silver_before")
+        differences.write_with_checksums(update, feed_silver(spark, data_dir), "silver_now")
+    return differences.locate_differences(store, "silver_before", "silver_now")
+
+
 def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product names that differ only in case, white space or Unicode form."""
     return profiling.product_name_variants(read_feed(spark, data_dir))

@@ -62,6 +62,7 @@ CASES = {
     "batch_row_reconcile": (jobs.batch_row_reconcile, oracle.BATCH_ROW_RECONCILE),
     "rejects_by_batch": (jobs.rejects_by_batch, oracle.REJECTS_BY_BATCH),
     "feed_freshness": (jobs.feed_freshness, oracle.FEED_FRESHNESS),
+    "locate_differences": (jobs.locate_differences, oracle.SNAPSHOT_DRIFT),
     "snapshot_drift": (jobs.snapshot_drift, oracle.SNAPSHOT_DRIFT),
     "latest_sale_versions": (jobs.latest_sale_versions, oracle.LATEST_SALE_VERSIONS),
     "region_revenue_share": (jobs.region_revenue_share, oracle.REGION_REVENUE_SHARE),
