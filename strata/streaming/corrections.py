@@ -1,19 +1,20 @@
 """Silver and daily revenue that stay right while sales are re-sent with corrections.
 
-For every sale the stream remembers the newest version it has seen. When a newer one
-arrives, its old value is taken back from the day it counted for and the new value is added,
-so no sale counts twice, whatever the order of arrival. Each micro-batch changes the stored
-tables in one step that also records its number, so a repeated one changes nothing.
+For every sale the stored tables hold the newest version seen so far. When a newer one arrives,
+its old value is taken back from the day it counted for and the new value is added, so no sale
+counts twice, whatever the order of arrival. Each micro-batch is reduced to one version per sale
+and joined with the stored versions of the same sales. It changes the tables in one step
+that also records its number, so a repeated one changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.money import as_money, cents_or_null, revenue
 from strata.functions.rules import keeps_row
@@ -28,7 +29,6 @@ VERSION = T.StructType([T.StructField("loaded", T.LongType()), T.StructField("ba
 CHANGES = T.StructType(
     [*SILVER.fields, *VERSION.fields, T.StructField("old_date", T.DateType()), T.StructField("old_revenue", MONEY)]
 )
-REMEMBERED = T.StructType([*VERSION.fields, T.StructField("sale_date", T.DateType()), T.StructField("revenue", MONEY)])
 DAILY_SALES = T.StructType(
     [T.StructField("sale_date", T.DateType()), T.StructField("daily_revenue", MONEY), T.StructField("sales", T.LongType())]
 )
@@ -37,26 +37,6 @@ APPLIED = T.StructType([T.StructField("micro_batch", T.LongType())])
 #: Folders a table may consist of before its rows are written anew into one.
 MOST_FOLDERS = 30
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class NewestVersion(StatefulProcessor):
-    """Remembers the newest version of a sale and reports each change of it."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.newest = handle.getValueState("newest", REMEMBERED)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        row = max(rows, key=lambda r: (r.loaded, r.batch_id))
-        old = self.newest.get() if self.newest.exists() else None
-        if old is not None and (row.loaded, row.batch_id) <= (old[0], old[1]):
-            return
-        self.newest.update((row.loaded, row.batch_id, row.sale_date, row.revenue))
-        yield Row(**row.asDict(), old_date=old and old[2], old_revenue=old and old[3])
-
-    def close(self) -> None:
-        pass
-
 
 def sale_versions(feed: DataFrame) -> DataFrame:
     """Each feed row as the silver row it would give, with null values if it gives none."""
@@ -81,6 +61,20 @@ def newest_changes(changes: DataFrame) -> DataFrame:
     return latest_versions(changes, order=("loaded", "batch_id"))
 
 
+def changes_by(versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """The sales of which ``versions`` holds a newer version than ``changes``, beside the value they had.
+
+    Only the sales at hand are looked up, by the few columns that a change needs.
+    """
+    newest = newest_changes(versions)
+    known = changes.select("sale_id", "loaded", "batch_id", "sale_date", "revenue").join(newest.select("sale_id"), "sale_id", "left_semi")
+    old = newest_changes(known).select(
+        "sale_id", F.struct("loaded", "batch_id").alias("old"), F.col("sale_date").alias("old_date"), F.col("revenue").alias("old_revenue")
+    )
+    newer = F.col("old").isNull() | (F.struct("loaded", "batch_id") > F.col("old"))
+    return newest.join(old, "sale_id", "left").where(newer).select(*CHANGES.names)
+
+
 def corrected_silver(store: TableStore) -> DataFrame:
     """Silver rows of all sales streamed so far, each with its newest version."""
     return newest_changes(store.scan_or_empty("sale_changes", CHANGES)).where("revenue IS NOT NULL").select(*SILVER.names)
@@ -92,12 +86,11 @@ def corrected_daily(store: TableStore) -> DataFrame:
 
 
 def _apply(store: TableStore) -> Callable[[DataFrame, int], None]:
-    def apply(changes: DataFrame, micro_batch: int) -> None:
+    def apply(versions: DataFrame, micro_batch: int) -> None:
         last = store.scan_or_empty("applied", APPLIED).first()
         if last and last.micro_batch >= micro_batch:
-            # Stored before a stop; only the stream's state still has to catch up.
-            changes.write.format("noop").mode("overwrite").save()
-            return
+            return  # stored before a stop
+        changes = changes_by(versions, store.scan_or_empty("sale_changes", CHANGES))
         daily = corrected_daily(store)
         with store.update() as update:
             update.append(changes, "sale_changes")
@@ -113,19 +106,10 @@ def _apply(store: TableStore) -> Callable[[DataFrame, int], None]:
 def start_corrected_sales(feed: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep :func:`corrected_silver` and :func:`corrected_daily` current after each micro-batch.
 
-    The state holds one short row per sale, since any sale can still be corrected, in Spark's
-    RocksDB state store, which need not fit into memory.
+    Any sale can still be corrected, so each micro-batch looks its sales up among all stored
+    ones. A few large micro-batches therefore cost less than many small ones.
     """
-    spark, setting = feed.sparkSession, "spark.sql.streaming.stateStore.providerClass"
-    changes = sale_versions(feed).groupBy("sale_id").transformWithState(
-        NewestVersion(), CHANGES, outputMode="Update", timeMode="None"
-    )
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_apply(store))
+    writer = sale_versions(feed).writeStream.option("checkpointLocation", checkpoint).foreachBatch(_apply(store))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(setting, before)
+    return writer.start()

@@ -100,3 +100,20 @@ def test_backfill_equals_a_rebuild_and_changes_nothing_twice(spark, scratch_dir)
     assert tuple(first)[1:] == (None, Decimal(6), None, Decimal(6))
     times = store.versions()
     assert backfill.backfill_from_files(spark, landing, store).count() == 0 and store.versions() == times
+
+
+def test_versions_are_compared_within_the_engine(spark, scratch_dir):
+    day, start = dt.date(2026, 1, 1), dt.datetime(2026, 1, 5)
+
+    def sale(sale_id, quantity, hour):
+        return (sale_id, day, "P", "EMEA", quantity, Decimal("2.000"), hour, start + dt.timedelta(hours=hour))
+
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    for rows in ([sale(1, 1, 5), sale(2, 1, 5)], [sale(1, 9, 4), sale(2, 3, 6), sale(2, 2, 5), sale(3, 4, 1)]):
+        spark.createDataFrame(rows, FEED).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        query = corrections.start_corrected_sales(feed_stream(spark, f"{scratch_dir}/in"), store, f"{scratch_dir}/ck")
+        query.awaitTermination()
+        # No state and no Python call per sale: either would take hours on tens of millions of sales.
+        assert not any(progress.stateOperators for progress in query.recentProgress)
+    changes = store.scan("sale_changes", corrections.CHANGES).select("sale_id", "quantity", "old_revenue")
+    assert spark_rows(changes) == spark_rows(spark.createDataFrame([(1, 1, None), (2, 1, None), (2, 3, Decimal(2)), (3, 4, None)], changes.schema))
