@@ -54,8 +54,8 @@ def build_silver(bronze: DataFrame) -> DataFrame:
 HALF_CENT = Decimal("0.005")
 
 
-def silver_from_feed(feed: DataFrame) -> DataFrame:
-    """Silver rows straight from raw feed rows.
+def silver_from_feed(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Silver rows straight from raw feed rows, with the lineage columns named in ``extra``.
 
     The reject rules apply to the cent-rounded price, an expression Parquet
     cannot evaluate. A raw price rounds to a positive number of cents exactly
@@ -64,7 +64,8 @@ def silver_from_feed(feed: DataFrame) -> DataFrame:
     skips row groups. The exact rules still run afterwards.
     """
     raw = feed.where((F.col("quantity") > 0) & (F.col("unit_price") >= F.lit(HALF_CENT)))
-    return build_silver(bronze_rows(raw))
+    kept = filter_valid_sales(bronze_rows(raw, keep_lineage=bool(extra)))
+    return derive_revenue(kept).select(*SILVER.names, *extra)
 
 
 def latest_versions(

@@ -105,13 +105,6 @@ class TableStore:
         with self.update() as update:
             update.write(frame, table)
 
-    def overwrite_in_place(self, frame: DataFrame, table: str) -> None:
-        """Replace ``table`` in its own folder, for tables that only their writer reads.
-
-        Spark clears the old rows before it computes the new ones.
-        """
-        frame.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(table))
-
 
 class Update:
     """Tables written so far in an update, which only the update itself can read."""

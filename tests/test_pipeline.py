@@ -381,6 +381,25 @@ def test_a_batch_registered_late_is_applied_once(spark, scratch_dir):
     assert late.silver_rows().count() == full.count()
 
 
+def test_waiting_batches_share_jobs_and_keep_the_tables_after_each(spark, scratch_dir):
+    start = dt.datetime(2026, 1, 1)
+    # Made-up feed of 60 small batches.
+    rows = [(i, d(f"2026-01-0{1 + i % 7}"), f"P{i % 5}", "EMEA", i % 4, Decimal("1.500"), i % 60, start) for i in range(240)]
+    batches = [(b, "web_shop", "a.csv", start + dt.timedelta(hours=60 - b), None, "succeeded", 4) for b in range(60)]
+    feed = spark.createDataFrame(rows, FEED)
+    refresh = BatchRefresh(spark, feed, spark.createDataFrame(batches, LOAD_BATCHES), scratch_dir)
+    updates = []
+    apply = refresh.apply
+    refresh.apply = lambda step, ids: (updates.append(len(ids)), apply(step, ids))
+    refresh.run()
+    assert sum(updates) == refresh.steps_done() == 60 and len(updates) <= 4
+    for step in (1, 17, 60):
+        full = silver.build_silver(bronze_rows(feed.where(f"batch_id >= {60 - step}")))
+        assert spark_rows(refresh.silver_rows(step).drop("batch_id")) == spark_rows(full)
+        assert spark_rows(refresh.daily_summary(step)) == spark_rows(gold.build_daily_summary(full))
+        assert spark_rows(refresh.top_products(step)) == spark_rows(gold.build_top_products(full))
+
+
 def test_refresh_from_latest_versions(spark, scratch_dir):
     t = dt.datetime(2026, 1, 2)
     day = dt.date(2026, 1, 1)
