@@ -1,14 +1,16 @@
 """Main text of web pages, by markup and by comparing pages of the same site.
 
-Each page is cut into lines (its blocks of text). What the markup names as menu, advert,
-form and the like goes first. Lines inside an ``<article>`` or ``<main>`` are the author's
-own words even where another page repeats them, so these are the text of a page that has them.
-
-The other pages are sorted by host and path, so that the most similar addresses of a site
-lie next to each other, and aligned with the nearer neighbour by longest common
-subsequence. Lines that both have are the site's furniture and are deleted. Pages of a
+Each page is cut into lines (its blocks of text), without what the markup names as menu,
+advert, form and the like. All pages are sorted by host and path, so that the most similar
+addresses of a site lie next to each other, and aligned with the nearer neighbour by longest
+common subsequence. Lines that both have are the site's furniture and are deleted. Pages of a
 host with equal lines are copies: they take part once and share the result.
 
+The markup then settles what the comparison cannot know. Lines inside an ``<article>`` or
+``<main>`` are the author's own words even where another page repeats them, so they stay,
+and the text of a page that has them is nothing else.
+
+The comparison needs only a hash of each line, so texts are moved once, to meet its result.
 Sorting is by range, so a host with very many pages is spread over many tasks. Pages where
 two tasks meet are compared afterwards, so results do not depend on the number of tasks.
 """
@@ -164,13 +166,6 @@ def _lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return row
 
 
-def own_lines(lines: list[str], other: list[str]) -> str:
-    """The text of ``lines`` without those shared with ``other``."""
-    numbers = {line: i for i, line in enumerate(dict.fromkeys([*lines, *other]))}
-    shared = common_lines(np.array([numbers[x] for x in lines]), np.array([numbers[x] for x in other]))
-    return " ".join(line for line, gone in zip(lines, shared, strict=True) if not gone)
-
-
 def _alike(a: str, b: str) -> int:
     """Length of the common beginning of two addresses."""
     same = 0
@@ -182,41 +177,37 @@ def _alike(a: str, b: str) -> int:
 
 
 def _parse(batches):
-    """Arrow function: ``text`` of pages with an article, ``lines`` of those still to be compared."""
+    """Arrow function: the ``lines`` of every page, and which are its author's ``own``."""
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
-            texts, rest = [], []
-            for page in part.column("html"):
-                lines, inside = page_lines(page.as_py() or "")
-                whole = any(inside) or not lines
-                texts.append(" ".join(line for line, own in zip(lines, inside, strict=True) if own) if whole else None)
-                rest.append(None if whole else lines)
+            pages = [page_lines(page.as_py() or "") for page in part.column("html")]
             columns = [part.column(c) for c in ("id", "url", "host", "path")]
-            columns += [pa.array(texts, pa.string()), pa.array(rest, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "url", "host", "path", "text", "lines"])
+            columns += [pa.array([p[0] for p in pages], pa.list_(pa.string())), pa.array([p[1] for p in pages], pa.list_(pa.bool_()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "url", "host", "path", "lines", "own"])
 
 
 #: Pages on their way through the comparison.
-_COMPARED = "host string, path string, key bigint, lines array<string>, wanted boolean, text string"
+_COMPARED = "host string, path string, key bigint, lines array<bigint>, wanted boolean, shared array<boolean>"
 
 
 def _compare(whole: bool):
-    """Arrow function over different pages sorted by host and path: the own text of each wanted one.
+    """Arrow function over different pages sorted by host and path: which lines each wanted one shares.
 
     Unless a task sees the ``whole`` order, its first and last page have neighbours in other tasks.
-    These two are returned with their lines instead of a text, and so are, not wanted, the pages next to them.
+    These two are returned with their lines instead of a result, and so are, not wanted, the pages next to them.
     """
 
-    def own_text(before, current, after):
+    def shared_lines(before, current, after):
         host, path, key, lines, wanted = current
         if not wanted:
             return []
         near = [p for p in (before, after) if p and p[0] == host]
-        return [(host, path, key, None, True, own_lines(lines, max(near, key=lambda p: _alike(p[1], path))[3] if near else []))]
+        other = max(near, key=lambda p: _alike(p[1], path))[3] if near else []
+        return [(host, path, key, None, True, common_lines(np.array(lines, np.int64), np.array(other, np.int64)))]
 
     def batch_of(rows):
-        types = {"host": pa.string(), "path": pa.string(), "key": pa.int64(), "lines": pa.list_(pa.string()), "wanted": pa.bool_(), "text": pa.string()}
+        types = {"host": pa.string(), "path": pa.string(), "key": pa.int64(), "lines": pa.list_(pa.int64()), "wanted": pa.bool_(), "shared": pa.list_(pa.bool_())}
         columns = list(zip(*rows, strict=True)) or [[]] * len(types)
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], names=list(types))
 
@@ -230,7 +221,7 @@ def _compare(whole: bool):
                 if seen == 1 and not whole:
                     rows.append((*current, None))
                 elif seen:
-                    rows += own_text(before, current, after)
+                    rows += shared_lines(before, current, after)
                     if seen == 2 and not whole:
                         rows.append((*current[:4], False, None))
                 before, current = current, after
@@ -240,7 +231,7 @@ def _compare(whole: bool):
                     rows = []
             yield batch_of(rows)
         if whole and seen:
-            yield batch_of(own_text(before, current, None))
+            yield batch_of(shared_lines(before, current, None))
         elif seen:
             yield batch_of([(*current, None)] + ([(*before[:4], False, None)] if seen > 3 else []))
 
@@ -261,14 +252,19 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
         F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1).alias("path"), F.col(html_column).cast("string").alias("html"),
     )
     kind = rows.schema["id"].dataType.simpleString()
-    parsed = stored(rows.mapInArrow(_parse, f"id {kind}, url string, host string, path string, text string, lines array<string>"), "pages")
-    plain = parsed.where("lines is not null").withColumn("key", F.xxhash64("lines"))
-    different = plain.groupBy("host", "key").agg(F.min("path").alias("path"), F.first("lines").alias("lines"))
+    parsed = rows.mapInArrow(_parse, f"id {kind}, url string, host string, path string, lines array<string>, own array<boolean>")
+    parsed = parsed.withColumn("key", F.xxhash64("lines", "own"))
+    # An author's words equal no line of a page whose markup does not tell them apart.
+    hashes = F.zip_with("lines", "own", lambda line, own: F.xxhash64(line, own)).alias("lines")
+    hashed = stored(parsed.where(F.size("lines") > 0).select("host", "path", "key", hashes), "pages")
+    different = hashed.groupBy("host", "key").agg(F.min("path").alias("path"), F.first("lines").alias("lines"))
     different = different.repartitionByRange("host", "path", "key").sortWithinPartitions("host", "path", "key")
     different = different.select("host", "path", "key", "lines", F.lit(True).alias("wanted"))
-    inner = stored(different.mapInArrow(_compare(False), _COMPARED), "page-texts")
+    inner = stored(different.mapInArrow(_compare(False), _COMPARED), "page-lines")
     # At most four pages of each task are left, few enough for one.
-    edges = inner.where("text is null").drop("text").coalesce(1).sortWithinPartitions("host", "path", "key")
-    compared = inner.unionAll(edges.mapInArrow(_compare(True), _COMPARED)).where("text is not null").select("host", "key", "text")
-    found = plain.select("id", "url", "host", "key").join(compared, ["host", "key"]).select("id", "url", "text")
-    return parsed.where("lines is null").select("id", "url", "text").unionAll(found).withColumnRenamed("id", id_column)
+    edges = inner.where("shared is null").drop("shared").coalesce(1).sortWithinPartitions("host", "path", "key")
+    compared = inner.unionAll(edges.mapInArrow(_compare(True), _COMPARED)).where("shared is not null").select("host", "key", "shared")
+    kept = F.when(F.exists("own", lambda own: own), F.col("own")).otherwise(F.transform("shared", lambda shared: ~shared))
+    found = parsed.drop("path").join(compared, ["host", "key"], "left").withColumn("kept", kept)
+    words = F.filter("lines", lambda line, i: F.get("kept", i))
+    return found.select(F.col("id").alias(id_column), "url", F.coalesce(F.array_join(words, " "), F.lit("")).alias("text"))

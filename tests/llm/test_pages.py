@@ -106,3 +106,14 @@ def test_results_do_not_depend_on_the_number_of_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_pages_with_and_without_an_article_are_compared(spark):
+    # Made-up site on which all pages but the last mark their article.
+    def page(i, tag):
+        return f"<div>Our site</div><{tag}><p>Story {i}</p><p>As told before</p></{tag}><div>Legal lines</div>"
+
+    rows = [(i, f"http://one.example/{i}", page(i, "article" if i < 3 else "div")) for i in range(4)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(frame).collect()}
+    assert got == {i: f"Story {i} As told before" for i in range(4)}
