@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from strata.operators import proposals
 from strata.operators.proposals import propose_rules
 from strata.schemas import BRONZE_COLUMNS
 from strata.sources.feed import read_feed
@@ -71,6 +72,17 @@ def test_rules_of_a_built_table(spark):
     assert ("primary_key", "id") in empty and not any(name == "dependency" for name, _ in empty)
 
 
+def test_broken_rules_are_not_counted_to_the_end(spark, monkeypatch):
+    # Made-up rows: no key, and no column or pair of columns says anything about another.
+    rows = [(i % 40, i // 40 % 40, i * i // 1600 % 40) for i in range(3200)]
+    frame = spark.createDataFrame(rows, "i int, value int, pair int")
+    counted, in_part = [], proposals._in_part
+    monkeypatch.setattr(proposals, "_in_part", lambda part: counted.append(part) or in_part(part))
+    plain = [r.asDict() for r in frame.collect()]
+    assert proposed(frame, 0.0) == expected(plain, frame.columns, frame.columns, [], 0.0)
+    assert counted and proposals.PARTS[-1] not in counted
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_rules_of_the_feed(spark, data_root, folder):
     feed = read_feed(spark, str(data_root / folder)).select(*BRONZE_COLUMNS)
