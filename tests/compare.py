@@ -5,10 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import math
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 
-TABLES = ("sale_records", "load_batches", "silver_snapshot", "feed_lines")
+
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A connection with a view of every table in ``data_dir``."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in Path(data_dir).glob("*.parquet"):
+        con.execute(f"""CREATE VIEW "{path.stem}" AS SELECT * FROM read_parquet('{path}')""")
+    return con
 
 
 def normalize(value):
@@ -44,22 +52,13 @@ def spark_rows(frame) -> list[tuple]:
 
 
 def duck_rows(sql: str, data_dir: str) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        con.execute(
-            f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')"
-        )
+    con = connect(data_dir)
     rows = [tuple(normalize(v) for v in row) for row in con.execute(sql).fetchall()]
     return sorted(rows, key=sort_key)
 
 
 def duck_columns(sql: str, data_dir: str) -> list[str]:
-    con = duckdb.connect()
-    for table in TABLES:
-        con.execute(
-            f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')"
-        )
+    con = connect(data_dir)
     return [d[0] for d in con.execute(sql).description]
 
 
